@@ -165,6 +165,19 @@ def ordinal_encode(df: DataFrame, columns: Sequence[str], numeric: bool = False,
     return out
 
 
+def encode_with(df: DataFrame, values_by_column: dict[str, list], numeric: bool = False) -> DataFrame:
+    """Apply an already collected dictionary (sorted values per column) as literal maps."""
+    vtype = "double" if numeric else "string"
+    exprs = {}
+    for c, values in values_by_column.items():
+        pairs = []
+        for code, v in enumerate(values):
+            pairs += [F.lit(v).cast(vtype), F.lit(code)]
+        m = F.create_map(*pairs) if pairs else F.create_map().cast(f"map<{vtype},int>")
+        exprs[c] = F.try_element_at(m, F.col(c).cast(vtype)).cast("int")
+    return df.select([exprs[c].alias(c) if c in exprs else F.col(c) for c in df.columns])
+
+
 def nullable_as_token(df: DataFrame, columns: Sequence[str], token: str = "nan") -> DataFrame:
     """Read NULL in the named columns as the category ``token``."""
     names = set(columns)

@@ -89,12 +89,15 @@ def _with_prefix_sums(stats: DataFrame, cols: list[str], bucket_cuts: Column | N
     if bucket_cuts is None:
         win = nf.orderBy("value")
         le = win.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        out = stats.select(
+        lt = win.rowsBetween(Window.unboundedPreceding, -1)
+        every = win.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return stats.select(
             "*",
             *[F.sum(c).over(le).alias(f"{c}_le") for c in cols],
-            *[F.sum(c).over(nf).alias(f"{c}_n") for c in cols],
-            F.min("tmin").over(nf).alias("tmin_n"),
-            F.max("tmax").over(nf).alias("tmax_n"),
+            *[F.coalesce(F.sum(c).over(lt), F.lit(0.0)).alias(f"{c}_lt") for c in cols],
+            *[F.sum(c).over(every).alias(f"{c}_n") for c in cols],
+            F.min("tmin").over(every).alias("tmin_n"),
+            F.max("tmax").over(every).alias("tmax_n"),
             F.lead("value").over(win).alias("next_value"),
         )
     else:
@@ -122,17 +125,16 @@ def _with_prefix_sums(stats: DataFrame, cols: list[str], bucket_cuts: Column | N
         joined = bucketed.join(F.broadcast(offsets), ["node", "feature", "bucket"])
         win = Window.partitionBy("node", "feature", "bucket").orderBy("value")
         le = win.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        out = joined.select(
+        lt = win.rowsBetween(Window.unboundedPreceding, -1)
+        return joined.select(
             *stats.columns,
             *[(F.sum(c).over(le) + F.col(f"{c}_off")).alias(f"{c}_le") for c in cols],
+            *[(F.coalesce(F.sum(c).over(lt), F.lit(0.0)) + F.col(f"{c}_off")).alias(f"{c}_lt") for c in cols],
             *[F.col(f"{c}_n") for c in cols],
             "tmin_n",
             "tmax_n",
             F.coalesce(F.lead("value").over(win), F.col("next_bucket_value")).alias("next_value"),
         )
-    for c in cols:
-        out = out.withColumn(f"{c}_lt", F.col(f"{c}_le") - F.col(c))
-    return out
 
 
 def _midpoint(a: Column, b: Column) -> Column:
@@ -241,19 +243,31 @@ def best_splits(
     cand = _candidates(pref, kind)
 
     side = "le" if kind in (GINI_TREE, SSE_TREE) else "lt"
-    payload_cols = ["feature", "threshold", "polarity", "criterion", "is_candidate", "tmin_n", "tmax_n"]
+    payload_cols = ["node", "feature", "threshold", "polarity", "criterion", "is_candidate", "tmin_n", "tmax_n"]
     payload_cols += [f"{c}_n" for c in cols] + [f"{c}_{side}" for c in cols]
     rank = F.struct(
-        F.when(F.col("is_candidate"), F.lit(0)).otherwise(F.lit(1)),
-        F.col("rank_crit"),
-        F.col("feature"),
-        F.col("value"),
-        F.col("rank_pol"),
+        F.when(F.col("is_candidate"), F.lit(0)).otherwise(F.lit(1)).alias("r0"),
+        F.col("rank_crit").alias("r1"),
+        F.col("feature").alias("r2"),
+        F.col("value").alias("r3"),
+        F.col("rank_pol").alias("r4"),
+    )
+    # The winner of each (node, feature) is found on the partitioning the
+    # prefix sums already have, so no further shuffle is needed; at most
+    # nodes x features rows then reach the driver, which keeps one per node.
+    per_feature = Window.partitionBy("node", "feature")
+    winners = cand.select(*payload_cols, rank.alias("rank"), F.min(rank).over(per_feature).alias("best_rank")).where(
+        F.col("rank") == F.col("best_rank")
     )
-    best = cand.groupBy("node").agg(F.min_by(F.struct(*payload_cols), rank).alias("best"))
+    chosen: dict[int, Any] = {}
+    for row in winners.collect():
+        key = tuple(row["rank"])
+        n = int(row["node"])
+        if n not in chosen or key < chosen[n][0]:
+            chosen[n] = (key, row)
     out: dict[int, NodeResult] = {}
-    for row in best.collect():
-        b = row["best"].asDict()
+    for n, (_, row) in chosen.items():
+        b = row.asDict()
         total = {c: b[f"{c}_n"] for c in cols}
         left = {c: b[f"{c}_{side}"] for c in cols}
         right = {c: total[c] - left[c] for c in cols}
@@ -262,8 +276,8 @@ def best_splits(
         else:
             pure = b["tmin_n"] == b["tmax_n"]
         is_split = bool(b["is_candidate"])
-        out[int(row["node"])] = NodeResult(
-            node=int(row["node"]),
+        out[n] = NodeResult(
+            node=n,
             is_split=is_split,
             feature=int(b["feature"]) if is_split else None,
             threshold=float(b["threshold"]) if is_split else None,
