@@ -3,6 +3,8 @@ admission-grade regressors, with their preparation steps and reports."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -152,10 +154,13 @@ def gbm_resume(spark: SparkSession, folder: str, stop_after: int = 40) -> DataFr
 def _regressor_pair(spark: SparkSession, folder: str, share: float, update: str, job: str):
     def fit():
         data = _regression_split(spark, folder, share)
-        gbm, gbm_state = fit_gbm(data, REGRESSOR_ROUNDS, REGRESSOR_RATE, learner="tree",
-                                 max_depth=REGRESSOR_DEPTH, class_threshold=None)
-        ada, ada_state = fit_adaboost_regressor(data, REGRESSOR_ROUNDS, REGRESSOR_DEPTH, update=update,
-                                                keep_outputs=(update == "r2"))
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            gbm_job = pool.submit(fit_gbm, data, REGRESSOR_ROUNDS, REGRESSOR_RATE, learner="tree",
+                                  max_depth=REGRESSOR_DEPTH, class_threshold=None)
+            ada_job = pool.submit(fit_adaboost_regressor, data, REGRESSOR_ROUNDS, REGRESSOR_DEPTH,
+                                  update=update, keep_outputs=(update == "r2"))
+            gbm, gbm_state = gbm_job.result()
+            ada, ada_state = ada_job.result()
         try:
             test = gbm_state.where("is_test").select("id", "label", F.col("score").alias("gbm")).join(
                 ada_state.where("is_test").select(
