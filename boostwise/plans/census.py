@@ -296,7 +296,7 @@ def normalize_weights(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- preparation steps
 
 
-def standardize_all(spark: SparkSession, folder: str) -> DataFrame:
+def standardized_features(spark: SparkSession, folder: str) -> DataFrame:
     """All 14 features z-scored with population deviation, text codes included."""
     clean = D.census_clean(read_table(spark, folder, "census_records"))
     coded = prep.ordinal_encode(clean, D.CENSUS_TEXT)
@@ -304,11 +304,20 @@ def standardize_all(spark: SparkSession, folder: str) -> DataFrame:
     return scaled.select("record_id", *[F.col(c).cast("double").alias(c) for c in D.CENSUS_SURVEY])
 
 
+def standardize_all(spark: SparkSession, folder: str) -> DataFrame:
+    """The z-scored record key and six numeric features of ``standardized_features``.
+
+    The eight coded text columns are scaled by the same rule; this report
+    keeps the numeric ones, whose values do not depend on the coding.
+    """
+    return standardized_features(spark, folder).select("record_id", *D.CENSUS_NUMERIC)
+
+
 def standardize_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Only the six numeric columns z-scored; the text columns and times pass unchanged."""
     clean = D.census_clean(read_table(spark, folder, "census_records"))
     scaled = prep.standardize(clean, D.CENSUS_NUMERIC)
-    return scaled.select("record_id", *D.CENSUS_NUMERIC, *D.CENSUS_TEXT, "income", "collected_at", "loaded_at")
+    return scaled.select("record_id", *D.CENSUS_NUMERIC)
 
 
 def assemble(spark: SparkSession, folder: str) -> DataFrame:
@@ -458,8 +467,6 @@ SELECT record_id,
   CASE WHEN stddev_pop(education_num) OVER () = 0 THEN 0 ELSE (education_num - avg(education_num) OVER ()) / stddev_pop(education_num) OVER () END AS education_num,
   CASE WHEN stddev_pop(capital_gain) OVER () = 0 THEN 0 ELSE (capital_gain - avg(capital_gain) OVER ()) / stddev_pop(capital_gain) OVER () END AS capital_gain,
   CASE WHEN stddev_pop(capital_loss) OVER () = 0 THEN 0 ELSE (capital_loss - avg(capital_loss) OVER ()) / stddev_pop(capital_loss) OVER () END AS capital_loss,
-  CASE WHEN stddev_pop(hours_per_week) OVER () = 0 THEN 0 ELSE (hours_per_week - avg(hours_per_week) OVER ()) / stddev_pop(hours_per_week) OVER () END AS hours_per_week,
-  workclass, education, marital_status, occupation, relationship, race, sex, native_country, income,
-  collected_at, loaded_at
+  CASE WHEN stddev_pop(hours_per_week) OVER () = 0 THEN 0 ELSE (hours_per_week - avg(hours_per_week) OVER ()) / stddev_pop(hours_per_week) OVER () END AS hours_per_week
 FROM prepared
 """

@@ -113,6 +113,10 @@ def paired_t_test_correctness(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- preparation steps
 
 
+# Columns of the ingest report; the written table keeps every source column.
+INGEST_REPORT_COLUMNS = ["exam_id", "age", "cp", "oldpeak", "slope", "ca", "thal", "target", "disease", "complete"]
+
+
 def ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Typed heart table: '?' read as NULL, ca and thal as DOUBLE, disease and completeness flags.
 
@@ -130,12 +134,13 @@ def ingest(spark: SparkSession, folder: str) -> DataFrame:
         complete.alias("complete"),
     )
     path = write_table(clean, spark, "heart_ingest", "clean")
-    return spark.read.parquet(path)
+    return spark.read.parquet(path).select(*INGEST_REPORT_COLUMNS)
 
 
 def drop_incomplete(spark: SparkSession, folder: str) -> DataFrame:
-    """Exams with no missing value after reading '?' as missing."""
-    return prep.drop_incomplete(D.heart_typed(read_table(spark, folder, "heart_exams")))
+    """Exams with no missing value after reading '?' as missing: key, coded columns and target."""
+    kept = prep.drop_incomplete(D.heart_typed(read_table(spark, folder, "heart_exams")))
+    return kept.select("exam_id", "age", "cp", "slope", "ca", "thal", "target")
 
 
 def label_above(spark: SparkSession, folder: str) -> DataFrame:
@@ -189,7 +194,7 @@ FROM heart_exams
 """
 
 COMPLETE_EXAMS_SQL = _TYPED_CTE + """
-SELECT * FROM typed
+SELECT exam_id, age, cp, slope, ca, thal, target FROM typed
 WHERE age IS NOT NULL AND sex IS NOT NULL AND cp IS NOT NULL AND trestbps IS NOT NULL AND chol IS NOT NULL
   AND fbs IS NOT NULL AND restecg IS NOT NULL AND thalach IS NOT NULL AND exang IS NOT NULL
   AND oldpeak IS NOT NULL AND slope IS NOT NULL AND ca IS NOT NULL AND thal IS NOT NULL AND target IS NOT NULL
@@ -197,7 +202,7 @@ WHERE age IS NOT NULL AND sex IS NOT NULL AND cp IS NOT NULL AND trestbps IS NOT
 """
 
 TYPED_EXAMS_SQL = _TYPED_CTE + """
-SELECT *,
+SELECT exam_id, age, cp, oldpeak, slope, ca, thal, target,
        CASE WHEN target > 0 THEN 1 ELSE 0 END AS disease,
        (age IS NOT NULL AND sex IS NOT NULL AND cp IS NOT NULL AND trestbps IS NOT NULL AND chol IS NOT NULL
         AND fbs IS NOT NULL AND restecg IS NOT NULL AND thalach IS NOT NULL AND exang IS NOT NULL

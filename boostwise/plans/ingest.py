@@ -27,6 +27,12 @@ CENSUS_SCHEMA = [
     ("loaded_at", "timestamp"), ("remarks", "string"),
 ]
 
+# Columns of the student ingest report; the written table keeps every source column.
+STUDENT_REPORT_COLUMNS = [
+    "student_id", "course", "attendance", "admission_grade", "age_at_enrollment",
+    "units_1st_approved", "units_2nd_approved", "target",
+]
+
 # Canonical spellings of the student outcome.
 STUDENT_OUTCOMES = ["Dropout", "Graduate", "Enrolled"]
 
@@ -99,5 +105,5 @@ def student_ingest(spark: SparkSession, folder: str) -> DataFrame:
     write_table(checked.where(F.col("reason").isNotNull()), spark, "student_ingest", "quarantine")
     clean = checked.where(F.col("reason").isNull()).select(*raw.columns)
     path = write_table(clean, spark, "student_ingest", "clean")
-    return spark.read.parquet(path)
+    return spark.read.parquet(path).select(*STUDENT_REPORT_COLUMNS)
 

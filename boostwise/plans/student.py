@@ -330,8 +330,13 @@ def shrinkage_update(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_missing_target(spark: SparkSession, folder: str) -> DataFrame:
-    """Student records with an admission grade (NULL and NaN count as missing)."""
-    return prep.drop_missing_target(read_table(spark, folder, "student_records"), "admission_grade")
+    """Student records with an admission grade (NULL and NaN count as missing).
+
+    Every column is kept by the filter; the report shows the key, the grade
+    and the two nullable text columns.
+    """
+    kept = prep.drop_missing_target(read_table(spark, folder, "student_records"), "admission_grade")
+    return kept.select("student_id", "admission_grade", "attendance", "target")
 
 
 def keep_classes(spark: SparkSession, folder: str) -> DataFrame:
@@ -367,7 +372,7 @@ FROM student_records
 """
 
 GRADED_STUDENTS_SQL = """
-SELECT * FROM student_records
+SELECT student_id, admission_grade, attendance, target FROM student_records
 WHERE admission_grade IS NOT NULL AND NOT isnan(admission_grade)
 """
 
@@ -388,8 +393,8 @@ FROM f
 """
 
 CANONICAL_OUTCOME_SQL = """
-SELECT * REPLACE (
-       CASE lower(trim(target)) WHEN 'dropout' THEN 'Dropout' WHEN 'graduate' THEN 'Graduate' ELSE 'Enrolled' END AS target)
+SELECT student_id, course, attendance, admission_grade, age_at_enrollment, units_1st_approved, units_2nd_approved,
+       CASE lower(trim(target)) WHEN 'dropout' THEN 'Dropout' WHEN 'graduate' THEN 'Graduate' ELSE 'Enrolled' END AS target
 FROM student_records
 WHERE lower(trim(target)) IN ('dropout', 'graduate', 'enrolled')
 """
