@@ -47,38 +47,45 @@ def _materialize(df: DataFrame) -> DataFrame:
 class RoundState:
     """Per-row boosting state, replaced each round.
 
-    The new state is persisted, materialised by the round's curve
-    aggregation, and only then is the previous copy released. Every
-    ``checkpoint_every`` rounds the state is written to the session's
-    reliable checkpoint folder, which truncates its lineage.
+    One frame is cached at a time: the base, which is the starting state or
+    the last reliable checkpoint. Each round's state is a plain projection of
+    the previous one, so between checkpoints a round's state is the base plus
+    a chain of at most ``checkpoint_every`` narrow projections, recomputed
+    inside the jobs that read it. Every ``checkpoint_every`` rounds the state
+    is written to the session's reliable checkpoint folder, cached, and
+    becomes the new base; the old base is released.
+
+    Deriving a cached frame from another cached frame would nest their plans
+    round after round, and the optimizer's work on such plans grows
+    geometrically, so states between checkpoints are never cached.
     """
 
     def __init__(self, df: DataFrame, checkpoint_every: int = CHECKPOINT_EVERY):
         self.spark = df.sparkSession
-        self.checkpoint_every = checkpoint_every
+        self.checkpoint_every = max(1, int(checkpoint_every or CHECKPOINT_EVERY))
         self.round = 0
-        self.df = spread(df, "id").persist()
-        self._held: list[DataFrame] = [self.df]
+        self._since_base = 0
+        self.base = spread(df, "id").persist()
+        self.df = self.base
 
     def advance(self, new_df: DataFrame, curve: list[Column]) -> dict:
         """Install ``new_df`` as the state and return the curve aggregates on it."""
         self.round += 1
-        if self.checkpoint_every and self.round % self.checkpoint_every == 0:
+        self._since_base += 1
+        if self._since_base >= self.checkpoint_every:
             ensure_checkpoint_dir(self.spark)
             nxt = new_df.checkpoint(eager=True).persist()
-        else:
-            nxt = new_df.persist()
-        row = nxt.agg(*curve).collect()[0].asDict() if curve else {}
-        for old in self._held:
+            old, self.base, self._since_base = self.base, nxt, 0
+            row = nxt.agg(*curve).collect()[0].asDict() if curve else {}
             old.unpersist()
-        self._held = [nxt]
+        else:
+            nxt = new_df
+            row = nxt.agg(*curve).collect()[0].asDict() if curve else {}
         self.df = nxt
         return row
 
     def release(self) -> None:
-        for old in self._held:
-            old.unpersist()
-        self._held = []
+        self.base.unpersist()
 
     @property
     def train(self) -> DataFrame:

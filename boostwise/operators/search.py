@@ -67,40 +67,39 @@ def exploded_stats(rows: DataFrame, target: Column, weight: Column, classificati
     ``rows`` must have ``node`` and ``features`` columns. For classification
     the target is 0/1 and A (weight of class 1) and B (weight of class 0) are
     summed; for regression W, S = sum(w*t) and Q = sum(w*t^2) are summed.
+    The plan is written as SQL expression text, so building it costs a few
+    calls into the JVM whatever the number of statistics.
     """
-    ex = rows.select(
-        "node",
-        F.posexplode("features").alias("feature", "value"),
-        target.cast("double").alias("t"),
-        weight.cast("double").alias("w"),
-    )
-    w, t = F.col("w"), F.col("t")
-    aggs = [F.sum(w).alias("W"), F.count(F.lit(1)).alias("C"), F.min(t).alias("tmin"), F.max(t).alias("tmax")]
+    base = rows.select("node", "features", target.cast("double").alias("t"), weight.cast("double").alias("w"))
+    ex = base.selectExpr("node", "posexplode(features) AS (feature, value)", "t", "w")
+    aggs = ["sum(w) AS W", "count(1) AS C", "min(t) AS tmin", "max(t) AS tmax"]
     if classification:
-        aggs += [F.sum(w * t).alias("A"), F.sum(w * (F.lit(1.0) - t)).alias("B")]
+        aggs += ["sum(w * t) AS A", "sum(w * (1D - t)) AS B"]
     else:
-        aggs += [F.sum(w * t).alias("S"), F.sum(w * t * t).alias("Q")]
-    return ex.groupBy("node", "feature", "value").agg(*aggs)
+        aggs += ["sum(w * t) AS S", "sum(w * t * t) AS Q"]
+    return ex.groupBy("node", "feature", "value").agg(*[F.expr(a) for a in aggs])
 
 
 def _with_prefix_sums(stats: DataFrame, cols: list[str], bucket_cuts: Column | None) -> DataFrame:
     """Add ``<c>_le`` (x <= v), ``<c>_lt`` (x < v) and ``<c>_n`` (node total) per row."""
-    nf = Window.partitionBy("node", "feature")
     if bucket_cuts is None:
-        win = nf.orderBy("value")
-        le = win.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        lt = win.rowsBetween(Window.unboundedPreceding, -1)
-        every = win.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return stats.select(
+        # One window specification, so Spark evaluates every frame in one
+        # sorted pass over each (node, feature) partition.
+        spec = "PARTITION BY node, feature ORDER BY value"
+        le = f"{spec} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+        lt = f"{spec} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        every = f"{spec} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+        return stats.selectExpr(
             "*",
-            *[F.sum(c).over(le).alias(f"{c}_le") for c in cols],
-            *[F.coalesce(F.sum(c).over(lt), F.lit(0.0)).alias(f"{c}_lt") for c in cols],
-            *[F.sum(c).over(every).alias(f"{c}_n") for c in cols],
-            F.min("tmin").over(every).alias("tmin_n"),
-            F.max("tmax").over(every).alias("tmax_n"),
-            F.lead("value").over(win).alias("next_value"),
+            *[f"sum({c}) OVER ({le}) AS {c}_le" for c in cols],
+            *[f"coalesce(sum({c}) OVER ({lt}), 0D) AS {c}_lt" for c in cols],
+            *[f"sum({c}) OVER ({every}) AS {c}_n" for c in cols],
+            f"min(tmin) OVER ({every}) AS tmin_n",
+            f"max(tmax) OVER ({every}) AS tmax_n",
+            f"lead(value) OVER ({spec}) AS next_value",
         )
     else:
+        nf = Window.partitionBy("node", "feature")
         # Exact prefix sums in two levels: bucket offsets, then within buckets.
         bucketed = stats.withColumn(
             "bucket", F.size(F.filter(bucket_cuts, lambda cut: cut < F.col("value")))
@@ -137,92 +136,88 @@ def _with_prefix_sums(stats: DataFrame, cols: list[str], bucket_cuts: Column | N
         )
 
 
-def _midpoint(a: Column, b: Column) -> Column:
-    mid = (a + b) / F.lit(2.0)
-    # Adjacent doubles can round the midpoint up to b; keep a then, so x <= t splits between them.
-    return F.when(mid == b, a).otherwise(mid)
+# Midpoint of a value and the next one. Adjacent doubles can round the
+# midpoint up to the next value; the value itself is kept then, so x <= t
+# still splits between them.
+_MIDPOINT = (
+    "CASE WHEN (value + next_value) / 2D = next_value THEN value "
+    "ELSE (value + next_value) / 2D END"
+)
 
 
-def _rounded(c: Column) -> Column:
+def _rounded(expr: str) -> str:
     # A missing criterion (an undefined ratio) ranks after every real one.
-    return F.coalesce(F.round(c, CRITERION_DIGITS), F.lit(2.0))
+    return f"coalesce(round({expr}, {CRITERION_DIGITS}), 2D)"
+
+
+# Weighted errors of the two polarities of each classification stump rule,
+# from the class weights below (lt), at or below (le) and in the whole node (n).
+_STUMP_ERRORS = {
+    STUMP_ZERO_BELOW: ("A_lt + (B_n - B_lt)", "(A_n - A_le) + B_le"),
+    STUMP_COMPLEMENT: ("A_lt + (B_n - B_lt)", "(A_n - A_lt) + B_lt"),
+    STUMP_ONE_BELOW: ("B_lt + (A_n - A_lt)", "(B_n - B_le) + A_le"),
+}
 
 
 def _candidates(pref: DataFrame, kind: str) -> DataFrame:
     """Score every candidate cut of ``kind``; returns payload and rank columns."""
-    col = F.col
     if kind in CLASS_STUMPS:
-        A, B = col("A_n"), col("B_n")
-        Wn = A + B
-        a_lt, b_lt, a_le, b_le = col("A_lt"), col("B_lt"), col("A_le"), col("B_le")
-        if kind == STUMP_ZERO_BELOW:
-            e_pos = a_lt + (B - b_lt)
-            e_neg = (A - a_le) + b_le
-        elif kind == STUMP_COMPLEMENT:
-            e_pos = a_lt + (B - b_lt)
-            e_neg = (A - a_lt) + b_lt
-        else:
-            e_pos = b_lt + (A - a_lt)
-            e_neg = (B - b_le) + a_le
-        e_pos = e_pos / Wn
-        e_neg = e_neg / Wn
-        use_neg = _rounded(e_neg) < _rounded(e_pos)
-        crit = F.when(use_neg, e_neg).otherwise(e_pos)
-        return pref.select(
+        pos, neg = _STUMP_ERRORS[kind]
+        errors = pref.selectExpr(
+            "*",
+            f"try_divide({pos}, A_n + B_n) AS e_pos",
+            f"try_divide({neg}, A_n + B_n) AS e_neg",
+        ).selectExpr("*", f"{_rounded('e_neg')} < {_rounded('e_pos')} AS use_neg")
+        return errors.selectExpr(
             "*",
-            F.lit(True).alias("is_candidate"),
-            col("value").alias("threshold"),
-            F.when(use_neg, F.lit(-1)).otherwise(F.lit(1)).alias("polarity"),
-            crit.alias("criterion"),
-            _rounded(crit).alias("rank_crit"),
-            F.when(use_neg, F.lit(1)).otherwise(F.lit(0)).alias("rank_pol"),
+            "true AS is_candidate",
+            "value AS threshold",
+            "CASE WHEN use_neg THEN -1 ELSE 1 END AS polarity",
+            "CASE WHEN use_neg THEN e_neg ELSE e_pos END AS criterion",
+            f"{_rounded('CASE WHEN use_neg THEN e_neg ELSE e_pos END')} AS rank_crit",
+            "CASE WHEN use_neg THEN 1 ELSE 0 END AS rank_pol",
         )
 
     if kind == GINI_TREE:
-        a_l, b_l = col("A_le"), col("B_le")
-        a_r, b_r = col("A_n") - a_l, col("B_n") - b_l
-        w_l, w_r = a_l + b_l, a_r + b_r
-        parent = col("A_n") * col("B_n") / (col("A_n") + col("B_n"))
-        children = F.try_divide(a_l * b_l, w_l) + F.try_divide(a_r * b_r, w_r)
-        crit = F.try_divide(children, parent)
-        is_cand = col("next_value").isNotNull()
-        threshold = _midpoint(col("value"), col("next_value"))
-        return pref.select(
+        # Weighted Gini of both children over that of the node: A*B/(A+B) is
+        # half the weighted Gini impurity of a node with class weights A, B.
+        children = (
+            "try_divide(A_le * B_le, A_le + B_le)"
+            " + try_divide((A_n - A_le) * (B_n - B_le), (A_n - A_le) + (B_n - B_le))"
+        )
+        crit = f"try_divide({children}, try_divide(A_n * B_n, A_n + B_n))"
+        return pref.selectExpr(
             "*",
-            is_cand.alias("is_candidate"),
-            threshold.alias("threshold"),
-            F.lit(None).cast("int").alias("polarity"),
-            crit.alias("criterion"),
-            _rounded(crit).alias("rank_crit"),
-            F.lit(0).alias("rank_pol"),
+            "next_value IS NOT NULL AS is_candidate",
+            f"{_MIDPOINT} AS threshold",
+            "CAST(NULL AS INT) AS polarity",
+            f"{crit} AS criterion",
+            f"{_rounded(crit)} AS rank_crit",
+            "0 AS rank_pol",
         )
 
     if kind in (SSE_TREE, SSE_STUMP):
-        suffix = "le" if kind == SSE_TREE else "lt"
-        w_l, s_l = col(f"W_{suffix}"), col(f"S_{suffix}")
-        w_r, s_r = col("W_n") - w_l, col("S_n") - s_l
-        c_l = col(f"C_{suffix}")
-        gain = F.try_divide(w_l * w_r, col("W_n")) * F.pow(
-            F.try_divide(s_l, w_l) - F.try_divide(s_r, w_r), 2
-        )
-        ss_about = col("Q_n") - col("S_n") * col("S_n") / col("W_n")
-        crit = F.when(col("tmin_n") == col("tmax_n"), F.lit(0.0)).otherwise(
-            F.greatest(F.lit(0.0), F.lit(1.0) - F.try_divide(gain, ss_about))
+        s = "le" if kind == SSE_TREE else "lt"
+        # Share of the node's squared error left after the cut: one minus the
+        # between-sides sum of squares over the node's sum of squares.
+        gain = (
+            f"try_divide(W_{s} * (W_n - W_{s}), W_n)"
+            f" * pow(try_divide(S_{s}, W_{s}) - try_divide(S_n - S_{s}, W_n - W_{s}), 2)"
         )
+        about = "(Q_n - try_divide(S_n * S_n, W_n))"
+        crit = f"CASE WHEN tmin_n = tmax_n THEN 0D ELSE greatest(0D, 1D - try_divide({gain}, {about})) END"
         if kind == SSE_TREE:
-            is_cand = col("next_value").isNotNull()
-            threshold = _midpoint(col("value"), col("next_value"))
+            cand, thr = "next_value IS NOT NULL", _MIDPOINT
         else:
-            is_cand = c_l > 0
-            threshold = col("value")
-        return pref.select(
+            cand, thr = "C_lt > 0", "value"
+        return pref.selectExpr(
             "*",
-            is_cand.alias("is_candidate"),
-            threshold.alias("threshold"),
-            F.lit(None).cast("int").alias("polarity"),
-            crit.alias("criterion"),
-            _rounded(crit).alias("rank_crit"),
-            F.lit(0).alias("rank_pol"),
+            f"{cand} AS is_candidate",
+            f"{thr} AS threshold",
+            "CAST(NULL AS INT) AS polarity",
+            f"{crit} AS criterion",
+            f"{_rounded(crit)} AS rank_crit",
+            "0 AS rank_pol",
         )
     raise ValueError(f"unknown search kind {kind!r}")
 
@@ -245,19 +240,17 @@ def best_splits(
     side = "le" if kind in (GINI_TREE, SSE_TREE) else "lt"
     payload_cols = ["node", "feature", "threshold", "polarity", "criterion", "is_candidate", "tmin_n", "tmax_n"]
     payload_cols += [f"{c}_n" for c in cols] + [f"{c}_{side}" for c in cols]
-    rank = F.struct(
-        F.when(F.col("is_candidate"), F.lit(0)).otherwise(F.lit(1)).alias("r0"),
-        F.col("rank_crit").alias("r1"),
-        F.col("feature").alias("r2"),
-        F.col("value").alias("r3"),
-        F.col("rank_pol").alias("r4"),
+    rank = (
+        "struct(CASE WHEN is_candidate THEN 0 ELSE 1 END AS r0, rank_crit AS r1, "
+        "feature AS r2, value AS r3, rank_pol AS r4)"
     )
     # The winner of each (node, feature) is found on the partitioning the
     # prefix sums already have, so no further shuffle is needed; at most
     # nodes x features rows then reach the driver, which keeps one per node.
-    per_feature = Window.partitionBy("node", "feature")
-    winners = cand.select(*payload_cols, rank.alias("rank"), F.min(rank).over(per_feature).alias("best_rank")).where(
-        F.col("rank") == F.col("best_rank")
+    winners = (
+        cand.selectExpr(*payload_cols, f"{rank} AS rank")
+        .selectExpr("*", "min(rank) OVER (PARTITION BY node, feature) AS best_rank")
+        .where("rank = best_rank")
     )
     chosen: dict[int, Any] = {}
     for row in winners.collect():
