@@ -23,9 +23,14 @@ MAX_INLINE_DICTIONARY = 50_000
 # ---------------------------------------------------------------- cleaning
 
 
+# Characters stripped from both ends of text: space, tab, line feed, carriage
+# return, form feed and vertical tab.
+WHITESPACE = " \t\n\r\f\v"
+
+
 def trim_text(c: Column) -> Column:
     """Strip leading and trailing white space; inner text and case are kept."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.btrim(c, F.lit(WHITESPACE))
 
 
 def trim_string_columns(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
@@ -122,12 +127,16 @@ def ordinal_dictionary(df: DataFrame, columns: Sequence[str], numeric: bool = Fa
 
 
 def collect_dictionary(dictionary: DataFrame, limit: int = MAX_INLINE_DICTIONARY) -> dict[str, list] | None:
-    """Bring a dictionary to the Spark driver only if its size is within ``limit``."""
-    n = dictionary.count()
-    if n > limit:
+    """Bring a dictionary to the Spark driver only if its size is within ``limit``.
+
+    One job fetches at most ``limit + 1`` entries; seeing more than ``limit``
+    means the dictionary is too large to inline, and None is returned.
+    """
+    rows = dictionary.orderBy("column", "code").limit(limit + 1).collect()
+    if len(rows) > limit:
         return None
     out: dict[str, list] = {}
-    for r in dictionary.orderBy("column", "code").collect():
+    for r in rows:
         out.setdefault(r["column"], []).append(r["value"])
     return out
 

@@ -45,7 +45,12 @@ METRIC_SCHEMA = "metric STRING, value DOUBLE"
 
 
 def stump_adaboost(spark: SparkSession, folder: str):
-    """Ten rounds of stump AdaBoost (zero-below stumps, floor rule, majority vote), test share 0.5."""
+    """Ten rounds of stump AdaBoost (zero-below stumps, floor rule, majority vote), test share 0.5.
+
+    Fitted once per session: the per-round model and the test predictions
+    beside their labels are written when it is fitted, and every report on
+    this model reuses the fit.
+    """
 
     def fit():
         data = D.census_prepared(spark, folder).split(0.5, SEED)
@@ -53,7 +58,14 @@ def stump_adaboost(spark: SparkSession, folder: str):
             data, 10, learner="stump", stump_kind=S.STUMP_ZERO_BELOW,
             alpha_rule="floor", reweight="margin", vote="majority",
         )
-        final.unpersist()
+        try:
+            write_table(rows_frame(spark, model.curve, ADA_ROUND_SCHEMA), spark, "census_adaboost_stumps", "model")
+            write_table(
+                final.where("is_test").select(F.col("id").alias("record_id"), "label", "prediction"),
+                spark, "census_adaboost_stumps", "test_predictions",
+            )
+        finally:
+            final.unpersist()
         return model
 
     return cached_model(spark, ("census_stump_adaboost", folder), fit)
@@ -86,21 +98,7 @@ def zero_below_stump(spark: SparkSession, folder: str):
 
 def adaboost_stumps(spark: SparkSession, folder: str) -> DataFrame:
     """Ten rounds of stump AdaBoost with per-round curve; writes the model and test predictions."""
-    data = D.census_prepared(spark, folder).split(0.5, SEED)
-    model, final = fit_adaboost(
-        data, 10, learner="stump", stump_kind=S.STUMP_ZERO_BELOW,
-        alpha_rule="floor", reweight="margin", vote="majority",
-    )
-    try:
-        rounds = rows_frame(spark, model.curve, ADA_ROUND_SCHEMA)
-        write_table(rounds, spark, "census_adaboost_stumps", "model")
-        write_table(
-            final.where("is_test").select(F.col("id").alias("record_id"), "label", "prediction"),
-            spark, "census_adaboost_stumps", "test_predictions",
-        )
-    finally:
-        final.unpersist()
-    return rounds
+    return rows_frame(spark, stump_adaboost(spark, folder).curve, ADA_ROUND_SCHEMA)
 
 
 def adaboost_trees_scaled(spark: SparkSession, folder: str) -> DataFrame:

@@ -62,14 +62,25 @@ class Prepared:
 # ---------------------------------------------------------------- census
 
 
-def census_dedup(raw: DataFrame) -> DataFrame:
-    """One row per record_id. Re-delivered copies are whole copies, so any one is kept."""
-    return raw.dropDuplicates(["record_id"])
+# Columns the modelling jobs read from the census table.
+CENSUS_MODEL_COLUMNS = ["record_id", *CENSUS_SURVEY, "income"]
 
 
-def census_clean(raw: DataFrame) -> DataFrame:
+def census_dedup(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per record_id, over ``columns`` (the modelling columns by default).
+
+    Re-delivered records are whole copies, so removing repeated rows leaves
+    one row per key. ``distinct`` is a hash aggregation that combines copies
+    on the map side, so even a key repeated across a large share of the
+    table reaches its reducer at most once per map task. Only the named
+    columns are read and compared.
+    """
+    return raw.select(*(columns or CENSUS_MODEL_COLUMNS)).distinct()
+
+
+def census_clean(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Deduplicated, trimmed census rows with no NULL among the survey columns and income."""
-    cleaned = prep.trim_string_columns(census_dedup(raw))
+    cleaned = prep.trim_string_columns(census_dedup(raw, columns))
     return prep.drop_incomplete(cleaned, CENSUS_SURVEY + ["income"]).withColumn(
         "y", prep.label_equals(F.col("income"), CENSUS_POSITIVE, trim=False)
     )
