@@ -22,6 +22,7 @@ from boostwise.operators.learners import fit_class_stump, grow_tree
 from boostwise.operators.splits import with_exact_split, with_hash_split
 from boostwise.plans import datasets as D
 from boostwise.plans.common import cached_model, rows_frame, write_table
+from boostwise.runtime import output_path
 from boostwise.sources.tables import read_table
 
 SEED = 42
@@ -150,6 +151,14 @@ def compare_classifiers(spark: SparkSession, folder: str) -> DataFrame:
     return compare_job(spark, data, "census_compare_classifiers", gbm_rate=0.3)
 
 
+def compare_curves(spark: SparkSession, folder: str) -> DataFrame:
+    """Training error of both compared census models aligned by round; AdaBoost NULL after it stopped."""
+    from boostwise.plans.compare import aligned_curves
+
+    data = D.census_prepared(spark, folder).split(0.8, SEED)
+    return aligned_curves(spark, data, "census_compare_classifiers", gbm_rate=0.3)
+
+
 # ---------------------------------------------------------------- scoring and reports
 
 
@@ -166,6 +175,19 @@ def accuracy(spark: SparkSession, folder: str) -> DataFrame:
     return M.accuracy_report(test, "label", "prediction")
 
 
+def prediction_report(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    """The k test records with the smallest record_id: label beside the stump ensemble's class.
+
+    Reads the test predictions written when the ten-round model was fitted;
+    ``orderBy(...).limit(k)`` runs as a per-partition top-k, so only k rows
+    per task move.
+    """
+    stump_adaboost(spark, folder)
+    predictions = spark.read.parquet(output_path(spark, "census_adaboost_stumps", "test_predictions"))
+    return predictions.select("record_id", F.col("label").cast("int").alias("label"), "prediction") \
+        .orderBy("record_id").limit(k)
+
+
 def batch_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Margins and majority-vote classes for every prepared record; writes the predictions table."""
     model, data = _stump_model_frame(spark, folder)

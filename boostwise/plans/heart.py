@@ -11,7 +11,7 @@ from boostwise.operators.boosting import fit_adaboost, fit_gbm
 from boostwise.plans import datasets as D
 from boostwise.plans.census import ADA_TREE_ROUND_SCHEMA, GBM_STUMP_ROUND_SCHEMA, GBM_TREE_ROUND_SCHEMA
 from boostwise.plans.common import cached_model, rows_frame, write_table
-from boostwise.plans.compare import compare_job, paired_predictions
+from boostwise.plans.compare import aligned_curves, compare_job, paired_predictions
 from boostwise.sources.tables import read_table
 
 SEED = 42
@@ -92,6 +92,11 @@ def compare_classifiers(spark: SparkSession, folder: str) -> DataFrame:
     return compare_job(spark, _compare_data(spark, folder), "heart_compare_classifiers", gbm_rate=0.1)
 
 
+def compare_curves(spark: SparkSession, folder: str) -> DataFrame:
+    """Training error of both compared heart models aligned by round; AdaBoost NULL after it stopped."""
+    return aligned_curves(spark, _compare_data(spark, folder), "heart_compare_classifiers", 0.1)
+
+
 def disagreement_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Each test exam with both models' predictions and whether they differ."""
     paired = paired_predictions(spark, _compare_data(spark, folder), "heart_compare_classifiers", 0.1)
