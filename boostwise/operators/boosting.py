@@ -177,7 +177,7 @@ def fit_adaboost(
     reweight: str = "margin",
     vote: str = "sign",
     checkpoint_every: int = CHECKPOINT_EVERY,
-    bucket_cuts: Column | None = None,
+    bucket_cuts: Column | str | None = S.AUTO,
 ) -> tuple[AdaBoostModel, DataFrame]:
     """Discrete AdaBoost for 0/1 labels.
 
@@ -198,6 +198,7 @@ def fit_adaboost(
     state = RoundState(init, checkpoint_every)
     model = AdaBoostModel(vote=vote)
     y = F.col("label").cast("double")
+    bucket_cuts = S.resolve_cuts(state.train, bucket_cuts)
     try:
         for r in range(1, rounds + 1):
             train = state.train
@@ -272,7 +273,7 @@ def fit_gbm(
     class_threshold: float | None = 0.5,
     only_feature: int | None = None,
     checkpoint_every: int = CHECKPOINT_EVERY,
-    bucket_cuts: Column | None = None,
+    bucket_cuts: Column | str | None = S.AUTO,
     resume: "GBMModel | None" = None,
     resume_state: DataFrame | None = None,
 ) -> tuple[GBMModel, DataFrame]:
@@ -293,6 +294,10 @@ def fit_gbm(
         model = GBMModel(base=float(base), learning_rate=learning_rate, class_threshold=class_threshold)
         init = data.select(*BASE_COLUMNS, F.lit(float(base)).alias("score"))
     state = RoundState(init, checkpoint_every)
+    search_rows = state.train
+    if only_feature is not None:
+        search_rows = search_rows.select(F.array(F.col("features").getItem(only_feature)).alias("features"))
+    bucket_cuts = S.resolve_cuts(search_rows, bucket_cuts)
     try:
         start = len(model.learners) + 1
         for r in range(start, rounds + 1):
@@ -407,7 +412,7 @@ def fit_adaboost_regressor(
     keep_outputs: bool = False,
     resample_seed: int | None = None,
     checkpoint_every: int = CHECKPOINT_EVERY,
-    bucket_cuts: Column | None = None,
+    bucket_cuts: Column | str | None = S.AUTO,
 ) -> tuple[AdaBoostRegressorModel, DataFrame]:
     """AdaBoost regressors with linear loss L = |y - h| / max |y - h|.
 
@@ -429,6 +434,7 @@ def fit_adaboost_regressor(
     if keep_outputs or update == "r2_resampled":
         cols.append(F.array().cast("array<double>").alias("outputs"))
     state = RoundState(data.select(*cols), checkpoint_every)
+    bucket_cuts = S.resolve_cuts(state.train, bucket_cuts, n_train)
     has_outputs = "outputs" in state.df.columns
     model = AdaBoostRegressorModel(update=update)
     log_norm = 0.0

@@ -59,12 +59,38 @@ class ClassStump:
         }
 
 
+class _SearchInput:
+    """The rows a standalone fit searches, and the value ranges it uses.
+
+    With ``bucket_cuts=AUTO`` (a standalone call) the rows are cached, so the
+    row count that chooses the ranges and every search level read the input
+    once; inside a boosting loop the caller has resolved the ranges and
+    already holds its rows in cache.
+    """
+
+    def __init__(self, rows: DataFrame, bucket_cuts):
+        self.owned = isinstance(bucket_cuts, str)
+        if self.owned:
+            self.rows = rows.persist()
+            self.cuts = S.resolve_cuts(self.rows, bucket_cuts, self.rows.count())
+        else:
+            self.rows, self.cuts = rows, bucket_cuts
+
+    def __enter__(self):
+        return self
+
+    def __exit__(self, *exc):
+        if self.owned:
+            self.rows.unpersist()
+
+
 def fit_class_stump(rows: DataFrame, kind: str, label: Column, weight: Column | None = None,
-                    bucket_cuts: Column | None = None) -> ClassStump:
+                    bucket_cuts: Column | str | None = S.AUTO) -> ClassStump:
     """Least weighted-error stump over every feature and observed value."""
-    node_rows = rows.select(F.lit(1).alias("node"), "features", label.alias("_y"),
-                            (weight if weight is not None else F.lit(1.0)).alias("_w"))
-    res = S.best_splits(node_rows, kind, F.col("_y"), F.col("_w"), bucket_cuts)[1]
+    node_rows = rows.select(F.lit(1).alias("node"), "features", label.cast("double").alias("_y"),
+                            (weight if weight is not None else F.lit(1.0)).cast("double").alias("_w"))
+    with _SearchInput(node_rows, bucket_cuts) as inp:
+        res = S.best_splits(inp.rows, kind, F.col("_y"), F.col("_w"), inp.cuts)[1]
     return ClassStump(kind, res.feature, res.threshold, int(res.polarity), float(res.criterion))
 
 
@@ -94,11 +120,12 @@ class RegressionStump:
 
 
 def fit_regression_stump(rows: DataFrame, target: Column, only_feature: int | None = None,
-                         bucket_cuts: Column | None = None) -> RegressionStump:
+                         bucket_cuts: Column | str | None = S.AUTO) -> RegressionStump:
     """Least-squares stump on ``target``; left is x < t and empty sides are skipped."""
     feats = F.array(F.col("features").getItem(only_feature)) if only_feature is not None else F.col("features")
-    node_rows = rows.select(F.lit(1).alias("node"), feats.alias("features"), target.alias("_t"))
-    res = S.best_splits(node_rows, S.SSE_STUMP, F.col("_t"), None, bucket_cuts)[1]
+    node_rows = rows.select(F.lit(1).alias("node"), feats.alias("features"), target.cast("double").alias("_t"))
+    with _SearchInput(node_rows, bucket_cuts) as inp:
+        res = S.best_splits(inp.rows, S.SSE_STUMP, F.col("_t"), None, inp.cuts)[1]
     if not res.is_split:
         mean = res.total["S"] / res.total["W"]
         return RegressionStump(None, None, mean, mean)
@@ -165,7 +192,7 @@ def _mean_value(stats: dict, offset: float) -> float:
 
 def grow_tree(rows: DataFrame, kind: str, max_depth: int, target: Column,
               weight: Column | None = None, target_offset: float = 0.0,
-              bucket_cuts: Column | None = None) -> tuple[Tree, dict[int, dict]]:
+              bucket_cuts: Column | str | None = S.AUTO) -> tuple[Tree, dict[int, dict]]:
     """Grow a tree level by level; one distributed search job per level.
 
     ``kind`` is ``GINI_TREE`` (0/1 target, weighted-majority leaves) or
@@ -178,7 +205,12 @@ def grow_tree(rows: DataFrame, kind: str, max_depth: int, target: Column,
     classification = kind == S.GINI_TREE
     value_of = _class_value if classification else (lambda st: _mean_value(st, target_offset))
     w = weight if weight is not None else F.lit(1.0)
-    base = rows.select("features", target.alias("_t"), w.alias("_w"))
+    with _SearchInput(rows.select("features", target.alias("_t"), w.alias("_w")), bucket_cuts) as inp:
+        return _grow_levels(inp.rows, kind, max_depth, inp.cuts, classification, value_of)
+
+
+def _grow_levels(base: DataFrame, kind: str, max_depth: int, bucket_cuts: Column | None,
+                 classification: bool, value_of) -> tuple[Tree, dict[int, dict]]:
     tree = Tree()
     leaf_stats: dict[int, dict] = {}
     open_nodes: dict[int, dict | None] = {1: None}

@@ -25,6 +25,7 @@ result is exact, and no single task holds all distinct values of a feature.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -284,12 +285,14 @@ def best_splits(
     return out
 
 
-def quantile_cuts(rows: DataFrame, n_features: int, buckets: int, accuracy: int = 10000) -> DataFrame:
+def quantile_cuts(rows: DataFrame, n_features: int | None, buckets: int, accuracy: int = 10000) -> DataFrame:
     """Approximate quantile cut points per feature: one aggregation over the rows.
 
     Returns ``(feature, k, cut)`` for ``k = 1 .. buckets-1``. ``percentile_approx``
     keeps a bounded sketch per feature and partition, so the job is a partial
-    aggregation whatever the table size.
+    aggregation whatever the table size. ``n_features`` is not needed (every
+    feature present in the arrays is covered) and is kept for callers that
+    pass it.
     """
     probs = [k / buckets for k in range(1, buckets)]
     ex = rows.select(F.posexplode("features").alias("feature", "value"))
@@ -303,8 +306,49 @@ def quantile_cuts(rows: DataFrame, n_features: int, buckets: int, accuracy: int
 
 
 def bucket_cut_column(cuts_by_feature: dict[int, list[float]]) -> Column:
-    """A column holding the sorted cut points of the current row's feature."""
+    """A column holding the sorted cut points of the current row's feature (empty if it has none)."""
     pairs: list[Any] = []
     for j, cuts in sorted(cuts_by_feature.items()):
-        pairs += [F.lit(j), F.array(*[F.lit(float(c)) for c in sorted(set(cuts))])]
-    return F.element_at(F.create_map(*pairs), F.col("feature").cast("int"))
+        pairs += [F.lit(int(j)), F.lit(sorted({float(c) for c in cuts}))]
+    empty = F.array().cast("array<double>")
+    if not pairs:
+        return empty
+    return F.coalesce(F.element_at(F.create_map(*pairs), F.col("feature").cast("int")), empty)
+
+
+# Training sets up to this many rows search every (node, feature) value window
+# in one task; larger ones switch to range-bucketed prefix sums.
+AUTO_BUCKET_ROWS = 4_000_000
+# Target rows per value range, and the most ranges per feature.
+ROWS_PER_RANGE = 1_000_000
+MAX_RANGES = 256
+# Marker for "choose range buckets from the data".
+AUTO = "auto"
+
+
+def auto_range_cuts(rows: DataFrame, n_rows: int | None = None) -> Column | None:
+    """Value ranges for the exact bucketed search, or None when windows stay small.
+
+    A (node, feature) window holds at most as many values as there are rows,
+    so below ``AUTO_BUCKET_ROWS`` rows no range buckets are used. Above it,
+    about one range per ``ROWS_PER_RANGE`` rows (at most ``MAX_RANGES``) is
+    cut at approximate quantiles in one aggregation; the search stays exact,
+    and its per-task window shrinks by that factor.
+    """
+    n = rows.count() if n_rows is None else n_rows
+    if n < AUTO_BUCKET_ROWS:
+        return None
+    buckets = min(MAX_RANGES, max(2, math.ceil(n / ROWS_PER_RANGE)))
+    cuts: dict[int, list[float]] = {}
+    for r in quantile_cuts(rows, None, buckets).collect():
+        cuts.setdefault(int(r["feature"]), []).append(float(r["cut"]))
+    return bucket_cut_column(cuts)
+
+
+def resolve_cuts(rows: DataFrame, bucket_cuts, n_rows: int | None = None) -> Column | None:
+    """``bucket_cuts`` as given, or chosen from ``rows`` when it is ``AUTO``."""
+    if isinstance(bucket_cuts, str):
+        if bucket_cuts != AUTO:
+            raise ValueError(f"unknown bucket setting {bucket_cuts!r}")
+        return auto_range_cuts(rows, n_rows)
+    return bucket_cuts

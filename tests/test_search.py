@@ -138,3 +138,30 @@ def test_search_result_does_not_depend_on_partitioning(spark):
     a = fit_class_stump(frame(spark, X, y, partitions=1), S.STUMP_COMPLEMENT, F.col("y"), F.col("w"))
     b = fit_class_stump(frame(spark, X, y, partitions=7), S.STUMP_COMPLEMENT, F.col("y"), F.col("w"))
     assert (a.feature, a.threshold, a.polarity) == (b.feature, b.threshold, b.polarity)
+
+
+@pytest.mark.parametrize("kind,criterion", [(S.GINI_TREE, "gini"), (S.SSE_TREE, "sse")])
+def test_bucketed_tree_search_matches_bruteforce(spark, kind, criterion):
+    # Cuts fall between, on and outside observed values, so some nodes see
+    # empty buckets and thresholds must bridge bucket edges.
+    rng = np.random.default_rng(17)
+    X = rng.integers(0, 30, size=(90, 3)).astype(float)
+    y = ((X[:, 0] > 12) ^ (X[:, 1] > 20)).astype(float) if criterion == "gini" else X[:, 0] - 0.5 * X[:, 1]
+    w = rng.uniform(0.5, 2.0, 90)
+    cuts = S.bucket_cut_column({0: [5.0, 12.0, 12.5, 40.0], 1: [-1.0, 20.0], 2: [15.0]})
+    tree, _ = grow_tree(frame(spark, X, y, w), kind, 3, F.col("y"), F.col("w"), bucket_cuts=cuts)
+    want = bf.grow_tree(X, y, w, 3, criterion)
+    got = _tree_rows(tree)
+    assert set(got) == set(want)
+    for n, (j, thr, v) in want.items():
+        assert (got[n][0], got[n][1]) == (j, thr), n
+        assert got[n][2] == pytest.approx(v), n
+
+
+def test_automatic_ranges_only_for_large_inputs(spark):
+    X, y = tie_heavy(3)
+    assert S.auto_range_cuts(frame(spark, X, y)) is None
+    cuts = S.auto_range_cuts(frame(spark, X, y), n_rows=S.AUTO_BUCKET_ROWS)
+    got = fit_class_stump(frame(spark, X, y), S.STUMP_ONE_BELOW, F.col("y"), F.col("w"), bucket_cuts=cuts)
+    j, t, p, e = bf.best_class_stump(X, y, np.ones(len(y)), S.STUMP_ONE_BELOW)
+    assert (got.feature, got.threshold, got.polarity) == (j, t, p)
