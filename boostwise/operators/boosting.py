@@ -276,18 +276,24 @@ def fit_gbm(
     bucket_cuts: Column | str | None = S.AUTO,
     resume: "GBMModel | None" = None,
     resume_state: DataFrame | None = None,
+    store: str | None = None,
 ) -> tuple[GBMModel, DataFrame]:
     """Squared-loss gradient boosting from the training mean.
 
     Each round fits a regression stump (left x < t) or a squared-error tree
     to the residuals y - F and sets F += nu * h. With ``class_threshold`` the
     class is 1 iff F >= threshold and the curve carries error rates;
-    otherwise it carries train and test MSE. Passing ``resume`` (a model) and
-    ``resume_state`` (its per-row scores) continues a stopped run.
+    otherwise it carries train and test MSE. Passing ``resume`` (a model)
+    continues a stopped run; its per-row scores are ``resume_state`` when
+    given, else one projection of ``data`` through the model. With ``store``
+    every round's learner and curve point are saved there as soon as the
+    round ends (see ``save_gbm_round`` and ``load_gbm``).
     """
     y = F.col("label").cast("double")
     if resume is not None:
         model = resume
+        if resume_state is None:
+            resume_state = data.select(*BASE_COLUMNS, model.score_column().alias("score"))
         init = resume_state.select(*BASE_COLUMNS, "score")
     else:
         base = data.where(~F.col("is_test")).agg(F.avg(F.col("label").cast("double"))).collect()[0][0]
@@ -325,6 +331,8 @@ def fit_gbm(
                 row.update(h_learner.as_row())
             row.update(agg)
             model.curve.append(row)
+            if store is not None:
+                save_gbm_round(data.sparkSession, store, model)
         cols = [*BASE_COLUMNS, "score"]
         final = state.df.select(*cols)
         if class_threshold is not None:
@@ -334,6 +342,91 @@ def fit_gbm(
         state.release()
 
 
+# One row per stored learner node: a tree's nodes (left is x <= threshold), or a
+# stump as node 1 (feature, threshold) with leaves 2 (x < threshold) and 3.
+# Node 0 carries the model settings and the round's curve point.
+GBM_STORE_SCHEMA = (
+    "round INT, kind STRING, node BIGINT, feature INT, threshold DOUBLE, value DOUBLE, "
+    "base DOUBLE, learning_rate DOUBLE, class_threshold DOUBLE, "
+    "train_mse DOUBLE, test_mse DOUBLE, train_error DOUBLE, test_error DOUBLE"
+)
+_CURVE_KEYS = ("train_mse", "test_mse", "train_error", "test_error")
+
+
+def _learner_rows(learner) -> tuple[str, list[dict]]:
+    if isinstance(learner, Tree):
+        return "tree", learner.rows()
+    if learner.feature is None:
+        return "stump", [{"node": 1, "feature": None, "threshold": None, "value": learner.left_value}]
+    return "stump", [
+        {"node": 1, "feature": learner.feature, "threshold": learner.threshold, "value": None},
+        {"node": 2, "feature": None, "threshold": None, "value": learner.left_value},
+        {"node": 3, "feature": None, "threshold": None, "value": learner.right_value},
+    ]
+
+
+def save_gbm_round(spark, store: str, model: GBMModel) -> None:
+    """Write the model's last round to ``<store>/round_<r>``, replacing any earlier copy.
+
+    A round is a handful of rows, so saving every round is cheap; the per-row
+    scores are not saved, since they are a projection of the data through the
+    model. A round's folder appears only when its write has committed.
+    """
+    r = len(model.learners)
+    kind, rows = _learner_rows(model.learners[-1])
+    point = model.curve[-1]
+    meta = {"node": 0, "base": model.base, "learning_rate": model.learning_rate,
+            "class_threshold": model.class_threshold, **{k: point.get(k) for k in _CURVE_KEYS}}
+    data = [{"round": r, "kind": kind, **row} for row in [meta, *rows]]
+    names = [part.strip().split(" ")[0] for part in GBM_STORE_SCHEMA.split(",")]
+    frame = spark.createDataFrame([tuple(d.get(n) for n in names) for d in data], GBM_STORE_SCHEMA)
+    frame.coalesce(1).write.mode("overwrite").parquet(f"{store.rstrip('/')}/round_{r:06d}")
+
+
+def load_gbm(spark, store: str) -> GBMModel | None:
+    """The model of the longest run of saved rounds 1..k in ``store``, or None if nothing is saved."""
+    try:
+        rows = spark.read.schema(GBM_STORE_SCHEMA).parquet(f"{store.rstrip('/')}/round_*").collect()
+    except Exception as exc:  # no round saved yet
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return None
+        raise
+    by_round: dict[int, list] = {}
+    for row in rows:
+        by_round.setdefault(row["round"], []).append(row)
+    k = 0
+    while k + 1 in by_round:
+        k += 1
+    if k == 0:
+        return None
+    meta0 = next(r for r in by_round[1] if r["node"] == 0)
+    model = GBMModel(base=meta0["base"], learning_rate=meta0["learning_rate"],
+                     class_threshold=meta0["class_threshold"])
+    for r in range(1, k + 1):
+        nodes = {row["node"]: row for row in by_round[r]}
+        meta = nodes.pop(0)
+        kind = meta["kind"]
+        if kind == "tree":
+            tree = Tree()
+            for n, row in nodes.items():
+                tree.values[n] = row["value"]
+                if row["feature"] is not None:
+                    tree.splits[n] = (row["feature"], row["threshold"])
+            learner = tree
+            point = {"round": r}
+        else:
+            root = nodes[1]
+            if root["feature"] is None:
+                learner = RegressionStump(None, None, root["value"], root["value"])
+            else:
+                learner = RegressionStump(root["feature"], root["threshold"], nodes[2]["value"], nodes[3]["value"])
+            point = {"round": r, **learner.as_row()}
+        point.update({key: meta[key] for key in _CURVE_KEYS if meta[key] is not None})
+        model.learners.append(learner)
+        model.curve.append(point)
+    return model
+
+
 # ============================================================ AdaBoost regressors
 
 

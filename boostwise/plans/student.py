@@ -16,6 +16,7 @@ from boostwise.operators.boosting import (
     fit_adaboost,
     fit_adaboost_regressor,
     fit_gbm,
+    load_gbm,
     weighted_median,
 )
 from boostwise.operators.learners import fit_regression_stump, grow_tree
@@ -29,6 +30,7 @@ from boostwise.plans.census import (
 )
 from boostwise.plans.common import cached_model, rows_frame, write_table
 from boostwise.plans.compare import aligned_curves, compare_job
+from boostwise.runtime import output_path, run_tag
 from boostwise.sources.tables import read_table
 
 SEED = 42
@@ -131,22 +133,21 @@ def regression_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gbm_resume(spark: SparkSession, folder: str, stop_after: int = 40) -> DataFrame:
-    """The GBM regressor trained in two stages: stopped after round 40, resumed from saved state.
+    """The GBM regressor trained in two stages that end with the same model as one run.
 
-    Each round's model state is the fitted trees plus the per-row scores; the
-    scores after the stop are written to a table and read back to resume, so
-    the resumed run continues from storage, not from memory.
+    Every round's trees and curve point are saved to a model store as the
+    round ends. The first stage stops after ``stop_after`` rounds; the second
+    starts from what the store holds, rebuilds each row's score with one
+    projection through the saved trees, and continues to the full round count.
     """
     data = _regression_split(spark, folder, 0.2)
-    first, state = fit_gbm(data, stop_after, REGRESSOR_RATE, learner="tree", max_depth=REGRESSOR_DEPTH,
-                           class_threshold=None)
-    try:
-        saved = write_table(state, spark, "student_gbm_resume", f"state_round_{stop_after}")
-    finally:
-        state.unpersist()
-    resumed_state = spark.read.parquet(saved)
+    store = output_path(spark, "student_gbm_resume", run_tag(), "model_rounds")
+    _, first_state = fit_gbm(data, stop_after, REGRESSOR_RATE, learner="tree", max_depth=REGRESSOR_DEPTH,
+                             class_threshold=None, store=store)
+    first_state.unpersist()
+    saved = load_gbm(spark, store)
     model, final = fit_gbm(data, REGRESSOR_ROUNDS, REGRESSOR_RATE, learner="tree", max_depth=REGRESSOR_DEPTH,
-                           class_threshold=None, resume=first, resume_state=resumed_state)
+                           class_threshold=None, resume=saved, store=store)
     final.unpersist()
     return rows_frame(spark, model.curve, "round INT, train_mse DOUBLE, test_mse DOUBLE")
 

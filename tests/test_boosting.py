@@ -234,3 +234,37 @@ def test_resampled_adaboost_r2_stops_on_a_perfect_learner(spark):
     final.unpersist()
     assert len(model.learners) == 1 and model.weights == [1.0]
     assert sorted(set(preds)) == [0.0, 10.0, 20.0, 30.0]
+
+
+def test_gbm_saved_each_round_resumes_to_the_same_model(spark, tmp_path):
+    from boostwise.operators.boosting import load_gbm
+
+    X, y, is_test = classification_data(13, n=70)
+    data = dataset(spark, X, y, is_test)
+    store = str(tmp_path / "rounds")
+    assert load_gbm(spark, store) is None
+    whole, s1 = fit_gbm(data, 5, 0.3, learner="tree", max_depth=2)
+    s1.unpersist()
+    _, s2 = fit_gbm(data, 2, 0.3, learner="tree", max_depth=2, store=store)
+    s2.unpersist()
+    saved = load_gbm(spark, store)
+    assert len(saved.learners) == 2 and [r["round"] for r in saved.curve] == [1, 2]
+    resumed, s3 = fit_gbm(data, 5, 0.3, learner="tree", max_depth=2, resume=saved, store=store)
+    s3.unpersist()
+    assert [r["round"] for r in resumed.curve] == [1, 2, 3, 4, 5]
+    for a, b in zip(whole.curve, resumed.curve):
+        assert a["train_mse"] == pytest.approx(b["train_mse"], rel=1e-12)
+        assert a["test_error"] == pytest.approx(b["test_error"], rel=1e-12)
+    assert len(load_gbm(spark, store).learners) == 5
+
+
+def test_gbm_stump_store_round_trips(spark, tmp_path):
+    from boostwise.operators.boosting import load_gbm
+
+    X, y, is_test = classification_data(14, n=60)
+    store = str(tmp_path / "stumps")
+    model, s = fit_gbm(dataset(spark, X, y, is_test), 3, 0.1, learner="stump", store=store)
+    s.unpersist()
+    loaded = load_gbm(spark, store)
+    assert [ln.as_row() for ln in loaded.learners] == [ln.as_row() for ln in model.learners]
+    assert loaded.base == model.base
