@@ -133,15 +133,17 @@ class AdaBoostModel:
         return float(sum(self.alphas))
 
     def output_columns(self, features: str = "features") -> list[Column]:
-        return [ln.to_column(features).cast("int") for ln in self.learners]
+        return [ln.to_column(features).cast("double") for ln in self.learners]
 
     def margin_column(self, features: str = "features") -> Column:
-        terms = [F.lit(float(a)) * (F.lit(2) * h - F.lit(1)) for a, h in zip(self.alphas, self.output_columns(features))]
-        return _chunked_sum(terms)
+        """sum(alpha * s(h)), added round by round exactly as training carried it."""
+        terms = [F.lit(float(a)) * (F.lit(2.0) * h - 1) for a, h in zip(self.alphas, self.output_columns(features))]
+        return _running_sum(F.lit(0.0), terms)
 
     def vote_column(self, features: str = "features") -> Column:
+        """sum(alpha * h), added round by round exactly as training carried it."""
         terms = [F.lit(float(a)) * h for a, h in zip(self.alphas, self.output_columns(features))]
-        return _chunked_sum(terms)
+        return _running_sum(F.lit(0.0), terms)
 
     def predict_column(self, features: str = "features", rule: str | None = None) -> Column:
         return vote_prediction(rule or self.vote, self.margin_column(features), self.vote_column(features), self.alpha_sum)
@@ -150,21 +152,17 @@ class AdaBoostModel:
         return [dict(r) for r in self.curve]
 
 
-def _chunked_sum(terms: list[Column], chunk: int = 25) -> Column:
-    """Sum many learner terms as a balanced tree of partial sums, keeping expressions shallow."""
-    if not terms:
-        return F.lit(0.0)
-    level = terms
-    while len(level) > 1:
-        nxt = []
-        for i in range(0, len(level), chunk):
-            part = level[i:i + chunk]
-            acc = part[0]
-            for p in part[1:]:
-                acc = acc + p
-            nxt.append(acc)
-        level = nxt
-    return level[0].cast("double")
+def _running_sum(start: Column, terms: list[Column]) -> Column:
+    """``start`` plus the learner terms, added in round order.
+
+    Training adds one learner's term per round to a carried column, so the
+    same left-to-right order gives the very same double for every row: a
+    scored table and the trained state agree even at a class threshold.
+    """
+    acc = start
+    for t in terms:
+        acc = acc + t
+    return acc.cast("double")
 
 
 def fit_adaboost(
@@ -178,6 +176,7 @@ def fit_adaboost(
     vote: str = "sign",
     checkpoint_every: int = CHECKPOINT_EVERY,
     bucket_cuts: Column | str | None = S.AUTO,
+    keep_features: bool = False,
 ) -> tuple[AdaBoostModel, DataFrame]:
     """Discrete AdaBoost for 0/1 labels.
 
@@ -240,7 +239,7 @@ def fit_adaboost(
             row.update(agg)
             model.curve.append(row)
         final = state.df.select(
-            "id", "label", "is_test", "margin", "vote",
+            "id", *(["features"] if keep_features else []), "label", "is_test", "margin", "vote",
             vote_prediction(vote, F.col("margin"), F.col("vote"), model.alpha_sum).alias("prediction"),
         )
         return model, _materialize(final)
@@ -260,8 +259,13 @@ class GBMModel:
     class_threshold: float | None = 0.5
 
     def score_column(self, features: str = "features") -> Column:
+        """base + sum(nu * h), added round by round exactly as training carried it."""
         terms = [F.lit(float(self.learning_rate)) * ln.to_column(features) for ln in self.learners]
-        return F.lit(float(self.base)) + _chunked_sum(terms)
+        return _running_sum(F.lit(float(self.base)), terms)
+
+    def predict_column(self, features: str = "features") -> Column:
+        """Class 1 iff the score reaches the class threshold."""
+        return (self.score_column(features) >= F.lit(float(self.class_threshold))).cast("int")
 
 
 def fit_gbm(
@@ -277,6 +281,7 @@ def fit_gbm(
     resume: "GBMModel | None" = None,
     resume_state: DataFrame | None = None,
     store: str | None = None,
+    keep_features: bool = False,
 ) -> tuple[GBMModel, DataFrame]:
     """Squared-loss gradient boosting from the training mean.
 
@@ -285,7 +290,8 @@ def fit_gbm(
     class is 1 iff F >= threshold and the curve carries error rates;
     otherwise it carries train and test MSE. Passing ``resume`` (a model)
     continues a stopped run; its per-row scores are ``resume_state`` when
-    given, else one projection of ``data`` through the model. With ``store``
+    given (a final state kept with ``keep_features=True``), else one
+    projection of ``data`` through the model. With ``store``
     every round's learner and curve point are saved there as soon as the
     round ends (see ``save_gbm_round`` and ``load_gbm``).
     """
@@ -333,7 +339,7 @@ def fit_gbm(
             model.curve.append(row)
             if store is not None:
                 save_gbm_round(data.sparkSession, store, model)
-        cols = [*BASE_COLUMNS, "score"]
+        cols = ["id", *(["features"] if keep_features else []), "label", "is_test", "score"]
         final = state.df.select(*cols)
         if class_threshold is not None:
             final = final.withColumn("prediction", (F.col("score") >= F.lit(float(class_threshold))).cast("int"))
@@ -438,6 +444,21 @@ class AdaBoostRegressorModel:
     errors: list[float] = field(default_factory=list)
     curve: list[dict] = field(default_factory=list)
 
+    def outputs_column(self, features: str = "features") -> Column:
+        """Every learner's output, in round order."""
+        return F.array(*[ln.to_column(features).cast("double") for ln in self.learners]).cast("array<double>")
+
+    def weighted_sum_column(self, features: str = "features") -> Column:
+        """sum(a * h), added round by round exactly as training carried it."""
+        terms = [F.lit(float(a)) * ln.to_column(features) for a, ln in zip(self.weights, self.learners)]
+        return _running_sum(F.lit(0.0), terms)
+
+    def prediction_column(self, features: str = "features") -> Column:
+        """Weighted median for the resampled rule, weighted mean otherwise."""
+        if self.update == "r2_resampled":
+            return weighted_median(self.outputs_column(features), self.weights)
+        return mean_prediction(self.update, self.weighted_sum_column(features), float(sum(self.weights)))
+
 
 def mean_prediction(update: str, acc: Column, weight_sum: float) -> Column:
     """Weighted mean of learner outputs; the exponential rule keeps the sum when the total is <= 0."""
@@ -506,6 +527,7 @@ def fit_adaboost_regressor(
     resample_seed: int | None = None,
     checkpoint_every: int = CHECKPOINT_EVERY,
     bucket_cuts: Column | str | None = S.AUTO,
+    keep_features: bool = False,
 ) -> tuple[AdaBoostRegressorModel, DataFrame]:
     """AdaBoost regressors with linear loss L = |y - h| / max |y - h|.
 
@@ -624,7 +646,7 @@ def fit_adaboost_regressor(
             pred = weighted_median(F.col("outputs"), model.weights)
         else:
             pred = mean_prediction(update, F.col("acc"), wsum)
-        final_cols = ["id", "label", "is_test", pred.alias("prediction")]
+        final_cols = ["id", *(["features"] if keep_features else []), "label", "is_test", pred.alias("prediction")]
         if has_outputs:
             final_cols.append("outputs")
         final = state.df.select(*final_cols)

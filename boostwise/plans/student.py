@@ -157,18 +157,16 @@ def _regressor_pair(spark: SparkSession, folder: str, share: float, update: str,
         data = _regression_split(spark, folder, share)
         with ThreadPoolExecutor(max_workers=2) as pool:
             gbm_job = pool.submit(fit_gbm, data, REGRESSOR_ROUNDS, REGRESSOR_RATE, learner="tree",
-                                  max_depth=REGRESSOR_DEPTH, class_threshold=None)
-            ada_job = pool.submit(fit_adaboost_regressor, data, REGRESSOR_ROUNDS, REGRESSOR_DEPTH,
-                                  update=update, keep_outputs=(update == "r2"))
+                                  max_depth=REGRESSOR_DEPTH, class_threshold=None, keep_features=True)
+            ada_job = pool.submit(fit_adaboost_regressor, data, REGRESSOR_ROUNDS, REGRESSOR_DEPTH, update=update)
             gbm, gbm_state = gbm_job.result()
             ada, ada_state = ada_job.result()
         try:
-            test = gbm_state.where("is_test").select("id", "label", F.col("score").alias("gbm")).join(
-                ada_state.where("is_test").select(
-                    "id", F.col("prediction").alias("ada"),
-                    *(["outputs"] if "outputs" in ada_state.columns else []),
-                ),
-                "id",
+            # The AdaBoost regressor is applied to the GBM's final rows as one
+            # projection, so both predictions sit side by side without a join.
+            test = gbm_state.where("is_test").select(
+                "id", "label", F.col("score").alias("gbm"), ada.prediction_column().alias("ada"),
+                *([ada.outputs_column().alias("outputs")] if update == "r2" else []),
             )
             path = write_table(test, spark, job, "test_predictions")
             curves = [{"model": "gbm", "round": r["round"], "train_mse": r["train_mse"]} for r in gbm.curve]

@@ -160,7 +160,7 @@ def test_gbm_resume_continues_to_the_same_model(spark):
     data = dataset(spark, X, y, is_test)
     whole, s1 = fit_gbm(data, 6, 0.2, learner="tree", max_depth=2)
     s1.unpersist()
-    first, state = fit_gbm(data, 3, 0.2, learner="tree", max_depth=2)
+    first, state = fit_gbm(data, 3, 0.2, learner="tree", max_depth=2, keep_features=True)
     resumed, s2 = fit_gbm(data, 6, 0.2, learner="tree", max_depth=2, resume=first, resume_state=state)
     state.unpersist()
     s2.unpersist()
