@@ -389,20 +389,26 @@ def quantile_bins(spark: SparkSession, folder: str, bins: int = 32) -> DataFrame
 def binned_stump_search(spark: SparkSession, folder: str, bins: int = 32) -> DataFrame:
     """Zero-below stump searched only over quantile cut points.
 
-    Each value is replaced by the largest cut at or below it (values below
-    every cut keep their own minimum bin), so the exact search over the binned
-    features only sees cut points as thresholds. The stump is then scored on
-    the raw features as well, to show what the approximation costs.
+    Each value is replaced by the largest cut at or below it, or by minus
+    infinity below every cut, so the exact search over the binned features
+    can only place thresholds at cut points (``x < cut`` splits raw and
+    binned values alike). The winning stump is then scored on the raw
+    features as well, to show what the approximation costs; the per-value
+    work shrinks from every distinct value to at most ``bins`` per feature.
     """
     data = D.census_prepared(spark, folder).df
-    cuts = {r["feature"]: [] for r in []}
+    cuts: dict[int, list[float]] = {}
     for r in S.quantile_cuts(data, len(D.CENSUS_SURVEY), bins).collect():
-        cuts.setdefault(r["feature"], []).append(float(r["cut"]))
+        cuts.setdefault(int(r["feature"]), []).append(float(r["cut"]))
+    pairs = []
+    for j, cs in sorted(cuts.items()):
+        pairs += [F.lit(j), F.lit(sorted(set(cs)))]
+    cut_map = F.create_map(*pairs)
     binned_features = F.transform(
         F.col("features"),
         lambda x, j: F.coalesce(
-            F.array_max(F.filter(F.element_at(_cuts_map(cuts), j), lambda c: c <= x)),
-            F.array_min(F.element_at(_cuts_map(cuts), j)),
+            F.array_max(F.filter(F.try_element_at(cut_map, j), lambda c: c <= x)),
+            F.lit(float("-inf")),
         ),
     )
     binned = data.select(binned_features.alias("features"), "label")
@@ -413,13 +419,6 @@ def binned_stump_search(spark: SparkSession, folder: str, bins: int = 32) -> Dat
     return rows_frame(spark, [row], "feature INT, threshold DOUBLE, polarity INT, binned_error DOUBLE, error DOUBLE, bins INT")
 
 
-def _cuts_map(cuts: dict[int, list[float]]):
-    pairs = []
-    for j, cs in sorted(cuts.items()):
-        pairs += [F.lit(j + 1), F.array(*[F.lit(c) for c in sorted(set(cs))])]
-    return F.create_map(*pairs)
-
-
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 # Hash share u(42, record_id) in DuckDB syntax.

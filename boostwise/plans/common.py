@@ -31,7 +31,3 @@ def cached_model(spark: SparkSession, key: tuple, fit: Callable[[], object]) ->
     if full not in _MODEL_CACHE:
         _MODEL_CACHE[full] = fit()
     return _MODEL_CACHE[full]
-
-
-def round_values(rows: list[dict], keys: tuple[str, ...] = ()) -> list[dict]:
-    return [dict(r) for r in rows]

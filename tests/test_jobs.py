@@ -140,3 +140,12 @@ def test_scans_read_only_needed_columns_and_push_filters(spark):
     assert "PushedFilters: [IsNotNull(label), Not(EqualTo(label,2))]" in plan, plan
     plan = _plan(census.D.census_prepared(spark, folder).df)
     assert "remarks" not in plan.split("ReadSchema:")[1]
+
+
+def test_binned_search_thresholds_are_cut_points_and_never_beat_the_exact_stump(spark):
+    folder = data_dir("sf0.001")
+    binned = census.binned_stump_search(spark, folder).first()
+    exact = census.stump_zero_below(spark, folder).first()
+    cuts = {(r["feature"], r["cut"]) for r in census.quantile_bins(spark, folder).collect()}
+    assert (binned["feature"], binned["threshold"]) in cuts or binned["threshold"] == float("-inf")
+    assert binned["error"] >= exact["error"] - 1e-12
