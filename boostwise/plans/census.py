@@ -21,7 +21,7 @@ from boostwise.operators.boosting import fit_adaboost, fit_gbm, vote_prediction
 from boostwise.operators.learners import fit_class_stump, grow_tree
 from boostwise.operators.splits import with_exact_split, with_hash_split
 from boostwise.plans import datasets as D
-from boostwise.plans.common import cached_model, rows_frame, write_table
+from boostwise.plans.common import cached_model, rows_frame, setting_key, write_table
 from boostwise.runtime import output_path
 from boostwise.sources.tables import read_table
 
@@ -69,7 +69,7 @@ def stump_adaboost(spark: SparkSession, folder: str):
             final.unpersist()
         return model
 
-    return cached_model(spark, ("census_stump_adaboost", folder), fit)
+    return cached_model(spark, setting_key(folder, "census", "adaboost", "stump", 10, share=0.5), fit)
 
 
 def gbm_stumps(spark: SparkSession, folder: str):
@@ -81,7 +81,7 @@ def gbm_stumps(spark: SparkSession, folder: str):
         final.unpersist()
         return model
 
-    return cached_model(spark, ("census_gbm_stumps", folder), fit)
+    return cached_model(spark, setting_key(folder, "census", "gbm", "stump", 50, rate=0.1, share=0.3), fit)
 
 
 def zero_below_stump(spark: SparkSession, folder: str):
@@ -104,19 +104,29 @@ def adaboost_stumps(spark: SparkSession, folder: str) -> DataFrame:
 
 def adaboost_trees_scaled(spark: SparkSession, folder: str) -> DataFrame:
     """100 rounds of depth-3 tree AdaBoost on z-scored features, clip rule, unsigned any-vote."""
-    data = D.census_prepared(spark, folder, standardize_all=True).split(0.3, SEED)
-    model, final = fit_adaboost(data, 100, learner="tree", max_depth=3, alpha_rule="clip",
-                                reweight="margin", vote="any")
-    final.unpersist()
+
+    def fit():
+        data = D.census_prepared(spark, folder, standardize_all=True).split(0.3, SEED)
+        model, final = fit_adaboost(data, 100, learner="tree", max_depth=3, alpha_rule="clip",
+                                    reweight="margin", vote="any")
+        final.unpersist()
+        return model
+
+    model = cached_model(spark, setting_key(folder, "census", "adaboost", "tree", 100, 3, share=0.3), fit)
     return rows_frame(spark, model.curve, ADA_TREE_ROUND_SCHEMA)
 
 
 def adaboost_onehot(spark: SparkSession, folder: str) -> DataFrame:
     """Rows with unknown categories dropped, one-hot text, scaled numbers; 50 guarded depth-1 rounds."""
-    data = D.census_prepared(spark, folder, one_hot=True, drop_unknown=True, scale_numeric=True).split(0.3, SEED)
-    model, final = fit_adaboost(data, 50, learner="tree", max_depth=1, alpha_rule="guarded",
-                                reweight="margin", vote="sign")
-    final.unpersist()
+
+    def fit():
+        data = D.census_prepared(spark, folder, one_hot=True, drop_unknown=True, scale_numeric=True).split(0.3, SEED)
+        model, final = fit_adaboost(data, 50, learner="tree", max_depth=1, alpha_rule="guarded",
+                                    reweight="margin", vote="sign")
+        final.unpersist()
+        return model
+
+    model = cached_model(spark, setting_key(folder, "census", "adaboost_onehot", "tree", 50, 1, share=0.3), fit)
     return rows_frame(spark, model.curve, ADA_TREE_ROUND_SCHEMA)
 
 
@@ -137,18 +147,27 @@ def mse_curve(spark: SparkSession, folder: str) -> DataFrame:
 
 def gbm_onehot_trees(spark: SparkSession, folder: str) -> DataFrame:
     """One-hot census features; 100 rounds of depth-3 squared-loss GBM trees, nu 0.1."""
-    data = D.census_prepared(spark, folder, one_hot=True).split(0.5, SEED)
-    model, final = fit_gbm(data, 100, 0.1, learner="tree", max_depth=3)
-    final.unpersist()
+
+    def fit():
+        data = D.census_prepared(spark, folder, one_hot=True).split(0.5, SEED)
+        model, final = fit_gbm(data, 100, 0.1, learner="tree", max_depth=3)
+        final.unpersist()
+        return model
+
+    model = cached_model(spark, setting_key(folder, "census", "gbm_onehot", "tree", 100, 3, 0.1, 0.5), fit)
     return rows_frame(spark, model.curve, GBM_TREE_ROUND_SCHEMA)
 
 
+def _compare_key(folder: str) -> tuple:
+    return setting_key(folder, "census", "compare", "tree", 100, 3, 0.3, 0.8)
+
+
 def compare_classifiers(spark: SparkSession, folder: str) -> DataFrame:
     """Guarded AdaBoost against squared-loss GBM on one split (test share 0.8)."""
     from boostwise.plans.compare import compare_job
 
     data = D.census_prepared(spark, folder).split(0.8, SEED)
-    return compare_job(spark, data, "census_compare_classifiers", gbm_rate=0.3)
+    return compare_job(spark, data, "census_compare_classifiers", gbm_rate=0.3, key=_compare_key(folder))
 
 
 def compare_curves(spark: SparkSession, folder: str) -> DataFrame:
@@ -156,7 +175,7 @@ def compare_curves(spark: SparkSession, folder: str) -> DataFrame:
     from boostwise.plans.compare import aligned_curves
 
     data = D.census_prepared(spark, folder).split(0.8, SEED)
-    return aligned_curves(spark, data, "census_compare_classifiers", gbm_rate=0.3)
+    return aligned_curves(spark, data, "census_compare_classifiers", gbm_rate=0.3, key=_compare_key(folder))
 
 
 # ---------------------------------------------------------------- scoring and reports

@@ -31,3 +31,27 @@ def cached_model(spark: SparkSession, key: tuple, fit: Callable[[], object]) ->
     if full not in _MODEL_CACHE:
         _MODEL_CACHE[full] = fit()
     return _MODEL_CACHE[full]
+
+
+def peek_model(spark: SparkSession, key: tuple) -> object | None:
+    """The model already fitted in this session under ``key``, if any; never fits."""
+    return _MODEL_CACHE.get((id(spark), *key))
+
+
+DEFAULT_SEED = 42
+
+
+def setting_key(folder: str, dataset: str, family: str, learner: str, rounds: int,
+                depth: int | None = None, rate: float | None = None, share: float = 0.5,
+                seed: int | None = DEFAULT_SEED) -> tuple:
+    """Cache key of one experiment setting: a job and the sweep that fit the same setting share it.
+
+    An unseeded setting uses the default seed, so it names the same split.
+    """
+    return (
+        "setting", folder, dataset, family, learner, int(rounds),
+        int(depth) if depth is not None else None,
+        float(rate) if rate is not None else None,
+        float(share),
+        int(seed) if seed is not None else DEFAULT_SEED,
+    )

@@ -10,7 +10,7 @@ from boostwise.operators import prep
 from boostwise.operators.boosting import fit_adaboost, fit_gbm
 from boostwise.plans import datasets as D
 from boostwise.plans.census import ADA_TREE_ROUND_SCHEMA, GBM_STUMP_ROUND_SCHEMA, GBM_TREE_ROUND_SCHEMA
-from boostwise.plans.common import cached_model, rows_frame, write_table
+from boostwise.plans.common import cached_model, rows_frame, setting_key, write_table
 from boostwise.plans.compare import aligned_curves, compare_job, paired_predictions
 from boostwise.sources.tables import read_table
 
@@ -31,7 +31,7 @@ def _adaboost_trees_model(spark: SparkSession, folder: str):
             final.unpersist()
         return model, path
 
-    return cached_model(spark, ("heart_adaboost_trees", folder), fit)
+    return cached_model(spark, setting_key(folder, "heart", "adaboost", "tree", 50, 4, share=0.5), fit)
 
 
 def adaboost_trees(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,7 +60,7 @@ def _gbm_stumps_model(spark: SparkSession, folder: str):
             final.unpersist()
         return model, path
 
-    return cached_model(spark, ("heart_gbm_stumps", folder), fit)
+    return cached_model(spark, setting_key(folder, "heart", "gbm", "stump", 10, rate=0.1, share=0.5), fit)
 
 
 def gbm_stumps(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,9 +77,14 @@ def prediction_report(spark: SparkSession, folder: str, k: int = 20) -> DataFram
 
 def gbm_trees(spark: SparkSession, folder: str) -> DataFrame:
     """100 rounds of depth-2 squared-loss GBM, nu 0.05, test share 0.2."""
-    data = D.heart_prepared(spark, folder).split(0.2, SEED)
-    model, final = fit_gbm(data, 100, 0.05, learner="tree", max_depth=2)
-    final.unpersist()
+
+    def fit():
+        data = D.heart_prepared(spark, folder).split(0.2, SEED)
+        model, final = fit_gbm(data, 100, 0.05, learner="tree", max_depth=2)
+        final.unpersist()
+        return model
+
+    model = cached_model(spark, setting_key(folder, "heart", "gbm", "tree", 100, 2, 0.05, 0.2), fit)
     return rows_frame(spark, model.curve, GBM_TREE_ROUND_SCHEMA)
 
 
@@ -87,25 +92,33 @@ def _compare_data(spark: SparkSession, folder: str):
     return D.heart_prepared(spark, folder).split(0.5, SEED)
 
 
+def _compare_key(folder: str) -> tuple:
+    return setting_key(folder, "heart", "compare", "tree", 100, 3, 0.1, 0.5)
+
+
 def compare_classifiers(spark: SparkSession, folder: str) -> DataFrame:
     """Guarded AdaBoost against GBM (nu 0.1) on heart disease."""
-    return compare_job(spark, _compare_data(spark, folder), "heart_compare_classifiers", gbm_rate=0.1)
+    return compare_job(spark, _compare_data(spark, folder), "heart_compare_classifiers", gbm_rate=0.1,
+                       key=_compare_key(folder))
 
 
 def compare_curves(spark: SparkSession, folder: str) -> DataFrame:
     """Training error of both compared heart models aligned by round; AdaBoost NULL after it stopped."""
-    return aligned_curves(spark, _compare_data(spark, folder), "heart_compare_classifiers", 0.1)
+    return aligned_curves(spark, _compare_data(spark, folder), "heart_compare_classifiers", 0.1,
+                          _compare_key(folder))
 
 
 def disagreement_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Each test exam with both models' predictions and whether they differ."""
-    paired = paired_predictions(spark, _compare_data(spark, folder), "heart_compare_classifiers", 0.1)
+    paired = paired_predictions(spark, _compare_data(spark, folder), "heart_compare_classifiers", 0.1,
+                                _compare_key(folder))
     return M.disagreement_rows(paired.withColumnRenamed("id", "exam_id"), "exam_id", "label", "ada", "gbm")
 
 
 def paired_t_test_correctness(spark: SparkSession, folder: str) -> DataFrame:
     """Paired t test on per-row correctness of AdaBoost against GBM."""
-    paired = paired_predictions(spark, _compare_data(spark, folder), "heart_compare_classifiers", 0.1)
+    paired = paired_predictions(spark, _compare_data(spark, folder), "heart_compare_classifiers", 0.1,
+                                _compare_key(folder))
     flags = paired.select(
         (F.col("ada") == F.col("label")).cast("int").alias("a"),
         (F.col("gbm") == F.col("label")).cast("int").alias("b"),

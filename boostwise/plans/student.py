@@ -28,7 +28,7 @@ from boostwise.plans.census import (
     GBM_TREE_ROUND_SCHEMA,
     TREE_SCHEMA,
 )
-from boostwise.plans.common import cached_model, rows_frame, write_table
+from boostwise.plans.common import cached_model, rows_frame, setting_key, write_table
 from boostwise.plans.compare import aligned_curves, compare_job
 from boostwise.runtime import output_path, run_tag
 from boostwise.sources.tables import read_table
@@ -44,10 +44,15 @@ REGRESSOR_RATE = 0.1
 
 def adaboost_stumps(spark: SparkSession, folder: str) -> DataFrame:
     """100 rounds of stump AdaBoost (zero-below stumps, floor rule, majority vote); writes the model."""
-    data = D.student_classification(spark, folder).split(0.5, SEED)
-    model, final = fit_adaboost(data, 100, learner="stump", stump_kind=S.STUMP_ZERO_BELOW,
-                                alpha_rule="floor", reweight="margin", vote="majority")
-    final.unpersist()
+
+    def fit():
+        data = D.student_classification(spark, folder).split(0.5, SEED)
+        model, final = fit_adaboost(data, 100, learner="stump", stump_kind=S.STUMP_ZERO_BELOW,
+                                    alpha_rule="floor", reweight="margin", vote="majority")
+        final.unpersist()
+        return model
+
+    model = cached_model(spark, setting_key(folder, "student", "adaboost", "stump", 100, share=0.5), fit)
     rounds = rows_frame(spark, model.curve, ADA_ROUND_SCHEMA)
     write_table(rounds, spark, "student_adaboost_stumps", "model")
     return rounds
@@ -55,18 +60,28 @@ def adaboost_stumps(spark: SparkSession, folder: str) -> DataFrame:
 
 def adaboost_trees(spark: SparkSession, folder: str) -> DataFrame:
     """100 rounds of depth-3 Gini tree AdaBoost, clip rule, sign vote."""
-    data = D.student_classification(spark, folder).split(0.5, SEED)
-    model, final = fit_adaboost(data, 100, learner="tree", max_depth=3, alpha_rule="clip",
-                                reweight="margin", vote="sign")
-    final.unpersist()
+
+    def fit():
+        data = D.student_classification(spark, folder).split(0.5, SEED)
+        model, final = fit_adaboost(data, 100, learner="tree", max_depth=3, alpha_rule="clip",
+                                    reweight="margin", vote="sign")
+        final.unpersist()
+        return model
+
+    model = cached_model(spark, setting_key(folder, "student", "adaboost", "tree", 100, 3, share=0.5), fit)
     return rows_frame(spark, model.curve, ADA_TREE_ROUND_SCHEMA)
 
 
 def gbm_stumps(spark: SparkSession, folder: str) -> DataFrame:
     """100 rounds of squared-loss GBM stumps, nu 0.1, class 1 iff score >= 0.5; writes the model."""
-    data = D.student_classification(spark, folder).split(0.5, SEED)
-    model, final = fit_gbm(data, 100, 0.1, learner="stump")
-    final.unpersist()
+
+    def fit():
+        data = D.student_classification(spark, folder).split(0.5, SEED)
+        model, final = fit_gbm(data, 100, 0.1, learner="stump")
+        final.unpersist()
+        return model
+
+    model = cached_model(spark, setting_key(folder, "student", "gbm", "stump", 100, rate=0.1, share=0.5), fit)
     rounds = rows_frame(spark, model.curve, GBM_STUMP_ROUND_SCHEMA)
     write_table(rounds, spark, "student_gbm_stumps", "model")
     return rounds
@@ -74,22 +89,31 @@ def gbm_stumps(spark: SparkSession, folder: str) -> DataFrame:
 
 def gbm_trees(spark: SparkSession, folder: str) -> DataFrame:
     """50 rounds of squared-loss GBM with depth-1 trees, nu 0.1, test share 0.3."""
-    data = D.student_classification(spark, folder).split(0.3, SEED)
-    model, final = fit_gbm(data, 50, 0.1, learner="tree", max_depth=1)
-    final.unpersist()
+
+    def fit():
+        data = D.student_classification(spark, folder).split(0.3, SEED)
+        model, final = fit_gbm(data, 50, 0.1, learner="tree", max_depth=1)
+        final.unpersist()
+        return model
+
+    model = cached_model(spark, setting_key(folder, "student", "gbm", "tree", 50, 1, 0.1, 0.3), fit)
     return rows_frame(spark, model.curve, GBM_TREE_ROUND_SCHEMA)
 
 
+def _compare_key(folder: str) -> tuple:
+    return setting_key(folder, "student", "compare", "tree", 100, 3, 0.4, 0.2)
+
+
 def compare_classifiers(spark: SparkSession, folder: str) -> DataFrame:
     """Guarded AdaBoost against GBM (nu 0.4) on graduate versus dropout, test share 0.2."""
     data = D.student_classification(spark, folder).split(0.2, SEED)
-    return compare_job(spark, data, "student_compare_classifiers", gbm_rate=0.4)
+    return compare_job(spark, data, "student_compare_classifiers", gbm_rate=0.4, key=_compare_key(folder))
 
 
 def compare_curves(spark: SparkSession, folder: str) -> DataFrame:
     """Training error of both compared models aligned by round."""
     data = D.student_classification(spark, folder).split(0.2, SEED)
-    return aligned_curves(spark, data, "student_compare_classifiers", gbm_rate=0.4)
+    return aligned_curves(spark, data, "student_compare_classifiers", gbm_rate=0.4, key=_compare_key(folder))
 
 
 # ---------------------------------------------------------------- regressors
@@ -177,7 +201,9 @@ def _regressor_pair(spark: SparkSession, folder: str, share: float, update: str,
             ada_state.unpersist()
         return {"predictions": path, "ada": ada}
 
-    return cached_model(spark, ("student_regressors", job, folder), fit)
+    family = "compare_regressors" if update == "exp" else "compare_regressors_r2"
+    key = setting_key(folder, "student", family, "tree", REGRESSOR_ROUNDS, REGRESSOR_DEPTH, REGRESSOR_RATE, share)
+    return cached_model(spark, key, fit)
 
 
 def _regressor_report(spark: SparkSession, path: str, ada_name: str) -> DataFrame:

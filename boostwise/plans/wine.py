@@ -10,7 +10,7 @@ from boostwise.operators import search as S
 from boostwise.operators.boosting import fit_adaboost, fit_gbm
 from boostwise.plans import datasets as D
 from boostwise.plans.census import ADA_ROUND_SCHEMA, ADA_TREE_ROUND_SCHEMA, GBM_STUMP_ROUND_SCHEMA, GBM_TREE_ROUND_SCHEMA
-from boostwise.plans.common import rows_frame, write_table
+from boostwise.plans.common import cached_model, rows_frame, setting_key, write_table
 from boostwise.sources.tables import read_table
 from boostwise.sources.vectors import vector_table_scan
 
@@ -29,35 +29,55 @@ def adaboost_m1(spark: SparkSession, folder: str) -> DataFrame:
 
 def adaboost_stumps(spark: SparkSession, folder: str) -> DataFrame:
     """Ten rounds of discrete AdaBoost on complement stumps with smoothed learner weights."""
-    data = D.wine_prepared(spark, folder).split(0.5, SEED)
-    model, final = fit_adaboost(data, 10, learner="stump", stump_kind=S.STUMP_COMPLEMENT,
-                                alpha_rule="smoothed", reweight="margin", vote="sign")
-    final.unpersist()
+
+    def fit():
+        data = D.wine_prepared(spark, folder).split(0.5, SEED)
+        model, final = fit_adaboost(data, 10, learner="stump", stump_kind=S.STUMP_COMPLEMENT,
+                                    alpha_rule="smoothed", reweight="margin", vote="sign")
+        final.unpersist()
+        return model
+
+    model = cached_model(spark, setting_key(folder, "wine", "adaboost", "stump", 10, share=0.5), fit)
     return rows_frame(spark, model.curve, ADA_ROUND_SCHEMA)
 
 
 def adaboost_trees(spark: SparkSession, folder: str) -> DataFrame:
     """50 rounds of depth-2 Gini tree AdaBoost, clip rule, sign vote."""
-    data = D.wine_prepared(spark, folder).split(0.5, SEED)
-    model, final = fit_adaboost(data, 50, learner="tree", max_depth=2, alpha_rule="clip",
-                                reweight="margin", vote="sign")
-    final.unpersist()
+
+    def fit():
+        data = D.wine_prepared(spark, folder).split(0.5, SEED)
+        model, final = fit_adaboost(data, 50, learner="tree", max_depth=2, alpha_rule="clip",
+                                    reweight="margin", vote="sign")
+        final.unpersist()
+        return model
+
+    model = cached_model(spark, setting_key(folder, "wine", "adaboost", "tree", 50, 2, share=0.5), fit)
     return rows_frame(spark, model.curve, ADA_TREE_ROUND_SCHEMA)
 
 
 def gbm_stumps(spark: SparkSession, folder: str) -> DataFrame:
     """Ten rounds of squared-loss GBM stumps, nu 0.1, class 1 iff score >= 0.5."""
-    data = D.wine_prepared(spark, folder).split(0.5, SEED)
-    model, final = fit_gbm(data, 10, 0.1, learner="stump")
-    final.unpersist()
+
+    def fit():
+        data = D.wine_prepared(spark, folder).split(0.5, SEED)
+        model, final = fit_gbm(data, 10, 0.1, learner="stump")
+        final.unpersist()
+        return model
+
+    model = cached_model(spark, setting_key(folder, "wine", "gbm", "stump", 10, rate=0.1, share=0.5), fit)
     return rows_frame(spark, model.curve, GBM_STUMP_ROUND_SCHEMA)
 
 
 def gbm_trees(spark: SparkSession, folder: str) -> DataFrame:
     """50 rounds of squared-loss GBM with depth-1 trees, nu 0.1."""
-    data = D.wine_prepared(spark, folder).split(0.5, SEED)
-    model, final = fit_gbm(data, 50, 0.1, learner="tree", max_depth=1)
-    final.unpersist()
+
+    def fit():
+        data = D.wine_prepared(spark, folder).split(0.5, SEED)
+        model, final = fit_gbm(data, 50, 0.1, learner="tree", max_depth=1)
+        final.unpersist()
+        return model
+
+    model = cached_model(spark, setting_key(folder, "wine", "gbm", "tree", 50, 1, 0.1, 0.5), fit)
     return rows_frame(spark, model.curve, GBM_TREE_ROUND_SCHEMA)
 
 
