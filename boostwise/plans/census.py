@@ -508,3 +508,22 @@ SELECT record_id,
   CASE WHEN stddev_pop(hours_per_week) OVER () = 0 THEN 0 ELSE (hours_per_week - avg(hours_per_week) OVER ()) / stddev_pop(hours_per_week) OVER () END AS hours_per_week
 FROM prepared
 """
+
+# Text columns of the census table other than the label, with 0-based positions.
+CATEGORICAL_COLUMNS_SQL = """
+SELECT CAST(ordinal_position - 1 AS INTEGER) AS position, column_name AS "column"
+FROM information_schema.columns
+WHERE table_name = 'census_records' AND data_type = 'VARCHAR' AND column_name <> 'income'
+"""
+
+# Prepared census rows as the 14 features in source order, text coded by sorted value, and the label.
+ASSEMBLED_FEATURES_SQL = _PREPARED_CTE + """
+SELECT record_id,
+  [age, dense_rank() OVER (ORDER BY workclass) - 1, fnlwgt, dense_rank() OVER (ORDER BY education) - 1,
+   education_num, dense_rank() OVER (ORDER BY marital_status) - 1, dense_rank() OVER (ORDER BY occupation) - 1,
+   dense_rank() OVER (ORDER BY relationship) - 1, dense_rank() OVER (ORDER BY race) - 1,
+   dense_rank() OVER (ORDER BY sex) - 1, capital_gain, capital_loss, hours_per_week,
+   dense_rank() OVER (ORDER BY native_country) - 1]::DOUBLE[] AS features,
+  CASE WHEN income = '>50K' THEN 1 ELSE 0 END AS label
+FROM prepared
+"""

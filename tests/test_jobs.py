@@ -30,6 +30,9 @@ JOBS_WITH_SQL = [
     (census.ordinal_dictionary, census.CATEGORY_CODES_SQL),
     (census.normalize_weights, census.SURVEY_WEIGHT_SHARE_SQL),
     (census.standardize_columns, census.NUMERIC_ZSCORE_SQL),
+    (census.standardize_all, census.NUMERIC_ZSCORE_SQL),
+    (census.select_categorical, census.CATEGORICAL_COLUMNS_SQL),
+    (census.assemble, census.ASSEMBLED_FEATURES_SQL),
     (student.keep_classes, student.LISTED_CLASSES_SQL),
     (student.label_map, student.OUTCOME_CODE_SQL),
     (student.drop_missing_target, student.GRADED_STUDENTS_SQL),
