@@ -517,7 +517,7 @@ WHERE table_name = 'census_records' AND data_type = 'VARCHAR' AND column_name <>
 """
 
 # Prepared census rows as the 14 features in source order, text coded by sorted value, and the label.
-ASSEMBLED_FEATURES_SQL = _PREPARED_CTE + """
+_ASSEMBLED_SELECT = """
 SELECT record_id,
   [age, dense_rank() OVER (ORDER BY workclass) - 1, fnlwgt, dense_rank() OVER (ORDER BY education) - 1,
    education_num, dense_rank() OVER (ORDER BY marital_status) - 1, dense_rank() OVER (ORDER BY occupation) - 1,
@@ -527,3 +527,39 @@ SELECT record_id,
   CASE WHEN income = '>50K' THEN 1 ELSE 0 END AS label
 FROM prepared
 """
+
+ASSEMBLED_FEATURES_SQL = _PREPARED_CTE + _ASSEMBLED_SELECT
+
+
+def _stump_sql(error_pos: str, error_neg: str) -> str:
+    """Best classification stump by exhaustive SQL over every feature and observed value.
+
+    ``error_pos`` and ``error_neg`` give the misclassified count of each
+    polarity from the class counts below (``_lt``), at or below (``_le``) and
+    in total (``_n``); ties go to the lowest feature, threshold, then +1.
+    """
+    return _PREPARED_CTE + f"""
+, assembled AS ({_ASSEMBLED_SELECT})
+, ex AS (SELECT generate_subscripts(features, 1) - 1 AS feature, unnest(features) AS value, label FROM assembled)
+, stats AS (SELECT feature, value, sum(label) AS a, count(*) - sum(label) AS b FROM ex GROUP BY feature, value)
+, pref AS (
+  SELECT feature, value,
+    sum(a) OVER (PARTITION BY feature ORDER BY value ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS a_le,
+    sum(b) OVER (PARTITION BY feature ORDER BY value ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS b_le,
+    coalesce(sum(a) OVER (PARTITION BY feature ORDER BY value ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS a_lt,
+    coalesce(sum(b) OVER (PARTITION BY feature ORDER BY value ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS b_lt,
+    sum(a) OVER (PARTITION BY feature) AS a_n, sum(b) OVER (PARTITION BY feature) AS b_n
+  FROM stats)
+, cand AS (
+  SELECT feature, value AS threshold, 1 AS polarity, ({error_pos}) / (a_n + b_n) AS error FROM pref
+  UNION ALL
+  SELECT feature, value, -1, ({error_neg}) / (a_n + b_n) FROM pref)
+SELECT CAST(feature AS INTEGER) AS feature, threshold, CAST(polarity AS INTEGER) AS polarity, error
+FROM cand ORDER BY round(error, 10), feature, threshold, polarity DESC LIMIT 1
+"""
+
+
+# The three stump rules: +1 predicts 0 below t (zero-below, complement) or 1 below t (one-below).
+ZERO_BELOW_STUMP_SQL = _stump_sql("a_lt + (b_n - b_lt)", "(a_n - a_le) + b_le")
+COMPLEMENT_STUMP_SQL = _stump_sql("a_lt + (b_n - b_lt)", "(a_n - a_lt) + b_lt")
+ONE_BELOW_STUMP_SQL = _stump_sql("b_lt + (a_n - a_lt)", "(b_n - b_le) + a_le")

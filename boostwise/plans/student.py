@@ -423,3 +423,27 @@ SELECT student_id, course, attendance, admission_grade, age_at_enrollment, units
 FROM student_records
 WHERE lower(trim(target)) IN ('dropout', 'graduate', 'enrolled')
 """
+
+# Least-squares stump of admission grade on the previous qualification grade:
+# every observed value t with a non-empty left side (x < t), side means as leaves,
+# ties to the lowest t; no split at all gives both leaves the mean.
+SINGLE_FEATURE_STUMP_SQL = """
+WITH g AS (SELECT previous_qualification_grade AS x, admission_grade AS y FROM student_records
+           WHERE admission_grade IS NOT NULL AND NOT isnan(admission_grade)),
+stats AS (SELECT x, count(*) AS n, sum(y) AS s, sum(y * y) AS q FROM g GROUP BY x),
+pref AS (
+  SELECT x,
+    coalesce(sum(n) OVER (ORDER BY x ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS n_l,
+    coalesce(sum(s) OVER (ORDER BY x ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS s_l,
+    sum(n) OVER () AS n_t, sum(s) OVER () AS s_t, sum(q) OVER () AS q_t
+  FROM stats),
+cand AS (
+  SELECT x AS threshold, s_l / n_l AS left_value, (s_t - s_l) / (n_t - n_l) AS right_value,
+    1 - (n_l * (n_t - n_l) / n_t) * pow(s_l / n_l - (s_t - s_l) / (n_t - n_l), 2) / (q_t - s_t * s_t / n_t) AS crit
+  FROM pref WHERE n_l > 0),
+best AS (SELECT threshold, left_value, right_value FROM cand ORDER BY round(greatest(crit, 0), 10), threshold LIMIT 1)
+SELECT CAST(0 AS INTEGER) AS feature, threshold, left_value, right_value FROM best
+UNION ALL
+SELECT CAST(NULL AS INTEGER), CAST(NULL AS DOUBLE), avg(y), avg(y) FROM g WHERE NOT EXISTS (SELECT 1 FROM best)
+HAVING count(*) > 0
+"""

@@ -33,6 +33,10 @@ JOBS_WITH_SQL = [
     (census.standardize_all, census.NUMERIC_ZSCORE_SQL),
     (census.select_categorical, census.CATEGORICAL_COLUMNS_SQL),
     (census.assemble, census.ASSEMBLED_FEATURES_SQL),
+    (census.stump_zero_below, census.ZERO_BELOW_STUMP_SQL),
+    (census.stump_complement, census.COMPLEMENT_STUMP_SQL),
+    (census.stump_one_below, census.ONE_BELOW_STUMP_SQL),
+    (student.regression_stump_single, student.SINGLE_FEATURE_STUMP_SQL),
     (student.keep_classes, student.LISTED_CLASSES_SQL),
     (student.label_map, student.OUTCOME_CODE_SQL),
     (student.drop_missing_target, student.GRADED_STUDENTS_SQL),
