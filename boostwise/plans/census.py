@@ -563,3 +563,53 @@ FROM cand ORDER BY round(error, 10), feature, threshold, polarity DESC LIMIT 1
 ZERO_BELOW_STUMP_SQL = _stump_sql("a_lt + (b_n - b_lt)", "(a_n - a_le) + b_le")
 COMPLEMENT_STUMP_SQL = _stump_sql("a_lt + (b_n - b_lt)", "(a_n - a_lt) + b_lt")
 ONE_BELOW_STUMP_SQL = _stump_sql("b_lt + (a_n - a_lt)", "(b_n - b_le) + a_le")
+
+# The zero-below stump's 0/1 output beside the label for every prepared record.
+_STUMP_OUTPUT_CTE = _PREPARED_CTE + f"""
+, assembled AS ({_ASSEMBLED_SELECT})
+, st AS ({ZERO_BELOW_STUMP_SQL})
+, scored AS (
+  SELECT a.record_id, a.label, st.error,
+    CAST(CASE WHEN st.polarity = 1 THEN (CASE WHEN a.features[st.feature + 1] < st.threshold THEN 0 ELSE 1 END)
+              ELSE (CASE WHEN a.features[st.feature + 1] > st.threshold THEN 0 ELSE 1 END) END AS INTEGER) AS prediction
+  FROM assembled a CROSS JOIN st)
+"""
+
+STUMP_OUTPUT_SQL = _STUMP_OUTPUT_CTE + """
+SELECT record_id, label, prediction FROM scored
+"""
+
+# The stump's weighted error under uniform weights and its learner weight under each rule (eps = 1e-10).
+WEIGHT_RULES_SQL = f"""
+SELECT rule, error,
+  CASE rule
+    WHEN 'full' THEN ln((1 - CASE WHEN error = 0 THEN 1e-10 ELSE error END) / CASE WHEN error = 0 THEN 1e-10 ELSE error END)
+    WHEN 'smoothed' THEN 0.5 * ln((1 - error + 1e-10) / (error + 1e-10))
+    WHEN 'floor' THEN 0.5 * ln((1 - CASE WHEN error = 0 THEN 1e-10 ELSE error END) / CASE WHEN error = 0 THEN 1e-10 ELSE error END)
+    WHEN 'clip' THEN 0.5 * ln((1 - least(greatest(error, 1e-10), 1 - 1e-10)) / least(greatest(error, 1e-10), 1 - 1e-10))
+    WHEN 'guarded' THEN CASE WHEN error > 0.5 THEN NULL WHEN error = 0 THEN 1.0
+                             ELSE 0.5 * ln((1 - error + 1e-10) / (error + 1e-10)) END
+  END AS alpha
+FROM ({ZERO_BELOW_STUMP_SQL}) st, (VALUES ('full'), ('smoothed'), ('floor'), ('clip'), ('guarded')) r(rule)
+"""
+
+# Exponential margin reweighting with the floor rule's alpha, rescaled and reported as N * w.
+MARGIN_REWEIGHT_SQL = _STUMP_OUTPUT_CTE + """
+, w AS (
+  SELECT record_id,
+    exp(-(0.5 * ln((1 - CASE WHEN error = 0 THEN 1e-10 ELSE error END) / CASE WHEN error = 0 THEN 1e-10 ELSE error END))
+        * (2 * label - 1) * (2 * prediction - 1)) AS w
+  FROM scored)
+SELECT record_id, w * count(*) OVER () / sum(w) OVER () AS n_w FROM w
+"""
+
+# AdaBoost.M1 reweighting: missed rows times exp(alpha) under the full rule, rescaled and reported as N * w.
+MISS_REWEIGHT_SQL = _STUMP_OUTPUT_CTE + """
+, w AS (
+  SELECT record_id,
+    CASE WHEN prediction <> label
+         THEN exp(ln((1 - CASE WHEN error = 0 THEN 1e-10 ELSE error END) / CASE WHEN error = 0 THEN 1e-10 ELSE error END))
+         ELSE 1.0 END AS w
+  FROM scored)
+SELECT record_id, w * count(*) OVER () / sum(w) OVER () AS n_w FROM w
+"""

@@ -36,6 +36,10 @@ JOBS_WITH_SQL = [
     (census.stump_zero_below, census.ZERO_BELOW_STUMP_SQL),
     (census.stump_complement, census.COMPLEMENT_STUMP_SQL),
     (census.stump_one_below, census.ONE_BELOW_STUMP_SQL),
+    (census.stump_predict, census.STUMP_OUTPUT_SQL),
+    (census.weighted_error_rules, census.WEIGHT_RULES_SQL),
+    (census.reweight_margin, census.MARGIN_REWEIGHT_SQL),
+    (census.reweight_misses, census.MISS_REWEIGHT_SQL),
     (student.regression_stump_single, student.SINGLE_FEATURE_STUMP_SQL),
     (student.keep_classes, student.LISTED_CLASSES_SQL),
     (student.label_map, student.OUTCOME_CODE_SQL),
