@@ -372,11 +372,13 @@ def _learner_rows(learner) -> tuple[str, list[dict]]:
 
 
 def save_gbm_round(spark, store: str, model: GBMModel) -> None:
-    """Write the model's last round to ``<store>/round_<r>``, replacing any earlier copy.
+    """Write the model's last round to a new folder ``<store>/round_<r>``.
 
     A round is a handful of rows, so saving every round is cheap; the per-row
     scores are not saved, since they are a projection of the data through the
-    model. A round's folder appears only when its write has committed.
+    model. A round's folder appears only when its write has committed, and an
+    existing round is never replaced: saving a round the store already holds
+    is an error.
     """
     r = len(model.learners)
     kind, rows = _learner_rows(model.learners[-1])
@@ -386,7 +388,7 @@ def save_gbm_round(spark, store: str, model: GBMModel) -> None:
     data = [{"round": r, "kind": kind, **row} for row in [meta, *rows]]
     names = [part.strip().split(" ")[0] for part in GBM_STORE_SCHEMA.split(",")]
     frame = spark.createDataFrame([tuple(d.get(n) for n in names) for d in data], GBM_STORE_SCHEMA)
-    frame.coalesce(1).write.mode("overwrite").parquet(f"{store.rstrip('/')}/round_{r:06d}")
+    frame.coalesce(1).write.mode("errorifexists").parquet(f"{store.rstrip('/')}/round_{r:06d}")
 
 
 def load_gbm(spark, store: str) -> GBMModel | None:

@@ -21,8 +21,7 @@ from boostwise.operators.boosting import fit_adaboost, fit_gbm, vote_prediction
 from boostwise.operators.learners import fit_class_stump, grow_tree
 from boostwise.operators.splits import with_exact_split, with_hash_split
 from boostwise.plans import datasets as D
-from boostwise.plans.common import cached_model, rows_frame, setting_key, write_table
-from boostwise.runtime import output_path
+from boostwise.plans.common import cached_model, rows_frame, setting_key, table_path, write_table
 from boostwise.sources.tables import read_table
 
 SEED = 42
@@ -202,7 +201,7 @@ def prediction_report(spark: SparkSession, folder: str, k: int = 20) -> DataFram
     per task move.
     """
     stump_adaboost(spark, folder)
-    predictions = spark.read.parquet(output_path(spark, "census_adaboost_stumps", "test_predictions"))
+    predictions = spark.read.parquet(table_path(spark, "census_adaboost_stumps", "test_predictions"))
     return predictions.select("record_id", F.col("label").cast("int").alias("label"), "prediction") \
         .orderBy("record_id").limit(k)
 

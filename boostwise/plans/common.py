@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boostwise.runtime import output_path
+from boostwise.runtime import output_path, run_tag
 
 _MODEL_CACHE: dict[tuple, object] = {}
 
@@ -18,9 +18,31 @@ def rows_frame(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
     return spark.createDataFrame(data, schema)
 
 
-def write_table(df: DataFrame, spark: SparkSession, job: str, name: str) -> str:
-    """Overwrite ``<output root>/<job>/<name>`` with ``df`` as Parquet; reruns replace it."""
-    path = output_path(spark, job, name)
+_RUN_TAGS: dict[int, str] = {}
+
+
+def session_run(spark: SparkSession) -> str:
+    """A folder name unique to this session's run of the jobs."""
+    return _RUN_TAGS.setdefault(id(spark), f"run-{run_tag()}")
+
+
+def table_path(spark: SparkSession, job: str, name: str, replace: bool = False) -> str:
+    """Where ``write_table`` puts a table: ``<root>/<job>/<name>`` when replacing, else under this run's folder."""
+    if replace:
+        return output_path(spark, job, name)
+    return output_path(spark, job, session_run(spark), name)
+
+
+def write_table(df: DataFrame, spark: SparkSession, job: str, name: str, replace: bool = False) -> str:
+    """Write ``df`` as Parquet and return its path.
+
+    By default the table goes to this run's own folder, where a second write
+    in the same run replaces the first; nothing written by another run is
+    touched. ``replace=True`` is for tables whose contract is to be the one
+    current copy (the clean and quarantine tables of an ingest): the fixed
+    path is overwritten, so a rerun on the same input leaves the same table.
+    """
+    path = table_path(spark, job, name, replace)
     df.write.mode("overwrite").parquet(path)
     return path
 

@@ -151,7 +151,7 @@ def ingest(spark: SparkSession, folder: str) -> DataFrame:
         prep.label_above(F.col("target"), 0).alias("disease"),
         complete.alias("complete"),
     )
-    path = write_table(clean, spark, "heart_ingest", "clean")
+    path = write_table(clean, spark, "heart_ingest", "clean", replace=True)
     return spark.read.parquet(path).select(*INGEST_REPORT_COLUMNS)
 
 

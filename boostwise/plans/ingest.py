@@ -77,14 +77,14 @@ def census_ingest(spark: SparkSession, folder: str) -> DataFrame:
     )
     checked = per_key.select("record_id", "r.*", reason.alias("reason"))
     quarantine = checked.where(F.col("reason").isNotNull())
-    write_table(quarantine, spark, "census_ingest", "quarantine")
+    write_table(quarantine, spark, "census_ingest", "quarantine", replace=True)
     label = F.when(F.col("income").isNull(), F.lit(None).cast("int")).otherwise(
         prep.label_equals(F.col("income"), D.CENSUS_POSITIVE, trim=False)
     )
     clean = checked.where(F.col("reason").isNull()).select(
         "record_id", *D.CENSUS_SURVEY, label.alias("income_label"), "collected_at", "loaded_at"
     )
-    path = write_table(clean, spark, "census_ingest", "clean")
+    path = write_table(clean, spark, "census_ingest", "clean", replace=True)
     return spark.read.parquet(path)
 
 
@@ -102,8 +102,8 @@ def student_ingest(spark: SparkSession, folder: str) -> DataFrame:
     )
     checked = raw.select(*[c for c in raw.columns if c != "target"], F.col("target").alias("raw_target"),
                          canonical.alias("target"), reason.alias("reason"))
-    write_table(checked.where(F.col("reason").isNotNull()), spark, "student_ingest", "quarantine")
+    write_table(checked.where(F.col("reason").isNotNull()), spark, "student_ingest", "quarantine", replace=True)
     clean = checked.where(F.col("reason").isNull()).select(*raw.columns)
-    path = write_table(clean, spark, "student_ingest", "clean")
+    path = write_table(clean, spark, "student_ingest", "clean", replace=True)
     return spark.read.parquet(path).select(*STUDENT_REPORT_COLUMNS)
 

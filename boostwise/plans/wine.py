@@ -103,8 +103,8 @@ def ingest(spark: SparkSession, folder: str) -> DataFrame:
         .when(F.exists(f, lambda x: x.isNull() | F.isnan(x)), F.lit("nan"))
     )
     checked = raw.select("sample_id", "features", "label", reason.alias("reason"))
-    write_table(checked.where(F.col("reason").isNotNull()), spark, "wine_ingest", "quarantine")
-    path = write_table(checked.where(F.col("reason").isNull()).drop("reason"), spark, "wine_ingest", "clean")
+    write_table(checked.where(F.col("reason").isNotNull()), spark, "wine_ingest", "quarantine", replace=True)
+    path = write_table(checked.where(F.col("reason").isNull()).drop("reason"), spark, "wine_ingest", "clean", replace=True)
     return spark.read.parquet(path)
 
 
