@@ -38,8 +38,8 @@ def write_table(df: DataFrame, spark: SparkSession, job: str, name: str, replace
 
     By default the table goes to this run's own folder, where a second write
     in the same run replaces the first; nothing written by another run is
-    touched. ``replace=True`` is for tables whose contract is to be the one
-    current copy (the clean and quarantine tables of an ingest): the fixed
+    touched. ``replace=True`` is for tables meant to be the one current copy
+    (the clean and quarantine tables of an ingest): the fixed
     path is overwritten, so a rerun on the same input leaves the same table.
     """
     path = table_path(spark, job, name, replace)
