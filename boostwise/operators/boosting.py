@@ -581,17 +581,14 @@ def fit_adaboost_regressor(
             e_raw = (loss_row["swe"] or 0.0) / mx / sw if sw > 0 else 0.0
             loss = err / F.lit(mx)
             if update == "r2_resampled":
-                if e_raw <= 0:
+                if e_raw <= 0 or (e_raw >= 0.5 and r == 1):
+                    # A perfect learner ends the fit; a first learner that is too weak is all there is.
                     model.learners.append(tree)
                     model.weights.append(1.0)
                     model.errors.append(e_raw)
                     new_logw = F.col("logw")
                     stop = True
                 elif e_raw >= 0.5:
-                    if r == 1:
-                        model.learners.append(tree)
-                        model.weights.append(0.0)
-                        model.errors.append(e_raw)
                     break
                 else:
                     beta = e_raw / (1 - e_raw)

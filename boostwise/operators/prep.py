@@ -253,7 +253,8 @@ def assemble_features(df: DataFrame, id_col: str, feature_cols: Sequence[str], l
     """``(id, features ARRAY<DOUBLE>, label)``; feature order is the given column order."""
     return df.select(
         F.col(id_col).alias("id"),
-        F.array(*[F.col(c).cast("double") for c in feature_cols]).alias("features"),
+        # Quoted, since an indicator's name may hold a dot from its category.
+        F.array(*[F.col("`" + c.replace("`", "``") + "`").cast("double") for c in feature_cols]).alias("features"),
         label.alias("label"),
         *[F.col(c) for c in extra],
     )

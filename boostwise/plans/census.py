@@ -21,7 +21,7 @@ from boostwise.operators.boosting import fit_adaboost, fit_gbm, vote_prediction
 from boostwise.operators.learners import fit_class_stump, grow_tree
 from boostwise.operators.splits import with_exact_split, with_hash_split
 from boostwise.plans import datasets as D
-from boostwise.plans.common import cached_model, rows_frame, setting_key, table_path, write_table
+from boostwise.plans.common import cached_model, rows_frame, setting_key, write_table
 from boostwise.sources.tables import read_table
 
 SEED = 42
@@ -60,7 +60,7 @@ def stump_adaboost(spark: SparkSession, folder: str):
         )
         try:
             write_table(rows_frame(spark, model.curve, ADA_ROUND_SCHEMA), spark, "census_adaboost_stumps", "model")
-            write_table(
+            model.predictions_path = write_table(
                 final.where("is_test").select(F.col("id").alias("record_id"), "label", "prediction"),
                 spark, "census_adaboost_stumps", "test_predictions",
             )
@@ -200,8 +200,7 @@ def prediction_report(spark: SparkSession, folder: str, k: int = 20) -> DataFram
     ``orderBy(...).limit(k)`` runs as a per-partition top-k, so only k rows
     per task move.
     """
-    stump_adaboost(spark, folder)
-    predictions = spark.read.parquet(table_path(spark, "census_adaboost_stumps", "test_predictions"))
+    predictions = spark.read.parquet(stump_adaboost(spark, folder).predictions_path)
     return predictions.select("record_id", F.col("label").cast("int").alias("label"), "prediction") \
         .orderBy("record_id").limit(k)
 

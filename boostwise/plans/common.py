@@ -18,38 +18,20 @@ def rows_frame(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
     return spark.createDataFrame(data, schema)
 
 
-_RUN_TAGS: dict[int, str] = {}
+def write_table(df: DataFrame, spark: SparkSession, job: str, name: str) -> str:
+    """Write ``df`` as Parquet to a folder of its own and return its path.
 
-
-def session_run(spark: SparkSession) -> str:
-    """A folder name unique to this session's run of the jobs."""
-    return _RUN_TAGS.setdefault(id(spark), f"run-{run_tag()}")
-
-
-def table_path(spark: SparkSession, job: str, name: str, replace: bool = False) -> str:
-    """Where ``write_table`` puts a table: ``<root>/<job>/<name>`` when replacing, else under this run's folder."""
-    if replace:
-        return output_path(spark, job, name)
-    return output_path(spark, job, session_run(spark), name)
-
-
-def write_table(df: DataFrame, spark: SparkSession, job: str, name: str, replace: bool = False) -> str:
-    """Write ``df`` as Parquet and return its path.
-
-    By default the table goes to this run's own folder, where a second write
-    in the same run replaces the first; nothing written by another run is
-    touched. ``replace=True`` is for tables meant to be the one current copy
-    (the clean and quarantine tables of an ingest): the fixed
-    path is overwritten, so a rerun on the same input leaves the same table.
+    No later write replaces it, so a result that reads the path lazily, or a
+    cached fit that keeps it, always sees the rows of its own input.
     """
-    path = table_path(spark, job, name, replace)
-    df.write.mode("overwrite").parquet(path)
+    path = output_path(spark, job, f"run-{run_tag()}", name)
+    df.write.parquet(path)
     return path
 
 
 def cached_model(spark: SparkSession, key: tuple, fit: Callable[[], object]) -> object:
     """Fit once per session and key; later jobs reuse the small fitted model."""
-    full = (id(spark), *key)
+    full = (spark.sparkContext.applicationId, *key)
     if full not in _MODEL_CACHE:
         _MODEL_CACHE[full] = fit()
     return _MODEL_CACHE[full]
@@ -57,7 +39,7 @@ def cached_model(spark: SparkSession, key: tuple, fit: Callable[[], object]) ->
 
 def peek_model(spark: SparkSession, key: tuple) -> object | None:
     """The model already fitted in this session under ``key``, if any; never fits."""
-    return _MODEL_CACHE.get((id(spark), *key))
+    return _MODEL_CACHE.get((spark.sparkContext.applicationId, *key))
 
 
 DEFAULT_SEED = 42

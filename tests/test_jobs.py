@@ -160,3 +160,18 @@ def test_binned_search_thresholds_are_cut_points_and_never_beat_the_exact_stump(
     cuts = {(r["feature"], r["cut"]) for r in census.quantile_bins(spark, folder).collect()}
     assert (binned["feature"], binned["threshold"]) in cuts or binned["threshold"] == float("-inf")
     assert binned["error"] >= exact["error"] - 1e-12
+
+
+def test_a_report_keeps_its_rows_after_another_folder_is_read(spark):
+    first = census.prediction_report(spark, data_dir("sf0.001")).collect()
+    census.prediction_report(spark, data_dir("odd")).collect()
+    assert census.prediction_report(spark, data_dir("sf0.001")).collect() == first
+
+
+def test_categories_with_a_dot_become_features(spark):
+    from boostwise.operators import prep
+
+    rows = spark.createDataFrame([(1, "a.b", 0), (2, "c", 1)], "id int, kind string, y int")
+    encoded, names = prep.one_hot_encode(rows, ["kind"])
+    got = prep.assemble_features(encoded, "id", names, F.col("y")).orderBy("id").collect()
+    assert [r["features"] for r in got] == [[1.0, 0.0], [0.0, 1.0]]
