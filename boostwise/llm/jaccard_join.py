@@ -17,6 +17,7 @@ from __future__ import annotations
 import hashlib
 import itertools
 import math
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,27 +30,31 @@ from boostwise.llm.shared import Scratch, map_batches, read_table
 
 COUNTERS = 1 << 20
 BLOCK = 1 << 12
-CACHED_WORDS = 1_000_000
+#: Bytes of a text that are hashed at once.
+SPAN = 1 << 20
+SPACE = re.compile(rb"\s")
+IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+#: A random number for each byte value; A-Z have those of a-z.
+BYTE_CODES = np.random.default_rng(1).integers(0, 2**64, 256, dtype=np.uint64)
+BYTE_CODES[ord("A") : ord("Z") + 1] = BYTE_CODES[ord("a") : ord("z") + 1]
+RADIX = 0x9E3779B97F4A7C15
 #: Odd multipliers of the places in a shingle.
 PLACES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5,
                    0x85EBCA77C2B2AE63, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB], np.uint64)
 
 
-class WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        import xxhash
-
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        known = self[word] = xxhash.xxh3_64_intdigest(word)
-        return known
-
-
 def mixed(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     return values ^ (values >> np.uint64(32))
 
 
+def powers(base: int, count: int) -> np.ndarray:
+    """base ** 0 to base ** (count - 1), modulo 2 ** 64."""
+    factors = np.full(count, base, np.uint64)
+    factors[:1] = 1
+    return np.multiply.accumulate(factors)
+
+
 class Shingler:
     """Sorted 64-bit hashes of the distinct shingles of a text.
 
@@ -59,18 +64,38 @@ class Shingler:
     """
 
     def __init__(self, size: int):
-        self.size, self.hashes = size, WordHashes()
+        self.size = size
+        self.grow(2 * SPAN)
+
+    def grow(self, length: int) -> None:
+        self.scale, self.unscale = powers(RADIX, length), powers(pow(RADIX, -1, 2**64), length)
+
+    def words(self, data: bytes) -> np.ndarray:
+        """A hash of each word: its bytes as digits, from differences of running sums, scaled back to the word's start."""
+        found, start = [np.zeros(0, np.uint64)], 0
+        while start < len(data):
+            gap = SPACE.search(data, start + SPAN)
+            stop = gap.end() if gap else len(data)
+            part = np.frombuffer(data, np.uint8, stop - start, start)
+            if len(part) > len(self.scale):
+                self.grow(len(part))
+            edges = np.flatnonzero(np.diff(IS_SPACE[part], prepend=True, append=True))
+            sums = np.zeros(len(part) + 1, np.uint64)
+            np.cumsum(BYTE_CODES[part] * self.scale[: len(part)], out=sums[1:])
+            found.append(mixed((sums[edges[1::2]] - sums[edges[::2]]) * self.unscale[edges[::2]]))
+            start = stop
+        return np.concatenate(found)
 
     def __call__(self, text: str | None) -> np.ndarray:
-        words = (text or "").encode("utf-8", "surrogatepass").lower().split()
-        if not words:
-            return np.zeros(0, np.uint64)
-        codes = np.fromiter(map(self.hashes.__getitem__, words), np.uint64, len(words))
-        size = min(self.size, len(words))
-        total = np.full(len(words) - size + 1, size, np.uint64)
+        codes = self.words((text or "").encode("utf-8", "surrogatepass"))
+        size = min(self.size, len(codes))
+        if not size:
+            return codes
+        total = np.full(len(codes) - size + 1, size, np.uint64)
         for place in range(size):
             total += codes[place : len(codes) - size + 1 + place] * PLACES[place]
-        return np.unique(mixed(total))
+        total = np.sort(mixed(total))
+        return total[np.concatenate(([True], total[1:] != total[:-1]))]
 
 
 def counted_documents(docs: DataFrame, shingle: int) -> DataFrame:
@@ -84,7 +109,7 @@ def counted_documents(docs: DataFrame, shingle: int) -> DataFrame:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 found = shingles(text.as_py())
-                np.add.at(counters, (found >> np.uint64(44)).astype(np.int64), 1)
+                np.add.at(counters, (found >> np.uint64(44)).astype(np.int64), np.uint32(1))
                 rows.append((doc_id, len(found), hashlib.blake2b(found.tobytes(), digest_size=16).digest(), None, None))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)

@@ -97,6 +97,19 @@ def test_licence_phrases_and_longest_signature(spark):
         assert (r["n_base"], r["labels"]) == (r["n"], r["want"])
 
 
+def test_shingle_sets_are_as_large_as_plain_sets(monkeypatch):
+    random = np.random.default_rng(4)
+    texts = ["".join(random.choice(list("aAb\u00e9 \t\n\u00a0"), n)) for n in (0, 1, 5, 40, 300, 3000)] + [text for text in ODD if text]
+    for span in (jaccard_join.SPAN, 7):
+        monkeypatch.setattr(jaccard_join, "SPAN", span)
+        shingles = jaccard_join.Shingler(3)
+        for text in texts:
+            words = text.encode().lower().split()
+            plain = {tuple(words[i : i + 3]) for i in range(max(1, len(words) - 2))} if words else set()
+            assert len(shingles(text)) == len(plain)
+            assert np.array_equal(shingles(text), shingles(" " + text.upper().replace("\u00c9", "\u00e9") + "\n"))
+
+
 def test_similar_sets_form_groups(docs):
     got = {r["doc_id"]: r["component_id"] for r in jaccard_join.similar_groups(docs, 4, 85).collect()}
     assert [got[n] for n in range(3)] == [0, 0, 0]
