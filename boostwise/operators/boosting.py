@@ -2,9 +2,8 @@
 AdaBoost regressors.
 
 The Spark driver only sequences rounds. Each round runs one split-search job
-per tree level over the training rows, and one aggregation over all rows that
-both materialises the next round's state and yields that round's point on the
-training curve. Per-row state (weights in log space, running scores, votes)
+per tree level over the training rows. The points of the training curve are
+aggregated for all rounds between two checkpoints in one pass. Per-row state (weights in log space, running scores, votes)
 lives in a cached DataFrame that is replaced every round and cut from its
 lineage with a reliable checkpoint every few rounds, so a lost executor
 recomputes at most a few rounds of narrow projections.
@@ -13,6 +12,7 @@ recomputes at most a few rounds of narrow projections.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -64,25 +64,45 @@ class RoundState:
         self.spark = df.sparkSession
         self.checkpoint_every = max(1, int(checkpoint_every or CHECKPOINT_EVERY))
         self.round = 0
-        self._since_base = 0
+        self._points: list[tuple[dict, dict[str, str]]] = []
         self.base = spread(df, "id").persist()
         self.df = self.base
 
-    def advance(self, new_df: DataFrame, curve: list[Column]) -> dict:
-        """Install ``new_df`` as the state and return the curve aggregates on it."""
+    def advance(self, new_df: DataFrame, point: dict, marks: dict[str, Column]) -> None:
+        """Install ``new_df`` as the state; its curve values enter ``point`` when the curve is next filled.
+
+        ``marks`` are per-row values whose means over training and test rows
+        are the round's curve values. They wait in the state until a
+        checkpoint, so one pass fills the curve of all rounds since the last.
+        ``new_df`` must carry ``waiting``, the columns of earlier rounds.
+        """
         self.round += 1
-        self._since_base += 1
-        if self._since_base >= self.checkpoint_every:
+        names = {name: f"_{name}_{self.round}" for name in marks}
+        self.df = new_df.select("*", *[marks[name].cast("double").alias(column) for name, column in names.items()])
+        self._points.append((point, names))
+        if self.round % self.checkpoint_every == 0:
             ensure_checkpoint_dir(self.spark)
-            nxt = new_df.checkpoint(eager=True).persist()
-            old, self.base, self._since_base = self.base, nxt, 0
-            row = nxt.agg(*curve).collect()[0].asDict() if curve else {}
+            old, self.base = self.base, self.df.checkpoint(eager=True).persist()
+            self.df = self.base
+            self.fill_curve()
             old.unpersist()
-        else:
-            nxt = new_df
-            row = nxt.agg(*curve).collect()[0].asDict() if curve else {}
-        self.df = nxt
-        return row
+
+    @property
+    def waiting(self) -> list[str]:
+        """Columns whose means are still to enter the curve."""
+        return [column for _, names in self._points for column in names.values()]
+
+    def fill_curve(self) -> None:
+        """Compute the curve values of all rounds that wait for them."""
+        if not self._points:
+            return
+        means = [F.avg(F.when(part, F.col(column))).alias(f"{side}{column}")
+                 for column in self.waiting for side, part in (("train", ~F.col("is_test")), ("test", F.col("is_test")))]
+        row = self.df.agg(*means).collect()[0]
+        self.df = self.df.drop(*self.waiting)
+        for point, names in self._points:
+            point.update({f"{side}_{name}": row[f"{side}{column}"] for name, column in names.items() for side in ("train", "test")})
+        self._points = []
 
     def release(self) -> None:
         self.base.unpersist()
@@ -92,16 +112,6 @@ class RoundState:
         return self.df.where(~F.col("is_test"))
 
 
-def _error_rate(pred: Column, label: Column, on_test: bool) -> Column:
-    part = F.col("is_test") if on_test else ~F.col("is_test")
-    return F.avg(F.when(part, (pred != label).cast("double")))
-
-
-def _mse(score: Column, label: Column, on_test: bool) -> Column:
-    part = F.col("is_test") if on_test else ~F.col("is_test")
-    return F.avg(F.when(part, F.pow(label - score, 2)))
-
-
 # ============================================================ AdaBoost classifier
 
 
@@ -227,17 +237,15 @@ def fit_adaboost(
                 (F.col("logw") + delta - F.lit(math.log(z))).alias("logw"),
                 (F.col("margin") + F.lit(alpha) * (F.lit(2.0) * h - 1)).alias("margin"),
                 (F.col("vote") + F.lit(alpha) * h).alias("vote"),
+                *state.waiting,
             )
             pred = vote_prediction(vote, F.col("margin"), F.col("vote"), model.alpha_sum)
-            agg = state.advance(nxt, [
-                _error_rate(pred, F.col("label"), False).alias("train_error"),
-                _error_rate(pred, F.col("label"), True).alias("test_error"),
-            ])
             row = {"round": r, "error": e, "alpha": alpha}
             if learner == "stump":
                 row.update({"feature": stump.feature, "threshold": stump.threshold, "polarity": stump.polarity})
-            row.update(agg)
+            state.advance(nxt, row, {"error": pred != F.col("label")})
             model.curve.append(row)
+        state.fill_curve()
         final = state.df.select(
             "id", *(["features"] if keep_features else []), "label", "is_test", "margin", "vote",
             vote_prediction(vote, F.col("margin"), F.col("vote"), model.alpha_sum).alias("prediction"),
@@ -323,22 +331,20 @@ def fit_gbm(
                 h_learner, _ = grow_tree(train, S.SSE_TREE, max_depth, resid, None, bucket_cuts=bucket_cuts)
             h = h_learner.to_column()
             model.learners.append(h_learner)
-            nxt = state.df.select(*BASE_COLUMNS, (F.col("score") + F.lit(float(learning_rate)) * h).alias("score"))
-            curve = [_mse(F.col("score"), y, False).alias("train_mse"), _mse(F.col("score"), y, True).alias("test_mse")]
+            nxt = state.df.select(*BASE_COLUMNS, (F.col("score") + F.lit(float(learning_rate)) * h).alias("score"),
+                                  *state.waiting)
+            marks = {"mse": F.pow(y - F.col("score"), 2)}
             if class_threshold is not None:
-                pred = (F.col("score") >= F.lit(float(class_threshold))).cast("int")
-                curve += [
-                    _error_rate(pred, F.col("label"), False).alias("train_error"),
-                    _error_rate(pred, F.col("label"), True).alias("test_error"),
-                ]
-            agg = state.advance(nxt, curve)
+                marks["error"] = (F.col("score") >= F.lit(float(class_threshold))).cast("int") != F.col("label")
             row = {"round": r}
             if learner == "stump":
                 row.update(h_learner.as_row())
-            row.update(agg)
+            state.advance(nxt, row, marks)
             model.curve.append(row)
             if store is not None:
+                state.fill_curve()
                 save_gbm_round(data.sparkSession, store, model)
+        state.fill_curve()
         cols = ["id", *(["features"] if keep_features else []), "label", "is_test", "score"]
         final = state.df.select(*cols)
         if class_threshold is not None:
@@ -501,23 +507,35 @@ def weighted_median(outputs: Column, weights: list[float]) -> Column:
     return F.coalesce(folded["med"], F.element_at(ordered, -1)["h"])
 
 
-def _poisson_count(lam: Column, u: Column) -> Column:
-    """A Poisson(lam) draw by inverse transform on the uniform ``u``; large means round stochastically."""
-    cap = (lam + F.lit(8.0) * F.sqrt(lam) + F.lit(12.0)).cast("int")
-    init = F.struct(F.lit(0).alias("k"), F.exp(-lam).alias("p"), F.exp(-lam).alias("cdf"))
-    draw = F.aggregate(
-        F.sequence(F.lit(1), cap),
-        init,
-        lambda acc, i: F.when(
-            acc["cdf"] < u,
-            F.struct(
-                (acc["k"] + 1).alias("k"),
-                (acc["p"] * lam / i).alias("p"),
-                (acc["cdf"] + acc["p"] * lam / i).alias("cdf"),
-            ),
-        ).otherwise(acc),
-    )["k"]
-    return F.when(lam > 30, F.floor(lam + u).cast("int")).otherwise(draw)
+# A mean is drawn in parts of at most this size, so that exp(-mean) stays a normal double.
+POISSON_PART = 100.0
+
+
+def _poisson_count(lam: Column, uniform: Callable[[Column], Column]) -> Column:
+    """A Poisson(lam) draw: the sum of draws of equal parts of the mean, each by inverse transform.
+
+    ``uniform`` gives the uniform number of a part from the part's number.
+    """
+    parts = F.greatest(F.lit(1), F.ceil(lam / F.lit(POISSON_PART)).cast("int"))
+    mean = lam / parts
+    cap = (mean + F.lit(8.0) * F.sqrt(mean) + F.lit(12.0)).cast("int")
+
+    def draw(u: Column) -> Column:
+        init = F.struct(F.lit(0).alias("k"), F.exp(-mean).alias("p"), F.exp(-mean).alias("cdf"))
+        return F.aggregate(
+            F.sequence(F.lit(1), cap),
+            init,
+            lambda acc, i: F.when(
+                acc["cdf"] < u,
+                F.struct(
+                    (acc["k"] + 1).alias("k"),
+                    (acc["p"] * mean / i).alias("p"),
+                    (acc["cdf"] + acc["p"] * mean / i).alias("cdf"),
+                ),
+            ).otherwise(acc),
+        )["k"]
+
+    return F.aggregate(F.sequence(F.lit(1), parts), F.lit(0), lambda total, part: total + draw(uniform(part)))
 
 
 def fit_adaboost_regressor(
@@ -560,8 +578,8 @@ def fit_adaboost_regressor(
             train = state.train
             w = F.exp(F.col("logw") - F.lit(log_norm))
             if update == "r2_resampled":
-                u = unit_hash(F.concat_ws(":", F.col("id").cast("string"), F.lit(str(r))), resample_seed or 0)
-                counts = _poisson_count(F.lit(float(n_train)) * w, u)
+                counts = _poisson_count(F.lit(float(n_train)) * w, lambda part: unit_hash(
+                    F.concat_ws(":", F.col("id").cast("string"), F.lit(str(r)), part.cast("string")), resample_seed or 0))
                 fit_rows = train.withColumn("_cnt", counts).where(F.col("_cnt") > 0)
                 fit_w = F.col("_cnt").cast("double")
             else:
@@ -625,19 +643,18 @@ def fit_adaboost_regressor(
                 pred = weighted_median(F.col("outputs"), model.weights)
             else:
                 pred = mean_prediction(update, F.col("acc"), wsum)
-            agg = state.advance(nxt, [
-                _mse(pred, y, False).alias("train_mse"),
-                _mse(pred, y, True).alias("test_mse"),
-                F.sum(F.when(~F.col("is_test"), F.exp(F.col("logw")))).alias("_wsum"),
-            ])
-            wsum_rows = agg.pop("_wsum") or 0.0
+            row = {"round": r, "error": model.errors[-1], "learner_weight": a_used}
+            state.advance(nxt, row, {"mse": F.pow(y - pred, 2), "weight": F.exp(F.col("logw"))})
+            state.fill_curve()
+            row.pop("test_weight")
+            wsum_rows = (row.pop("train_weight") or 0.0) * n_train
             if wsum_rows > 0:
                 log_norm = math.log(wsum_rows)
             else:
                 # Every weight underflowed: start again from uniform weights.
                 log_norm = 0.0
                 state.df = state.df.withColumn("logw", F.lit(-math.log(max(n_train, 1))))
-            model.curve.append({"round": r, "error": model.errors[-1], "learner_weight": a_used, **agg})
+            model.curve.append(row)
             if stop:
                 break
         wsum = float(sum(model.weights))

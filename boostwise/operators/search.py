@@ -10,12 +10,12 @@ rescans the table per candidate:
 3. prefix sums over ``Window.partitionBy(node, feature).orderBy(value)`` give,
    for every observed value, the statistics of both sides of a cut, below
    (``x < v``) and at or below (``x <= v``) the value;
-4. each candidate is scored and ``min_by`` keeps one winner per node, ties
-   going to the lowest feature, then the lowest threshold, then polarity +1.
+4. each candidate is scored and one winner per node is kept, ties going to
+   the lowest feature, then the lowest threshold, then polarity +1.
 
-Only one row per node reaches the Spark driver. Criteria are scaled to
-[0, 1] and rounded before ranking, so sums that differ only by floating-point
-summation order still tie and fall to the tie-break rule.
+Only one row per node and feature reaches the Spark driver. Criteria are
+scaled to [0, 1], and those within ``TIE`` of the least one tie with it, so sums
+that differ only by floating-point summation order fall to the tie-break rule.
 
 Optionally (``buckets``) the prefix sums run per value range: values are
 bucketed by fixed cut points, bucket totals are summed and offset with a
@@ -32,7 +32,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-CRITERION_DIGITS = 10
+# Criteria this close differ by the order of summation only.
+TIE = 1e-12
 
 # Kinds of search.
 GINI_TREE = "gini_tree"          # weighted Gini, midpoint thresholds, left x <= t
@@ -81,6 +82,22 @@ def exploded_stats(rows: DataFrame, target: Column, weight: Column, classificati
     return ex.groupBy("node", "feature", "value").agg(*[F.expr(a) for a in aggs])
 
 
+def _cuts_below(cuts: Column, value: Column) -> Column:
+    """How many of the sorted ``cuts`` are below ``value``, by bisection."""
+    start = F.struct(F.lit(0).alias("low"), F.size(cuts).alias("high"))
+    halvings = F.sequence(F.lit(0), F.ceil(F.log2(F.size(cuts) + 1.0)).cast("int"))
+
+    def halve(span: Column, _: Column) -> Column:
+        middle = F.floor((span["low"] + span["high"]) / 2).cast("int")
+        below = F.get(cuts, middle) < value
+        return F.when(span["low"] >= span["high"], span).otherwise(F.struct(
+            F.when(below, middle + 1).otherwise(span["low"]).alias("low"),
+            F.when(below, span["high"]).otherwise(middle).alias("high"),
+        ))
+
+    return F.aggregate(halvings, start, halve)["low"]
+
+
 def _with_prefix_sums(stats: DataFrame, cols: list[str], bucket_cuts: Column | None) -> DataFrame:
     """Add ``<c>_le`` (x <= v), ``<c>_lt`` (x < v) and ``<c>_n`` (node total) per row."""
     if bucket_cuts is None:
@@ -103,7 +120,7 @@ def _with_prefix_sums(stats: DataFrame, cols: list[str], bucket_cuts: Column | N
         nf = Window.partitionBy("node", "feature")
         # Exact prefix sums in two levels: bucket offsets, then within buckets.
         bucketed = stats.withColumn(
-            "bucket", F.size(F.filter(bucket_cuts, lambda cut: cut < F.col("value")))
+            "bucket", _cuts_below(bucket_cuts, F.col("value"))
         )
         totals = bucketed.groupBy("node", "feature", "bucket").agg(
             *[F.sum(c).alias(f"{c}_b") for c in cols],
@@ -121,8 +138,7 @@ def _with_prefix_sums(stats: DataFrame, cols: list[str], bucket_cuts: Column | N
             F.max("tmax_b").over(Window.partitionBy("node", "feature")).alias("tmax_n"),
             F.lead("first_value_b").over(bw).alias("next_bucket_value"),
         )
-        # One row per node, feature and bucket: its size is bounded by the cut count.
-        joined = bucketed.join(F.broadcast(offsets), ["node", "feature", "bucket"])
+        joined = bucketed.join(offsets, ["node", "feature", "bucket"])
         win = Window.partitionBy("node", "feature", "bucket").orderBy("value")
         le = win.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         lt = win.rowsBetween(Window.unboundedPreceding, -1)
@@ -146,11 +162,6 @@ _MIDPOINT = (
 )
 
 
-def _rounded(expr: str) -> str:
-    # A missing criterion (an undefined ratio) ranks after every real one.
-    return f"coalesce(round({expr}, {CRITERION_DIGITS}), 2D)"
-
-
 # Weighted errors of the two polarities of each classification stump rule,
 # from the class weights below (lt), at or below (le) and in the whole node (n).
 _STUMP_ERRORS = {
@@ -161,22 +172,20 @@ _STUMP_ERRORS = {
 
 
 def _candidates(pref: DataFrame, kind: str) -> DataFrame:
-    """Score every candidate cut of ``kind``; returns payload and rank columns."""
+    """Score every candidate cut of ``kind``; adds threshold, polarity and criterion."""
     if kind in CLASS_STUMPS:
         pos, neg = _STUMP_ERRORS[kind]
         errors = pref.selectExpr(
             "*",
             f"try_divide({pos}, A_n + B_n) AS e_pos",
             f"try_divide({neg}, A_n + B_n) AS e_neg",
-        ).selectExpr("*", f"{_rounded('e_neg')} < {_rounded('e_pos')} AS use_neg")
+        ).selectExpr("*", f"e_neg < e_pos - {TIE}D AS use_neg")
         return errors.selectExpr(
             "*",
             "true AS is_candidate",
             "value AS threshold",
             "CASE WHEN use_neg THEN -1 ELSE 1 END AS polarity",
             "CASE WHEN use_neg THEN e_neg ELSE e_pos END AS criterion",
-            f"{_rounded('CASE WHEN use_neg THEN e_neg ELSE e_pos END')} AS rank_crit",
-            "CASE WHEN use_neg THEN 1 ELSE 0 END AS rank_pol",
         )
 
     if kind == GINI_TREE:
@@ -193,8 +202,6 @@ def _candidates(pref: DataFrame, kind: str) -> DataFrame:
             f"{_MIDPOINT} AS threshold",
             "CAST(NULL AS INT) AS polarity",
             f"{crit} AS criterion",
-            f"{_rounded(crit)} AS rank_crit",
-            "0 AS rank_pol",
         )
 
     if kind in (SSE_TREE, SSE_STUMP):
@@ -217,8 +224,6 @@ def _candidates(pref: DataFrame, kind: str) -> DataFrame:
             f"{thr} AS threshold",
             "CAST(NULL AS INT) AS polarity",
             f"{crit} AS criterion",
-            f"{_rounded(crit)} AS rank_crit",
-            "0 AS rank_pol",
         )
     raise ValueError(f"unknown search kind {kind!r}")
 
@@ -241,27 +246,26 @@ def best_splits(
     side = "le" if kind in (GINI_TREE, SSE_TREE) else "lt"
     payload_cols = ["node", "feature", "threshold", "polarity", "criterion", "is_candidate", "tmin_n", "tmax_n"]
     payload_cols += [f"{c}_n" for c in cols] + [f"{c}_{side}" for c in cols]
-    rank = (
-        "struct(CASE WHEN is_candidate THEN 0 ELSE 1 END AS r0, rank_crit AS r1, "
-        "feature AS r2, value AS r3, rank_pol AS r4)"
-    )
     # The winner of each (node, feature) is found on the partitioning the
     # prefix sums already have, so no further shuffle is needed; at most
     # nodes x features rows then reach the driver, which keeps one per node.
+    # A missing criterion (an undefined ratio) comes after every real one, and
+    # a value that is no candidate after those.
     winners = (
-        cand.selectExpr(*payload_cols, f"{rank} AS rank")
-        .selectExpr("*", "min(rank) OVER (PARTITION BY node, feature) AS best_rank")
-        .where("rank = best_rank")
+        cand.selectExpr(*payload_cols, "struct(value) AS at",
+                        "CASE WHEN is_candidate THEN coalesce(criterion, 2D) ELSE 3D END AS score")
+        .selectExpr("*", "min(score) OVER (PARTITION BY node, feature) AS least")
+        .where(f"score <= least + {TIE}D")
+        .selectExpr("*", "min(at) OVER (PARTITION BY node, feature) AS first")
+        .where("at = first")
     )
-    chosen: dict[int, Any] = {}
+    by_node: dict[int, list[Any]] = {}
     for row in winners.collect():
-        key = tuple(row["rank"])
-        n = int(row["node"])
-        if n not in chosen or key < chosen[n][0]:
-            chosen[n] = (key, row)
+        by_node.setdefault(int(row["node"]), []).append(row)
     out: dict[int, NodeResult] = {}
-    for n, (_, row) in chosen.items():
-        b = row.asDict()
+    for n, rows_of_node in by_node.items():
+        least = min(row["least"] for row in rows_of_node)
+        b = min((row for row in rows_of_node if row["least"] <= least + TIE), key=lambda row: row["feature"]).asDict()
         total = {c: b[f"{c}_n"] for c in cols}
         left = {c: b[f"{c}_{side}"] for c in cols}
         right = {c: total[c] - left[c] for c in cols}
@@ -285,14 +289,12 @@ def best_splits(
     return out
 
 
-def quantile_cuts(rows: DataFrame, n_features: int | None, buckets: int, accuracy: int = 10000) -> DataFrame:
+def quantile_cuts(rows: DataFrame, buckets: int, accuracy: int = 10000) -> DataFrame:
     """Approximate quantile cut points per feature: one aggregation over the rows.
 
     Returns ``(feature, k, cut)`` for ``k = 1 .. buckets-1``. ``percentile_approx``
     keeps a bounded sketch per feature and partition, so the job is a partial
-    aggregation whatever the table size. ``n_features`` is not needed (every
-    feature present in the arrays is covered) and is kept for callers that
-    pass it.
+    aggregation whatever the table size.
     """
     probs = [k / buckets for k in range(1, buckets)]
     ex = rows.select(F.posexplode("features").alias("feature", "value"))
@@ -319,9 +321,8 @@ def bucket_cut_column(cuts_by_feature: dict[int, list[float]]) -> Column:
 # Training sets up to this many rows search every (node, feature) value window
 # in one task; larger ones switch to range-bucketed prefix sums.
 AUTO_BUCKET_ROWS = 4_000_000
-# Target rows per value range, and the most ranges per feature.
+# Target rows per value range.
 ROWS_PER_RANGE = 1_000_000
-MAX_RANGES = 256
 # Marker for "choose range buckets from the data".
 AUTO = "auto"
 
@@ -331,16 +332,15 @@ def auto_range_cuts(rows: DataFrame, n_rows: int | None = None) -> Column | None
 
     A (node, feature) window holds at most as many values as there are rows,
     so below ``AUTO_BUCKET_ROWS`` rows no range buckets are used. Above it,
-    about one range per ``ROWS_PER_RANGE`` rows (at most ``MAX_RANGES``) is
-    cut at approximate quantiles in one aggregation; the search stays exact,
+    about one range per ``ROWS_PER_RANGE`` rows is cut at approximate quantiles in one aggregation; the search stays exact,
     and its per-task window shrinks by that factor.
     """
     n = rows.count() if n_rows is None else n_rows
     if n < AUTO_BUCKET_ROWS:
         return None
-    buckets = min(MAX_RANGES, max(2, math.ceil(n / ROWS_PER_RANGE)))
+    buckets = max(2, math.ceil(n / ROWS_PER_RANGE))
     cuts: dict[int, list[float]] = {}
-    for r in quantile_cuts(rows, None, buckets).collect():
+    for r in quantile_cuts(rows, buckets, max(10_000, 10 * buckets)).collect():
         cuts.setdefault(int(r["feature"]), []).append(float(r["cut"]))
     return bucket_cut_column(cuts)
 

@@ -133,7 +133,8 @@ def gbm_stumps_job(spark: SparkSession, folder: str) -> DataFrame:
     """50 rounds of GBM stumps on z-scored census features; writes the fitted model."""
     model = gbm_stumps(spark, folder)
     rounds = rows_frame(spark, model.curve, GBM_STUMP_ROUND_SCHEMA)
-    write_table(rounds, spark, "census_gbm_stumps", "model")
+    settings = {"base": F.lit(model.base), "learning_rate": F.lit(model.learning_rate)}
+    write_table(rounds.withColumns(settings), spark, "census_gbm_stumps", "model")
     return rounds
 
 
@@ -400,7 +401,7 @@ def label_equals(spark: SparkSession, folder: str) -> DataFrame:
 def quantile_bins(spark: SparkSession, folder: str, bins: int = 32) -> DataFrame:
     """Approximate quantile cut points per feature for binned split search."""
     data = D.census_prepared(spark, folder).df
-    return S.quantile_cuts(data, len(D.CENSUS_SURVEY), bins)
+    return S.quantile_cuts(data, bins)
 
 
 def binned_stump_search(spark: SparkSession, folder: str, bins: int = 32) -> DataFrame:
@@ -415,7 +416,7 @@ def binned_stump_search(spark: SparkSession, folder: str, bins: int = 32) -> Dat
     """
     data = D.census_prepared(spark, folder).df
     cuts: dict[int, list[float]] = {}
-    for r in S.quantile_cuts(data, len(D.CENSUS_SURVEY), bins).collect():
+    for r in S.quantile_cuts(data, bins).collect():
         cuts.setdefault(int(r["feature"]), []).append(float(r["cut"]))
     pairs = []
     for j, cs in sorted(cuts.items()):

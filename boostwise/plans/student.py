@@ -144,9 +144,10 @@ def gbm_tree_regressor(spark: SparkSession, folder: str) -> DataFrame:
     """Train and test MSE after each of 100 GBM rounds on admission grade; writes the model."""
     model, _ = gbm_tree_regressor_model(spark, folder)
     rounds = rows_frame(spark, model.curve, "round INT, train_mse DOUBLE, test_mse DOUBLE")
-    trees = [dict(row, round=i + 1) for i, t in enumerate(model.learners) for row in t.rows()]
-    write_table(rows_frame(spark, trees, "round INT, node BIGINT, feature INT, threshold DOUBLE, value DOUBLE"),
-                spark, "student_gbm_tree_regressor", "model")
+    settings = {"base": model.base, "learning_rate": model.learning_rate}
+    trees = [dict(row, round=i + 1, **settings) for i, t in enumerate(model.learners) for row in t.rows()]
+    schema = "round INT, node BIGINT, feature INT, threshold DOUBLE, value DOUBLE, base DOUBLE, learning_rate DOUBLE"
+    write_table(rows_frame(spark, trees, schema), spark, "student_gbm_tree_regressor", "model")
     return rounds
 
 

@@ -9,8 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 import bruteforce as bf
+from boostwise.functions.hashing import unit_hash
+from boostwise.functions.stats import student_t_two_sided_p
 from boostwise.operators import search as S
-from boostwise.operators.boosting import fit_adaboost, fit_adaboost_regressor, fit_gbm, weighted_median
+from boostwise.operators.boosting import _poisson_count, fit_adaboost, fit_adaboost_regressor, fit_gbm, weighted_median
 
 
 def dataset(spark, X, y, is_test, partitions=4):
@@ -268,3 +270,18 @@ def test_gbm_stump_store_round_trips(spark, tmp_path):
     loaded = load_gbm(spark, store)
     assert [ln.as_row() for ln in loaded.learners] == [ln.as_row() for ln in model.learners]
     assert loaded.base == model.base
+
+
+@pytest.mark.parametrize("mean", [0.5, 5.0, 100.0, 250.0])
+def test_bootstrap_counts_have_the_mean_and_variance_of_poisson_draws(spark, mean):
+    n = 4000
+    uniform = lambda part: unit_hash(F.concat_ws(":", F.col("id").cast("string"), part.cast("string")), 7)
+    counts = spark.range(n).select(_poisson_count(F.lit(mean), uniform).alias("k"))
+    got = counts.agg(F.avg("k").alias("m"), F.var_samp("k").alias("v")).first()
+    assert abs(got["m"] - mean) < 5 * math.sqrt(mean / n)
+    assert abs(got["v"] - mean) < 5 * math.sqrt((mean + 2 * mean**2) / n)
+
+
+def test_t_test_tail_on_huge_tables():
+    assert student_t_two_sided_p(0.1, 1e12) == pytest.approx(math.erfc(0.1 / math.sqrt(2)), rel=1e-9)
+    assert student_t_two_sided_p(2.0, 999_999) == pytest.approx(student_t_two_sided_p(2.0, 1_000_000), rel=1e-6)

@@ -165,3 +165,11 @@ def test_automatic_ranges_only_for_large_inputs(spark):
     got = fit_class_stump(frame(spark, X, y), S.STUMP_ONE_BELOW, F.col("y"), F.col("w"), bucket_cuts=cuts)
     j, t, p, e = bf.best_class_stump(X, y, np.ones(len(y)), S.STUMP_ONE_BELOW)
     assert (got.feature, got.threshold, got.polarity) == (j, t, p)
+
+
+def test_least_error_wins_by_however_little(spark):
+    # Feature 0 leaves one row of tiny weight wrong; feature 1 leaves none.
+    rows = [(0, [1.0, 1.0], 0, 1.0), (1, [2.0, 2.0], 1, 1.0), (2, [2.0, 1.0], 0, 3e-11)]
+    data = spark.createDataFrame(rows, "node INT, features ARRAY<DOUBLE>, label INT, w DOUBLE").withColumn("node", F.lit(1))
+    best = S.best_splits(data, S.STUMP_ZERO_BELOW, F.col("label"), F.col("w"))[1]
+    assert (best.feature, best.threshold, best.polarity) == (1, 2.0, 1)
