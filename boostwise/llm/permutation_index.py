@@ -22,8 +22,10 @@ from boostwise.llm.shared import Scratch, map_batches, read_table
 
 #: Pivots are vectors of the table, taken in the order of a hash of vec_id: this many times the square root of the rows, within the bounds.
 PIVOT_FACTOR, MIN_PIVOTS, MAX_PIVOTS = 0.6, 16, 4096
-#: Pivots in the order that represents a vector, files that it is posted in, and files that a query reads.
-ORDER, POSTED, READ = 32, 8, 16
+#: Files that a vector is posted in, and the least number that a query reads.
+POSTED, MIN_READ = 8, 16
+#: A query reads this many times the square root of the number of files: with a fixed number, it would miss more neighbours the larger the table.
+READ_FACTOR = 2
 BLOCK_ROWS = 20_000
 QUERY_ROWS = 2_000
 #: Share of a block that the footrule ranking hands to the exact comparison for each query, and the least number.
@@ -42,6 +44,11 @@ def flat(column: pa.ListArray) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
+def files_read(n_pivots: int) -> int:
+    """Inverted files that a query reads; the order that represents a vector has twice as many pivots."""
+    return min(n_pivots, max(MIN_READ, math.ceil(READ_FACTOR * math.sqrt(n_pivots))))
+
+
 def nearest_pivots(vectors: DataFrame, pivots: np.ndarray, length: float) -> DataFrame:
     """Add ``pivots``, the places of the nearest pivots in order.
 
@@ -57,7 +64,7 @@ def nearest_pivots(vectors: DataFrame, pivots: np.ndarray, length: float) -> Dat
             points = flat(batch.column(1))
             own = np.where(batch.column(2).to_numpy(zero_copy_only=False), 0.0, np.sqrt(np.maximum(0, length**2 - (points**2).sum(1))))
             near = points @ pivots.T + own[:, None] * rest
-            count = min(ORDER, len(pivots))
+            count = min(2 * files_read(len(pivots)), len(pivots))
             best = np.argpartition(-near, count - 1, axis=1)[:, :count]
             order = np.take_along_axis(best, np.argsort(-np.take_along_axis(near, best, 1), axis=1, kind="stable"), 1)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(order.astype(np.int32)), pa.list_(pa.int32()))],
@@ -71,7 +78,7 @@ def search_block(key: tuple, queries: pd.DataFrame, stored: pd.DataFrame) -> pd.
     out = {"query_id": [], "vec_id": [], "score": []}
     if len(queries) and len(stored):
         orders, points, ids = np.stack(stored["pivots"]), np.stack(stored["embedding"]), stored["vec_id"].to_numpy()
-        places = np.full((len(ids), int(max(orders.max(), np.stack(queries["pivots"]).max())) + 1), ORDER, np.int16)
+        places = np.full((len(ids), int(max(orders.max(), np.stack(queries["pivots"]).max())) + 1), orders.shape[1], np.int16)
         np.put_along_axis(places, orders, np.arange(orders.shape[1], dtype=np.int16)[None, :], 1)
         reranked = min(len(ids), max(MIN_RERANKED, int(RERANKED_SHARE * len(ids))))
         for query_id, order, point in zip(queries["vec_id"], queries["pivots"], queries["embedding"]):
@@ -106,7 +113,7 @@ def nearest(vectors: DataFrame, queries_every: int = 20) -> DataFrame:
     asked = nearest_pivots(known.where("query"), pivots, math.sqrt(length))
 
     posted = scratch.save(stored.select("vec_id", "embedding", "pivots", F.explode(F.slice("pivots", 1, POSTED)).alias("pivot")), "files")
-    reads = scratch.save(asked.select("vec_id", "embedding", "pivots", F.explode(F.slice("pivots", 1, READ)).alias("pivot")), "reads")
+    reads = scratch.save(asked.select("vec_id", "embedding", "pivots", F.explode(F.slice("pivots", 1, files_read(len(pivots)))).alias("pivot")), "reads")
     # At most MAX_PIVOTS rows.
     blocks = F.broadcast(posted.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks")))
     turns = F.broadcast(reads.groupBy("pivot").agg(F.ceil(F.count("*") / QUERY_ROWS).cast("int").alias("turns")))

@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -155,6 +156,19 @@ def test_neighbours_agree_with_brute_force(spark):
     assert len(got) == len(want) and len(found & want) >= 0.9 * len(want)
 
 
+@pytest.mark.parametrize("n", [2_000, 60_000])
+def test_most_neighbours_are_found_at_every_size(spark, n):
+    points = np.random.default_rng(5).normal(size=(n, 64))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(n), "embedding": list(points)}))
+    every = n // 50
+    found = {(r["query_id"], r["vec_id"]) for r in permutation_index.nearest(table, every).collect()}
+    scores = points[::every] @ points.T
+    scores[np.arange(len(scores)), np.arange(0, n, every)] = -np.inf
+    want = {(q * every, int(v)) for q, row in enumerate(scores) for v in np.argpartition(-row, 20)[:20]}
+    assert len(found & want) >= 0.94 * len(want)
+
+
 def test_learner_finds_the_marked_feature():
     positive = np.arange(200) < 20
     owner, feature = np.arange(200), np.where(np.arange(200) < 40, 0, 1)
