@@ -4,12 +4,17 @@ A linear model over words and word beginnings is trained in numpy by
 non-negative positive-unlabelled learning: the risk on unlabelled text is
 corrected for the share of toxic documents hidden in it, and the corrected part
 is kept from falling below zero, which would reward overfitting.
+
+A text is as toxic as its worst passage. Passages have a fixed length, so that a
+long text doesn't collect chance hits, and the more of them a text has, the
+stronger the worst must be.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -28,6 +33,12 @@ MIN_POSITIVE_DOCUMENTS = 3
 #: A feature counts if its share of toxic examples exceeds that of other documents this many standard errors and times.
 MIN_ERRORS, MIN_TIMES = 2.5, 3
 THRESHOLD = 0.7
+#: Words of a passage, and how far apart passages begin.
+PASSAGE, STEP = 200, 100
+#: The margin that the worst of n passages loses is this times the logarithm of n.
+HANDICAP = 0.25
+#: Times that the worst passage of each training text is chosen and the weights are learned from these.
+CHOICES = 3
 BEGINNINGS = range(5, 10)
 EDGES = ".,;:!?…'\"“”„«»()[]{}#*$%&|<>-_/\\"
 CACHED_WORDS = 1_000_000
@@ -48,6 +59,12 @@ def distinct_words(text: str | None) -> set[str]:
     return set((text or "").lower().split())
 
 
+def passages(text: str | None) -> list[set[str]]:
+    """Distinct words of each passage; a short or empty text is one passage."""
+    words = (text or "").lower().split()
+    return [set(words[at : at + PASSAGE]) for at in range(0, max(1, len(words) - STEP), STEP)]
+
+
 class WordWeights(dict):
     """Weight of each word, the sum over its features; worked out when a word is first met."""
 
@@ -116,26 +133,48 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [[place[f] for w in distinct_words(text) for f in word_features(w) if f in place] for text in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int32()))], ["positive", "found"])
-
-    table = map_batches(sample, rows, "positive boolean, found array<int>").toArrow()
+            sizes, found = [], []
+            for text in batch.column(1):
+                parts = passages(text.as_py())
+                sizes.append(len(parts))
+                # Passages with the same features count alike, so one of them is enough.
+                found.append(list(dict.fromkeys(tuple(sorted(place[f] for w in words for f in word_features(w) if f in place)) for words in parts)))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(sizes, pa.int32()), pa.array(found, pa.list_(pa.list_(pa.int32())))], ["positive", "passages", "found"])
+
+    table = map_batches(sample, rows, "positive boolean, passages int, found array<array<int>>").toArrow()
     sample.unpersist()
-    found = table["found"].combine_chunks()
-    owner = np.repeat(np.arange(len(found)), np.diff(found.offsets.to_numpy()))
     known = min(float(prior), toxic / trainable.count())
-    weights = learn(table["positive"].to_numpy(), owner, found.flatten().to_numpy(), len(features), float(prior), known)
+    weights = learn_from_worst(table, len(features), float(prior), known)
     return ToxicityModel(float(weights[-1]), {f: float(w) for f, w in zip(features, weights) if w})
 
 
+def learn_from_worst(table: pa.Table, n_features: int, prior: float, known: float) -> np.ndarray:
+    """Weights and bias learned from the worst passage of each text, first the one with most features."""
+    texts = pa.concat_arrays(table["found"].chunks)
+    parts = texts.flatten()
+    text = np.repeat(np.arange(len(texts)), np.diff(texts.offsets.to_numpy()))
+    part, feature = np.repeat(np.arange(len(parts)), np.diff(parts.offsets.to_numpy())), parts.flatten().to_numpy()
+    handicap = HANDICAP * np.log(table["passages"].to_numpy())
+    weights = np.ones(n_features + 1)
+    for _ in range(CHOICES):
+        order = np.lexsort((-np.bincount(part, weights[feature], len(parts)), text))
+        worst = np.zeros(len(parts), bool)
+        worst[order[np.searchsorted(text, np.arange(len(texts)))]] = True
+        chosen = worst[part]
+        weights = learn(table["positive"].to_numpy(), text[part[chosen]], feature[chosen], n_features, prior, known, handicap)
+    return weights
+
+
 def learn(positive: np.ndarray, owner: np.ndarray, feature: np.ndarray, n_features: int, prior: float,
-          known: float, steps: int = 400, rate: float = 0.05, decay: float = 3e-4) -> np.ndarray:
+          known: float, handicap: np.ndarray | float = 0.0, steps: int = 400, rate: float = 0.05, decay: float = 3e-4) -> np.ndarray:
     """Weights and, last, the bias of a linear classifier with least non-negative positive-unlabelled logistic risk.
 
     ``owner`` and ``feature`` list the documents' features. ``prior`` is the share
     of toxic documents in all text. Unlabelled text stands for all text, so the
     toxic examples take part in it by their own share there, ``known``; the rest
-    of ``prior`` hides among the other documents.
+    of ``prior`` hides among the other documents. ``handicap`` is taken off each
+    document's margin.
     """
     n = len(positive)
     toxic = positive / max(1, positive.sum())
@@ -143,7 +182,7 @@ def learn(positive: np.ndarray, owner: np.ndarray, feature: np.ndarray, n_featur
     weights, mean, spread = np.zeros(n_features + 1), np.zeros(n_features + 1), np.zeros(n_features + 1)
     weights[-1] = np.log(prior / (1 - prior)) if prior < 1 else 1.0
     for step in range(1, steps + 1):
-        margin = np.bincount(owner, weights[feature], n) + weights[-1]
+        margin = np.bincount(owner, weights[feature], n) + weights[-1] - handicap
         score = 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
         loss = np.logaddexp(0, margin)
         unlabelled = (share - prior * toxic) @ loss
@@ -156,12 +195,16 @@ def learn(positive: np.ndarray, owner: np.ndarray, feature: np.ndarray, n_featur
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "toxicity") -> DataFrame:
-    """Add the column ``name`` with each whole text's score from 0 to 1; a null text counts as empty."""
+    """Add the column ``name`` with the score from 0 to 1 of each text's worst passage; a null text counts as empty."""
+
+    def margin(text: str | None, weigh: Callable[[str], float]) -> float:
+        parts = passages(text)
+        return model.bias + max(sum(map(weigh, words)) for words in parts) - HANDICAP * math.log(len(parts))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weigh = WordWeights(model.weights).__getitem__
         for batch in batches:
-            margins = [model.bias + sum(map(weigh, distinct_words(text.as_py()))) for text in batch.column("text")]
+            margins = [margin(text.as_py(), weigh) for text in batch.column("text")]
             scores = 1 / (1 + np.exp(-np.clip(np.array(margins, float), -700, 700)))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], [*batch.schema.names, name])
 

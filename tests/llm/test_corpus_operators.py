@@ -176,6 +176,22 @@ def test_learner_finds_the_marked_feature():
     assert weights[0] + weights[-1] > 0.85 and weights[1] + weights[-1] < -1
 
 
+def test_length_neither_makes_nor_hides_toxicity(spark):
+    # Texts and insults are made up for the test.
+    random = np.random.default_rng(6)
+    vocabulary, insults = [f"{n:x}word" for n in range(3000)], ["zounderkite", "gobermouch", "klazomaniac", "fopdoodle"]
+    clean = lambda n: random.choice(vocabulary, n).tolist()
+    rows = [(n, " ".join(clean(150) + (insults * 2 if n % 10 == 0 else [])), int(n % 10 == 0)) for n in range(1500)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    fitted = toxicity.fit_toxicity(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
+    # Every common word has a little weight by chance.
+    chance = toxicity.ToxicityModel(-4.0, dict.fromkeys(vocabulary, 0.01) | dict.fromkeys(insults, 3.0))
+    texts = [(0, " ".join(clean(80_000))), (1, " ".join(clean(40_000) + insults * 2 + clean(40_000))), (2, " ".join(clean(100))), (3, " ".join(insults))]
+    for model in (fitted, chance):
+        scored = toxicity.score_toxicity(spark.createDataFrame(texts, "doc_id long, text string"), model).collect()
+        assert {r["doc_id"]: r["toxicity"] >= toxicity.THRESHOLD for r in scored} == {0: False, 1: True, 2: False, 3: True}
+
+
 def test_without_toxic_labels_every_score_is_zero(spark, docs):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     scores = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels))
