@@ -3,12 +3,15 @@
 Each page scores its containers by the text of the paragraphs in them. The
 pages of a host vote on the container's path of tags and classes, generalised
 by leaving out numbers, and the main text is then taken again from the path
-that wins. A page without that path falls back on its own best container.
+that wins. A page without that path falls back on its own best container. The
+path is widened to what belongs to the same article, such as a heading or a
+section of another class.
 """
 
 from __future__ import annotations
 
 import html
+import os
 import re
 from collections import defaultdict
 from collections.abc import Iterator
@@ -95,12 +98,24 @@ def container_scores(blocks: list[Block]) -> dict[str, float]:
     return {path: score / total for path, score in scores.items()}
 
 
+def widened(blocks: list[Block], inside: tuple[str, ...]) -> tuple[str, ...]:
+    """The article around a path, or else its main element, and from there the outermost container that adds no text standing aside."""
+    for kind in ("article", "main"):
+        around = [n for n, name in enumerate(inside) if name.split(".")[0] == kind]
+        if around:
+            inside = inside[: around[0] + 1]
+            break
+    beside = [b.path for b in blocks if b.aside and b.path[: len(inside)] != inside]
+    shared = max((len(os.path.commonprefix([path, inside])) for path in beside), default=-1)
+    return inside[: shared + 1]
+
+
 def main_text(blocks: list[Block], voted: str | None) -> str:
-    """The blocks under the voted path, or under the page's own best container, joined by line ends."""
+    """The blocks under the voted path, or under the page's own best container, widened and joined by line ends."""
     scores = container_scores(blocks)
     if voted not in scores:
         voted = max(scores, key=lambda path: (scores[path], path), default="")
-    inside = tuple(voted.split(">")) if voted else ()
+    inside = widened(blocks, tuple(voted.split(">"))) if voted else ()
     return "\n".join(b.text for b in blocks if not b.aside and b.path[: len(inside)] == inside)
 
 

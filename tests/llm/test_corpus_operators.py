@@ -144,6 +144,16 @@ def test_main_text_leaves_page_furniture_out():
     assert html_text.main_text(html_text.page_blocks(None), None) == ""
 
 
+@pytest.mark.parametrize("inner", [
+    '<h1>Title</h1><div class="share">Tell a friend</div><div class="content"><p>One two three<p>Four</div>',
+    '<section class="a"><h1>Title</h1><p>One two three</section><section class="b"><p>Four</section>'])
+def test_main_text_is_the_whole_article(inner):
+    want = "Title\nOne two three\nFour"
+    for page in (f"<body><nav>Menu</nav><article>{inner}</article><footer>End</footer></body>", f"<body><nav>Menu</nav><main>{inner}</main></body>"):
+        assert html_text.main_text(html_text.page_blocks(page), None) == want
+    assert html_text.main_text(html_text.page_blocks("<body><nav>Menu</nav><div><h1>Title</h1><div><p>One two three<p>Four</div></div></body>"), None) == want
+
+
 def test_neighbours_agree_with_brute_force(spark):
     random = np.random.default_rng(3)
     points = random.normal(size=(300, 8))
