@@ -37,6 +37,12 @@ ASIDE_NAMES = re.compile(
     r"notice|popup|modal|newsletter|subscribe|share|sharing|social|related|recommended|comments?|replies|disqus|pagination|pager|login|search)(?:$|[\s_-])", re.I)
 
 
+#: Elements that no name sets aside.
+ARTICLES = {"main", "article"}
+#: A container with a name like "has-sidebar" is the page's wrapper if it holds this many times the other text.
+WRAPPER_TIMES = 10
+
+
 class Block(NamedTuple):
     """A run of text between block elements: the containers around it, outermost first, and whether it stands aside."""
 
@@ -48,20 +54,44 @@ class Block(NamedTuple):
 def generalised(tag: str, attributes: str) -> tuple[str, bool]:
     names = [(m[1].lower(), m[2] or m[3] or m[4] or "") for m in ATTRIBUTE.finditer(attributes)] if attributes else []
     classes = sorted(re.sub(r"\d+", "", c) for kind, value in names if kind == "class" for c in value.lower().split())
-    return ".".join([tag, *filter(None, classes)]), any(ASIDE_NAMES.search(value) for _, value in names)
+    return ".".join([tag, *filter(None, classes)]), tag not in ARTICLES and tag != "body" and any(ASIDE_NAMES.search(value) for _, value in names)
+
+
+def without_named(blocks: list[Block], around: list[tuple[int, ...]], named: list[tuple[str, ...]]) -> list[Block]:
+    """Set the blocks in containers aside that their names mark, except in the page's wrapper.
+
+    ``named`` has the paths of these containers, outer ones first, and ``around``
+    the places there of those around each block. A wrapper holds nearly all text,
+    and no article stands beside it.
+    """
+    sizes = [0] * len(named)
+    for block, places in zip(blocks, around):
+        for place in places if not block.aside else ():
+            sizes[place] += len(block.text)
+    total = sum(len(b.text) for b in blocks if not b.aside)
+    wrappers: set[int] = set()
+    for place, size in enumerate(sizes):
+        if 2 * size > total:
+            beside = [b for b, places in zip(blocks, around) if not b.aside and place not in places and wrappers.issuperset(places)]
+            shared = [len(os.path.commonprefix([b.path, named[place]])) for b in beside]
+            articles = any(name.split(".")[0] in ARTICLES for b, n in zip(beside, shared) for name in b.path[n:])
+            if not articles and size >= WRAPPER_TIMES * sum(len(b.text) for b in beside):
+                wrappers.add(place)
+    return [b._replace(aside=b.aside or not wrappers.issuperset(places)) for b, places in zip(blocks, around)]
 
 
 def page_blocks(page: str | None) -> list[Block]:
     """The text blocks of a page in order, character references decoded and white space made single spaces."""
     page = page or ""
-    open_tags: list[tuple[str, str, bool]] = []
-    blocks, pieces, at = [], [], 0
+    open_tags: list[tuple[str, str, bool, tuple[int, ...]]] = []
+    blocks, around, named, pieces, at = [], [], [], [], 0
 
     def close() -> None:
         if pieces:
             text = " ".join(html.unescape("".join(pieces)).split())
             if text:
-                blocks.append(Block(tuple(name for _, name, _ in open_tags), bool(open_tags) and open_tags[-1][2], text))
+                blocks.append(Block(tuple(name for _, name, _, _ in open_tags), bool(open_tags) and open_tags[-1][2], text))
+                around.append(open_tags[-1][3] if open_tags else ())
             pieces.clear()
 
     while match := TAG.search(page, at):
@@ -78,13 +108,17 @@ def page_blocks(page: str | None) -> list[Block]:
             if tag in CONTAINERS or tag in ASIDE:
                 if not match[1]:
                     name, beside = generalised(tag, match[3])
-                    open_tags.append((tag, name, tag in ASIDE or beside or bool(open_tags) and open_tags[-1][2]))
-                elif any(t == tag for t, _, _ in open_tags):
+                    aside, places = open_tags[-1][2:] if open_tags else (False, ())
+                    if beside and not aside and tag not in ASIDE:
+                        places = (*places, len(named))
+                        named.append((*(n for _, n, _, _ in open_tags), name))
+                    open_tags.append((tag, name, aside or tag in ASIDE, places))
+                elif any(t == tag for t, _, _, _ in open_tags):
                     while open_tags.pop()[0] != tag:
                         pass
     pieces.append(page[at:])
     close()
-    return blocks
+    return without_named(blocks, around, named) if named else blocks
 
 
 def container_scores(blocks: list[Block]) -> dict[str, float]:

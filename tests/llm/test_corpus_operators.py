@@ -154,6 +154,13 @@ def test_main_text_is_the_whole_article(inner):
     assert html_text.main_text(html_text.page_blocks("<body><nav>Menu</nav><div><h1>Title</h1><div><p>One two three<p>Four</div></div></body>"), None) == want
 
 
+@pytest.mark.parametrize("opening", [
+    '<body class="has-sidebar"><div>', '<body><div class="comments-open">', '<body><div id="content-with-sidebar">', '<body><article class="no-sidebar">'])
+def test_names_of_wrappers_do_not_empty_a_page(opening):
+    page = opening + "<h1>Title</h1><p>" + "One two " * 20 + '</p><div class="sidebar">Links</div></div></article><footer>End</footer></body>'
+    assert html_text.main_text(html_text.page_blocks(page), None) == "Title\n" + ("One two " * 20).strip()
+
+
 def test_neighbours_agree_with_brute_force(spark):
     random = np.random.default_rng(3)
     points = random.normal(size=(300, 8))
