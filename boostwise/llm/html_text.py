@@ -98,6 +98,8 @@ def page_blocks(page: str | None) -> list[Block]:
         pieces.append(page[at : match.start()])
         at = match.end()
         tag = (match[2] or "").lower()
+        if tag == "svg" and match[3].endswith("/"):
+            continue
         if tag in RAW and not match[1]:
             end = re.compile(f"</{re.escape(tag)}[^>]*>", re.I).search(page, at)
             at = end.end() if end else len(page)

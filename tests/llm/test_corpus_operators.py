@@ -161,6 +161,11 @@ def test_names_of_wrappers_do_not_empty_a_page(opening):
     assert html_text.main_text(html_text.page_blocks(page), None) == "Title\n" + ("One two " * 20).strip()
 
 
+def test_text_after_a_closed_drawing_stays():
+    page = '<body><article><p>One <svg class="icon"/>two<p>Three <svg><text>no</text></svg>four</article></body>'
+    assert html_text.main_text(html_text.page_blocks(page), None) == "One two\nThree four"
+
+
 def test_neighbours_agree_with_brute_force(spark):
     random = np.random.default_rng(3)
     points = random.normal(size=(300, 8))
