@@ -14,7 +14,8 @@ from typing import NamedTuple
 
 #: Every rule has one of these in what it matches; a text without any is not searched.
 KEYWORDS = ("licen", "gpl", "copyright", "public domain", "warrant", "redistribut", "creative commons", "spdx",
-            "permission", "cc0", "cc by", "bsd", "mozilla", "rights reserved", "copyleft", "wtfpl")
+            "permission", "cc0", "cc by", "bsd", "mozilla", "rights reserved", "copyleft", "wtfpl",
+            "creativecommons", "eclipse org", "sil org", "contributors may be used", "advertising materials")
 
 TERMS = r"""
 mit: permission is hereby granted free of charge to any person obtaining a copy of this software

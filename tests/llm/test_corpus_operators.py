@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from boostwise.llm import (
     byte_pairs, chat_tokens, html_text, jaccard_join, license_scan, line_quality, packing, permutation_index, token_files, toxicity,
 )
+from boostwise.llm.license_rules import signature_rules
 from boostwise.llm.tokens import tokenizer_path
 
 WORDS = [f"w{n}" for n in range(60)]
@@ -98,6 +99,25 @@ def test_licence_phrases_and_longest_signature(spark):
         assert (r["n_base"], r["labels"]) == (r["n"], r["want"])
 
 
+def literal(pattern: str) -> str:
+    """A text that the pattern of a licence rule matches, without its optional parts."""
+    while (shorter := re.sub(r"\(\?:([^()|]*)(?:\|[^()]*)?\)([?*]?)", lambda m: "" if m[2] else m[1], pattern)) != pattern:
+        pattern = shorter
+    for part, text in ((".{1,60}", "x"), ("[sc]", "s"), (r"\w+", "x"), (r"\w*", ""), (r"\d+", "1")):
+        pattern = pattern.replace(part, text)
+    return re.sub(r"\w\?", "", pattern).replace(" ?", " ")
+
+
+def test_every_licence_rule_is_tried(spark):
+    rules = signature_rules()
+    rows = [(r.rank, literal(r.pattern)) for r in rules]
+    assert all(re.fullmatch(r.pattern, text) for r, (_, text) in zip(rules, rows))
+    scanned = license_scan.scan_licenses(spark.createDataFrame([*rows, (-1, "https://creativecommons.org/publicdomain/zero/1.0/")], "n int, text string"))
+    found = {r["n"]: r for r in scanned.select("n", "text", "licenses.found.*").collect()}
+    assert [r["text"] for r in found.values() if not r["score"]] == []
+    assert found[-1]["labels"] == "cc0"
+
+
 def test_shingle_sets_are_as_large_as_plain_sets(monkeypatch):
     random = np.random.default_rng(4)
     texts = ["".join(random.choice(list("aAb\u00e9 \t\n\u00a0"), n)) for n in (0, 1, 5, 40, 300, 3000)] + [text for text in ODD if text]
