@@ -1,115 +1,102 @@
 """Boosting estimators: AdaBoost classifiers, squared-loss gradient boosting and
 AdaBoost regressors.
 
-The Spark driver only sequences rounds. Each round runs one split-search job
-per tree level over the training rows. The points of the training curve are
-aggregated for all rounds between two checkpoints in one pass. Per-row state (weights in log space, running scores, votes)
-lives in a cached DataFrame that is replaced every round and cut from its
-lineage with a reliable checkpoint every few rounds, so a lost executor
-recomputes at most a few rounds of narrow projections.
+Each estimator is a plan. Plans for one table are fitted together by
+``fit_models``: every pass over the rows serves all of them, and each plan names
+the rows it learns from and the rows it is tested on, so folds, months or classes
+are plans on one table too. The Spark driver keeps the fitted learners; scores
+and weights of rows are worked out from these in the pass that needs them.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass, field
+from typing import Any
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from boostwise.functions.alpha import EPS, alpha_for
-from boostwise.functions.hashing import unit_hash
 from boostwise.operators import search as S
 from boostwise.operators.learners import (
     ClassStump,
     RegressionStump,
     Tree,
-    fit_class_stump,
-    fit_regression_stump,
-    grow_tree,
+    as_tree,
+    class_stump,
+    regression_stump,
+    tree_of,
     tree_training_error,
 )
-from boostwise.runtime import ensure_checkpoint_dir, spread
+from boostwise.operators.training import Forest, Measure, Rows, Steps, TrainingTable, grow, totals, train_together
+from boostwise.runtime import map_batches
 
-CHECKPOINT_EVERY = 10
 
 BASE_COLUMNS = ("id", "features", "label", "is_test")
 
 
-def _materialize(df: DataFrame) -> DataFrame:
-    """Persist and fill a frame before the state it derives from is released."""
-    df = df.persist()
-    df.count()
-    return df
+def forest_of(learners: list) -> Forest:
+    """The learners as arrays, for batches of rows."""
+    forest = Forest(max([1, *(max(as_tree(ln)[1]).bit_length() - 1 for ln in learners)]))
+    for learner in learners:
+        forest.add(*as_tree(learner))
+    return forest
 
 
-class RoundState:
-    """Per-row boosting state, replaced each round.
+def _shares(rows: Rows, model: int, *marks: np.ndarray) -> np.ndarray:
+    """Sums of ``marks`` and counts over the training and over the test rows of a model."""
+    parts = [((bits >> model) & 1).astype(float) for bits in (rows.trains, rows.tests)]
+    return np.array([part @ mark for part in parts for mark in (np.ones(len(part)), *marks)])
 
-    One frame is cached at a time: the base, which is the starting state or
-    the last reliable checkpoint. Each round's state is a plain projection of
-    the previous one, so between checkpoints a round's state is the base plus
-    a chain of at most ``checkpoint_every`` narrow projections, recomputed
-    inside the jobs that read it. Every ``checkpoint_every`` rounds the state
-    is written to the session's reliable checkpoint folder, cached, and
-    becomes the new base; the old base is released.
 
-    Deriving a cached frame from another cached frame would nest their plans
-    round after round, and the optimizer's work on such plans grows
-    geometrically, so states between checkpoints are never cached.
-    """
+def _means(sums: np.ndarray, *names: str) -> dict[str, float | None]:
+    """Curve values from the result of ``_shares``."""
+    half = len(names) + 1
+    return {f"{side}_{name}": float(part[n + 1] / part[0]) if part[0] else None
+            for side, part in (("train", sums[:half]), ("test", sums[half : 2 * half])) for n, name in enumerate(names)}
 
-    def __init__(self, df: DataFrame, checkpoint_every: int = CHECKPOINT_EVERY):
-        self.spark = df.sparkSession
-        self.checkpoint_every = max(1, int(checkpoint_every or CHECKPOINT_EVERY))
-        self.round = 0
-        self._points: list[tuple[dict, dict[str, str]]] = []
-        self.base = spread(df, "id").persist()
-        self.df = self.base
-
-    def advance(self, new_df: DataFrame, point: dict, marks: dict[str, Column]) -> None:
-        """Install ``new_df`` as the state; its curve values enter ``point`` when the curve is next filled.
-
-        ``marks`` are per-row values whose means over training and test rows
-        are the round's curve values. They wait in the state until a
-        checkpoint, so one pass fills the curve of all rounds since the last.
-        ``new_df`` must carry ``waiting``, the columns of earlier rounds.
-        """
-        self.round += 1
-        names = {name: f"_{name}_{self.round}" for name in marks}
-        self.df = new_df.select("*", *[marks[name].cast("double").alias(column) for name, column in names.items()])
-        self._points.append((point, names))
-        if self.round % self.checkpoint_every == 0:
-            ensure_checkpoint_dir(self.spark)
-            old, self.base = self.base, self.df.checkpoint(eager=True).persist()
-            self.df = self.base
-            self.fill_curve()
-            old.unpersist()
 
-    @property
-    def waiting(self) -> list[str]:
-        """Columns whose means are still to enter the curve."""
-        return [column for _, names in self._points for column in names.values()]
-
-    def fill_curve(self) -> None:
-        """Compute the curve values of all rounds that wait for them."""
-        if not self._points:
-            return
-        means = [F.avg(F.when(part, F.col(column))).alias(f"{side}{column}")
-                 for column in self.waiting for side, part in (("train", ~F.col("is_test")), ("test", F.col("is_test")))]
-        row = self.df.agg(*means).collect()[0]
-        self.df = self.df.drop(*self.waiting)
-        for point, names in self._points:
-            point.update({f"{side}_{name}": row[f"{side}{column}"] for name, column in names.items() for side in ("train", "test")})
-        self._points = []
-
-    def release(self) -> None:
-        self.base.unpersist()
+def add_scores(rows: DataFrame, scores: dict[str, Any]) -> DataFrame:
+    """Add DOUBLE columns; each function gets the features of a batch, (rows, features)."""
 
-    @property
-    def train(self) -> DataFrame:
-        return self.df.where(~F.col("is_test"))
+    def scored(batches):
+        import pyarrow as pa
+
+        for batch in batches:
+            flat = batch.column("features").flatten().to_numpy(zero_copy_only=False)
+            features = flat.reshape(len(batch), -1) if len(batch) else np.zeros((0, 1))
+            found = [pa.array(np.asarray(score(features), float).tolist() if nested(score) else np.asarray(score(features), float)) if len(batch)
+                     else pa.array([], pa.list_(pa.float64()) if nested(score) else pa.float64()) for score in scores.values()]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *found], [*batch.schema.names, *scores])
+
+    nested = lambda score: isinstance(score, Outputs)
+    kinds = [T.StructField(name, T.ArrayType(T.DoubleType()) if nested(score) else T.DoubleType()) for name, score in scores.items()]
+    return map_batches(rows, scored, T.StructType([*rows.schema.fields, *kinds]))
+
+
+@dataclass
+class Outputs:
+    """Every learner's output for a batch of rows."""
+
+    forest: Forest
+
+    def __call__(self, features: np.ndarray) -> np.ndarray:
+        return self.forest.outputs(features)
+
+
+def fit_models(data: DataFrame, plans: list) -> list:
+    """Fit all ``plans`` on ``data`` (id, features, label, is_test and what the plans' row choices need).
+
+    Without a choice of its own a plan learns from the rows outside ``is_test``
+    and is tested on the others.
+    """
+    trains = [~F.col("is_test") if plan.trains is None else plan.trains for plan in plans]
+    tests = [F.col("is_test") if plan.tests is None else plan.tests for plan in plans]
+    with TrainingTable(data, trains, tests) as table:
+        return train_together(table, [plan.steps(table, n) for n, plan in enumerate(plans)])
 
 
 # ============================================================ AdaBoost classifier
@@ -158,8 +145,16 @@ class AdaBoostModel:
     def predict_column(self, features: str = "features", rule: str | None = None) -> Column:
         return vote_prediction(rule or self.vote, self.margin_column(features), self.vote_column(features), self.alpha_sum)
 
-    def round_rows(self) -> list[dict]:
-        return [dict(r) for r in self.curve]
+    def on_batches(self) -> ClassVotes:
+        """The model for batches of rows."""
+        return ClassVotes(0, "", self.vote, forest_of(self.learners), np.array(self.alphas), 0.0)
+
+    def scored(self, rows: DataFrame, keep_features: bool = False) -> DataFrame:
+        """``rows`` (id, features, label, is_test) with margin, vote and prediction."""
+        votes = self.on_batches()
+        return add_scores(rows.select(*BASE_COLUMNS), {"margin": votes.margin, "vote": votes.votes}).select(
+            "id", *(["features"] if keep_features else []), "label", "is_test", "margin", "vote",
+            vote_prediction(self.vote, F.col("margin"), F.col("vote"), self.alpha_sum).alias("prediction"))
 
 
 def _running_sum(start: Column, terms: list[Column]) -> Column:
@@ -175,84 +170,108 @@ def _running_sum(start: Column, terms: list[Column]) -> Column:
     return acc.cast("double")
 
 
-def fit_adaboost(
-    data: DataFrame,
-    rounds: int,
-    learner: str = "tree",
-    max_depth: int = 1,
-    stump_kind: str = S.STUMP_ZERO_BELOW,
-    alpha_rule: str = "floor",
-    reweight: str = "margin",
-    vote: str = "sign",
-    checkpoint_every: int = CHECKPOINT_EVERY,
-    bucket_cuts: Column | str | None = S.AUTO,
-    keep_features: bool = False,
-) -> tuple[AdaBoostModel, DataFrame]:
+@dataclass
+class ClassVotes:
+    """Weights and votes of an AdaBoost classifier on a batch, from its learners so far."""
+
+    model: int
+    reweight: str
+    vote: str
+    forest: Forest
+    alphas: np.ndarray
+    log_total: float
+
+    def target(self, own: Rows) -> tuple[np.ndarray, np.ndarray]:
+        """Labels and weights; a weight is exp of its log, rescaled by what the errors so far say of the total."""
+        outputs = self.forest.outputs(own.features)
+        if self.reweight == "margin":
+            log_weight = -(2 * own.label - 1) * totals(0.0, self.alphas * (2 * outputs - 1))
+        else:
+            log_weight = totals(0.0, self.alphas * (outputs != own.label[:, None]))
+        return own.label, np.exp(log_weight - self.log_total)
+
+    def margin(self, features: np.ndarray) -> np.ndarray:
+        return totals(0.0, self.alphas * (2 * self.forest.outputs(features) - 1))
+
+    def votes(self, features: np.ndarray) -> np.ndarray:
+        return totals(0.0, self.alphas * self.forest.outputs(features))
+
+    def classes(self, features: np.ndarray) -> np.ndarray:
+        """``vote_prediction`` for a batch of rows."""
+        if self.vote == "sign":
+            return self.margin(features) > 0
+        votes = self.votes(features)
+        return votes >= 0.5 * sum(self.alphas.tolist()) if self.vote == "majority" else votes > 0
+
+    def errors(self, rows: Rows) -> np.ndarray:
+        return _shares(rows, self.model, (self.classes(rows.features) != rows.label).astype(float))
+
+
+@dataclass
+class AdaBoostPlan:
     """Discrete AdaBoost for 0/1 labels.
 
-    ``data`` has ``id, features, label, is_test``; only training rows fit.
-    ``reweight='margin'`` multiplies weights by exp(-a s(y) s(h));
-    ``'misses'`` by exp(a) on misclassified rows only (AdaBoost.M1). Weights
-    are kept as log-weights and renormalised analytically from the round's
-    error, so no extra pass is needed to rescale them. A rule that rejects a
-    learner (``guarded`` with e > 0.5) ends training. Returns the model and
-    the final per-row state (``margin``, ``vote``, ``prediction``).
+    ``reweight='margin'`` multiplies weights by exp(-a s(y) s(h)); ``'misses'`` by
+    exp(a) on misclassified rows only (AdaBoost.M1). A rule that rejects a
+    learner (``guarded`` with e > 0.5) ends training. Labels other than 0 and 1
+    are an error.
     """
-    init = data.select(
-        *BASE_COLUMNS,
-        F.lit(0.0).alias("logw"),
-        F.lit(0.0).alias("margin"),
-        F.lit(0.0).alias("vote"),
-    )
-    state = RoundState(init, checkpoint_every)
-    model = AdaBoostModel(vote=vote)
-    y = F.col("label").cast("double")
-    bucket_cuts = S.resolve_cuts(state.train, bucket_cuts)
-    try:
-        for r in range(1, rounds + 1):
-            train = state.train
-            w = F.exp(F.col("logw"))
-            if learner == "stump":
-                stump = fit_class_stump(train, stump_kind, y, w, bucket_cuts)
-                h_learner, e = stump, stump.error
-            else:
-                tree, leaf_stats = grow_tree(train, S.GINI_TREE, max_depth, y, w, bucket_cuts=bucket_cuts)
-                h_learner, e = tree, tree_training_error(leaf_stats, tree)
-            alpha = alpha_for(alpha_rule, e)
+
+    rounds: int
+    learner: str = "tree"
+    max_depth: int = 1
+    stump_kind: str = S.STUMP_ZERO_BELOW
+    alpha_rule: str = "floor"
+    reweight: str = "margin"
+    vote: str = "sign"
+    trains: Column | None = None
+    tests: Column | None = None
+
+    def steps(self, table: TrainingTable, number: int) -> Steps:
+        yield from check_labels(number)
+        depth, kind = (1, self.stump_kind) if self.learner == "stump" else (self.max_depth, S.GINI_TREE)
+        model, state = AdaBoostModel(vote=self.vote), ClassVotes(number, self.reweight, self.vote, Forest(depth), np.zeros(0), 0.0)
+        for r in range(1, self.rounds + 1):
+            found = yield from grow(table.ranges, kind, depth, number, state.target, state.errors if model.curve else None)
+            if model.curve:
+                model.curve[-1].update(_means(found.extra, "error"))
+            learner = class_stump(kind, found) if self.learner == "stump" else tree_of(kind, found)
+            e = learner.error if self.learner == "stump" else tree_training_error(found)
+            alpha = alpha_for(self.alpha_rule, e)
             if alpha is None:
-                break
-            h = h_learner.to_column().cast("double")
-            miss = (h != y).cast("double")
-            if reweight == "margin":
-                z = (1 - e) * math.exp(-alpha) + e * math.exp(alpha)
-                delta = -F.lit(alpha) * (F.lit(2.0) * y - 1) * (F.lit(2.0) * h - 1)
-            else:
-                z = (1 - e) + e * math.exp(alpha)
-                delta = F.lit(alpha) * miss
-            model.learners.append(h_learner)
+                return model
+            factor = (1 - e) * math.exp(-alpha) + e * math.exp(alpha) if self.reweight == "margin" else (1 - e) + e * math.exp(alpha)
+            state.forest.add(*as_tree(learner))
+            state.alphas, state.log_total = np.append(state.alphas, alpha), state.log_total + math.log(factor)
+            model.learners.append(learner)
             model.alphas.append(alpha)
             model.errors.append(e)
-            nxt = state.df.select(
-                *BASE_COLUMNS,
-                (F.col("logw") + delta - F.lit(math.log(z))).alias("logw"),
-                (F.col("margin") + F.lit(alpha) * (F.lit(2.0) * h - 1)).alias("margin"),
-                (F.col("vote") + F.lit(alpha) * h).alias("vote"),
-                *state.waiting,
-            )
-            pred = vote_prediction(vote, F.col("margin"), F.col("vote"), model.alpha_sum)
-            row = {"round": r, "error": e, "alpha": alpha}
-            if learner == "stump":
-                row.update({"feature": stump.feature, "threshold": stump.threshold, "polarity": stump.polarity})
-            state.advance(nxt, row, {"error": pred != F.col("label")})
-            model.curve.append(row)
-        state.fill_curve()
-        final = state.df.select(
-            "id", *(["features"] if keep_features else []), "label", "is_test", "margin", "vote",
-            vote_prediction(vote, F.col("margin"), F.col("vote"), model.alpha_sum).alias("prediction"),
-        )
-        return model, _materialize(final)
-    finally:
-        state.release()
+            shape = {"feature": learner.feature, "threshold": learner.threshold, "polarity": learner.polarity} if self.learner == "stump" else {}
+            model.curve.append({"round": r, "error": e, "alpha": alpha, **shape})
+        if model.curve:
+            sums, _ = yield Measure(lambda rows: (state.errors(rows), np.zeros(0)))
+            model.curve[-1].update(_means(sums, "error"))
+        return model
+
+
+def check_labels(number: int) -> Steps:
+    """End a classifier's training with an error if a training or test label is neither 0 nor 1."""
+
+    def odd(rows: Rows) -> tuple[np.ndarray, np.ndarray]:
+        used = (((rows.trains | rows.tests) >> number) & 1 == 1) & (rows.label != 0) & (rows.label != 1)
+        return np.array([used.sum(), ((rows.trains >> number) & 1).sum()], float), np.zeros(0)
+
+    (wrong, trained), _ = yield Measure(odd)
+    if wrong:
+        raise ValueError(f"{int(wrong)} rows have a label other than 0 and 1")
+    if not trained:
+        raise ValueError("there are no rows to learn from")
+
+
+def fit_adaboost(data: DataFrame, rounds: int, keep_features: bool = False, **settings) -> tuple[AdaBoostModel, DataFrame]:
+    """Fit one ``AdaBoostPlan``; returns the model and every row with its margin, vote and prediction."""
+    model, = fit_models(data, [AdaBoostPlan(rounds, **settings)])
+    return model, model.scored(data, keep_features)
 
 
 # ============================================================ gradient boosting
@@ -265,6 +284,19 @@ class GBMModel:
     learners: list = field(default_factory=list)
     curve: list[dict] = field(default_factory=list)
     class_threshold: float | None = 0.5
+    #: Squared error that each split of each learner removed, by node.
+    gains: list[dict[int, float]] = field(default_factory=list)
+
+    def on_batches(self) -> Scores:
+        """The model for batches of rows."""
+        return Scores(0, self.base, self.learning_rate, forest_of(self.learners), self.class_threshold, None)
+
+    def scored(self, rows: DataFrame, keep_features: bool = False) -> DataFrame:
+        """``rows`` (id, features, label, is_test) with their score and, if the model has classes, prediction."""
+        final = add_scores(rows.select(*BASE_COLUMNS), {"score": self.on_batches().score})
+        if self.class_threshold is not None:
+            final = final.withColumn("prediction", (F.col("score") >= F.lit(float(self.class_threshold))).cast("int"))
+        return final if keep_features else final.drop("features")
 
     def score_column(self, features: str = "features") -> Column:
         """base + sum(nu * h), added round by round exactly as training carried it."""
@@ -276,82 +308,98 @@ class GBMModel:
         return (self.score_column(features) >= F.lit(float(self.class_threshold))).cast("int")
 
 
-def fit_gbm(
-    data: DataFrame,
-    rounds: int,
-    learning_rate: float,
-    learner: str = "tree",
-    max_depth: int = 1,
-    class_threshold: float | None = 0.5,
-    only_feature: int | None = None,
-    checkpoint_every: int = CHECKPOINT_EVERY,
-    bucket_cuts: Column | str | None = S.AUTO,
-    resume: "GBMModel | None" = None,
-    resume_state: DataFrame | None = None,
-    store: str | None = None,
-    keep_features: bool = False,
-) -> tuple[GBMModel, DataFrame]:
+@dataclass
+class Scores:
+    """Scores and residuals of a gradient boosting model on a batch, from its learners so far."""
+
+    model: int
+    base: float
+    rate: float
+    forest: Forest
+    class_threshold: float | None
+    positive: float | None
+
+    def label(self, rows: Rows) -> np.ndarray:
+        return rows.label if self.positive is None else (rows.label == self.positive).astype(float)
+
+    def score(self, features: np.ndarray) -> np.ndarray:
+        return totals(self.base, self.rate * self.forest.outputs(features))
+
+    def target(self, own: Rows) -> tuple[np.ndarray, np.ndarray]:
+        return self.label(own) - self.score(own.features), np.ones(len(own.label))
+
+    def classes(self, features: np.ndarray) -> np.ndarray:
+        return self.score(features) >= self.class_threshold
+
+    def errors(self, rows: Rows) -> np.ndarray:
+        score, label = self.score(rows.features), self.label(rows)
+        wrong = ((score >= self.class_threshold) != label).astype(float) if self.class_threshold is not None else np.zeros(len(label))
+        return _shares(rows, self.model, (label - score) ** 2, wrong)
+
+
+@dataclass
+class GBMPlan:
     """Squared-loss gradient boosting from the training mean.
 
     Each round fits a regression stump (left x < t) or a squared-error tree
     to the residuals y - F and sets F += nu * h. With ``class_threshold`` the
-    class is 1 iff F >= threshold and the curve carries error rates;
-    otherwise it carries train and test MSE. Passing ``resume`` (a model)
-    continues a stopped run; its per-row scores are ``resume_state`` when
-    given (a final state kept with ``keep_features=True``), else one
-    projection of ``data`` through the model. With ``store``
-    every round's learner and curve point are saved there as soon as the
-    round ends (see ``save_gbm_round`` and ``load_gbm``).
+    class is 1 iff F >= threshold, the curve carries error rates too, and labels
+    other than 0 and 1 are an error; with ``positive`` rows of that label count
+    as 1 and all others as 0. ``resume`` is a model whose training goes on.
+    With ``store`` every round's learner and curve point are saved there as soon
+    as the round ends (see ``save_gbm_round`` and ``load_gbm``).
     """
-    y = F.col("label").cast("double")
-    if resume is not None:
-        model = resume
-        if resume_state is None:
-            resume_state = data.select(*BASE_COLUMNS, model.score_column().alias("score"))
-        init = resume_state.select(*BASE_COLUMNS, "score")
-    else:
-        base = data.where(~F.col("is_test")).agg(F.avg(F.col("label").cast("double"))).collect()[0][0]
-        model = GBMModel(base=float(base), learning_rate=learning_rate, class_threshold=class_threshold)
-        init = data.select(*BASE_COLUMNS, F.lit(float(base)).alias("score"))
-    state = RoundState(init, checkpoint_every)
-    search_rows = state.train
-    if only_feature is not None:
-        search_rows = search_rows.select(F.array(F.col("features").getItem(only_feature)).alias("features"))
-    bucket_cuts = S.resolve_cuts(search_rows, bucket_cuts)
-    try:
-        start = len(model.learners) + 1
-        for r in range(start, rounds + 1):
-            resid = y - F.col("score")
-            train = state.train
-            if learner == "stump":
-                h_learner = fit_regression_stump(train, resid, only_feature, bucket_cuts)
-                if only_feature is not None and h_learner.feature is not None:
-                    h_learner = RegressionStump(only_feature, h_learner.threshold, h_learner.left_value, h_learner.right_value)
-            else:
-                h_learner, _ = grow_tree(train, S.SSE_TREE, max_depth, resid, None, bucket_cuts=bucket_cuts)
-            h = h_learner.to_column()
-            model.learners.append(h_learner)
-            nxt = state.df.select(*BASE_COLUMNS, (F.col("score") + F.lit(float(learning_rate)) * h).alias("score"),
-                                  *state.waiting)
-            marks = {"mse": F.pow(y - F.col("score"), 2)}
-            if class_threshold is not None:
-                marks["error"] = (F.col("score") >= F.lit(float(class_threshold))).cast("int") != F.col("label")
-            row = {"round": r}
-            if learner == "stump":
-                row.update(h_learner.as_row())
-            state.advance(nxt, row, marks)
-            model.curve.append(row)
-            if store is not None:
-                state.fill_curve()
-                save_gbm_round(data.sparkSession, store, model)
-        state.fill_curve()
-        cols = ["id", *(["features"] if keep_features else []), "label", "is_test", "score"]
-        final = state.df.select(*cols)
-        if class_threshold is not None:
-            final = final.withColumn("prediction", (F.col("score") >= F.lit(float(class_threshold))).cast("int"))
-        return model, _materialize(final)
-    finally:
-        state.release()
+
+    rounds: int
+    learning_rate: float
+    learner: str = "tree"
+    max_depth: int = 1
+    class_threshold: float | None = 0.5
+    only_feature: int | None = None
+    positive: float | None = None
+    resume: GBMModel | None = None
+    store: str | None = None
+    trains: Column | None = None
+    tests: Column | None = None
+
+    def steps(self, table: TrainingTable, number: int) -> Steps:
+        if self.class_threshold is not None and self.positive is None:
+            yield from check_labels(number)
+        depth, kind = (1, S.SSE_STUMP) if self.learner == "stump" else (self.max_depth, S.SSE_TREE)
+        state = Scores(number, 0.0, self.learning_rate, Forest(depth), self.class_threshold, self.positive)
+        model = self.resume
+        if model is None:
+            (n, total), _ = yield Measure(lambda rows: (_shares(rows, number, state.label(rows))[:2], np.zeros(0)))
+            model = GBMModel(base=float(total / n), learning_rate=self.learning_rate, class_threshold=self.class_threshold)
+        state.base = model.base
+        for learner in model.learners:
+            state.forest.add(*as_tree(learner))
+        for r in range(len(model.learners) + 1, self.rounds + 1):
+            waits = bool(model.curve) and "train_mse" not in model.curve[-1]
+            found = yield from grow(table.ranges, kind, depth, number, state.target, state.errors if waits else None, self.only_feature)
+            if waits:
+                self.note(model, found.extra)
+            learner = regression_stump(found) if self.learner == "stump" else tree_of(kind, found)
+            state.forest.add(*as_tree(learner))
+            model.learners.append(learner)
+            model.gains.append({n: cut.gain(found.sums[n]) for n, cut in found.splits.items()})
+            model.curve.append({"round": r, **(learner.as_row() if self.learner == "stump" else {})})
+            if self.store is not None or r == self.rounds:
+                sums, _ = yield Measure(lambda rows: (state.errors(rows), np.zeros(0)))
+                self.note(model, sums)
+            if self.store is not None:
+                save_gbm_round(table.rows.sparkSession, self.store, model)
+        return model
+
+    def note(self, model: GBMModel, sums: np.ndarray) -> None:
+        point = _means(sums, "mse", "error")
+        model.curve[-1].update({k: v for k, v in point.items() if self.class_threshold is not None or k.endswith("mse")})
+
+
+def fit_gbm(data: DataFrame, rounds: int, learning_rate: float, keep_features: bool = False, **settings) -> tuple[GBMModel, DataFrame]:
+    """Fit one ``GBMPlan``; returns the model and every row with its score and, for classes, its prediction."""
+    model, = fit_models(data, [GBMPlan(rounds, learning_rate, **settings)])
+    return model, model.scored(data, keep_features)
 
 
 # One row per stored learner node: a tree's nodes (left is x <= threshold), or a
@@ -452,6 +500,17 @@ class AdaBoostRegressorModel:
     errors: list[float] = field(default_factory=list)
     curve: list[dict] = field(default_factory=list)
 
+    def on_batches(self) -> Losses:
+        """The model for batches of rows."""
+        none = np.zeros(0)
+        return Losses(0, self.update, 0.0, forest_of(self.learners), np.array(self.weights), none, none, none, 0.0)
+
+    def scored(self, rows: DataFrame, keep_features: bool = False, keep_outputs: bool = False) -> DataFrame:
+        """``rows`` (id, features, label, is_test) with their prediction."""
+        losses = self.on_batches()
+        final = add_scores(rows.select(*BASE_COLUMNS), {"prediction": losses.predict, **({"outputs": Outputs(losses.forest)} if keep_outputs else {})})
+        return final if keep_features else final.drop("features")
+
     def outputs_column(self, features: str = "features") -> Column:
         """Every learner's output, in round order."""
         return F.array(*[ln.to_column(features).cast("double") for ln in self.learners]).cast("array<double>")
@@ -507,48 +566,82 @@ def weighted_median(outputs: Column, weights: list[float]) -> Column:
     return F.coalesce(folded["med"], F.element_at(ordered, -1)["h"])
 
 
-# A mean is drawn in parts of at most this size, so that exp(-mean) stays a normal double.
-POISSON_PART = 100.0
+def median_of(outputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """``weighted_median`` for a batch of rows."""
+    order = np.argsort(outputs, axis=1, kind="stable")
+    reached = np.cumsum(weights[order], axis=1) >= 0.5 * sum(weights.tolist())
+    at = np.where(reached.any(axis=1), reached.argmax(axis=1), outputs.shape[1] - 1)
+    return np.take_along_axis(outputs, np.take_along_axis(order, at[:, None], axis=1), axis=1)[:, 0]
+
 
+@dataclass
+class Losses:
+    """Weights and predictions of an AdaBoost regressor on a batch, from its learners so far."""
+
+    model: int
+    update: str
+    centre: float
+    forest: Forest
+    weights: np.ndarray
+    #: Greatest error of each learner, and what its loss adds to the log weight: start plus slope times loss.
+    greatest: np.ndarray
+    start: np.ndarray
+    slope: np.ndarray
+    log_total: float
+
+    def row_weight(self, own: Rows) -> np.ndarray:
+        loss = np.abs(own.label[:, None] - self.forest.outputs(own.features)) / self.greatest
+        return np.exp(totals(0.0, self.start + self.slope * loss) - self.log_total)
+
+    def target(self, own: Rows) -> tuple[np.ndarray, np.ndarray]:
+        return own.label - self.centre, self.row_weight(own)
+
+    def predict(self, features: np.ndarray) -> np.ndarray:
+        outputs = self.forest.outputs(features)
+        if self.update == "r2_resampled":
+            return median_of(outputs, self.weights)
+        total, total_weight = totals(0.0, self.weights * outputs), sum(self.weights.tolist())
+        if total_weight > 0 or self.update != "exp":
+            return total / total_weight if total_weight else np.full(len(total), np.nan)
+        return total
+
+    def errors(self, rows: Rows) -> np.ndarray:
+        return _shares(rows, self.model, (rows.label - self.predict(rows.features)) ** 2)
 
-def _poisson_count(lam: Column, uniform: Callable[[Column], Column]) -> Column:
-    """A Poisson(lam) draw: the sum of draws of equal parts of the mean, each by inverse transform.
 
-    ``uniform`` gives the uniform number of a part from the part's number.
+@dataclass
+class Bootstrap:
+    """Draws rows with replacement by weight: so many in each partition, then by prefix sums of its weights.
+
+    The draws of all partitions add up to the number asked for. A partition
+    keeps its rows in order, so each pass draws the same ones.
     """
-    parts = F.greatest(F.lit(1), F.ceil(lam / F.lit(POISSON_PART)).cast("int"))
-    mean = lam / parts
-    cap = (mean + F.lit(8.0) * F.sqrt(mean) + F.lit(12.0)).cast("int")
-
-    def draw(u: Column) -> Column:
-        init = F.struct(F.lit(0).alias("k"), F.exp(-mean).alias("p"), F.exp(-mean).alias("cdf"))
-        return F.aggregate(
-            F.sequence(F.lit(1), cap),
-            init,
-            lambda acc, i: F.when(
-                acc["cdf"] < u,
-                F.struct(
-                    (acc["k"] + 1).alias("k"),
-                    (acc["p"] * mean / i).alias("p"),
-                    (acc["cdf"] + acc["p"] * mean / i).alias("cdf"),
-                ),
-            ).otherwise(acc),
-        )["k"]
-
-    return F.aggregate(F.sequence(F.lit(1), parts), F.lit(0), lambda total, part: total + draw(uniform(part)))
-
-
-def fit_adaboost_regressor(
-    data: DataFrame,
-    rounds: int,
-    max_depth: int = 3,
-    update: str = "r2",
-    keep_outputs: bool = False,
-    resample_seed: int | None = None,
-    checkpoint_every: int = CHECKPOINT_EVERY,
-    bucket_cuts: Column | str | None = S.AUTO,
-    keep_features: bool = False,
-) -> tuple[AdaBoostRegressorModel, DataFrame]:
+
+    base: Losses
+    drawn: list[int]
+    totals: list[float]
+    seed: tuple[int, int]
+    left: int | None = None
+
+    def target(self, own: Rows) -> tuple[np.ndarray, np.ndarray]:
+        from pyspark import TaskContext
+
+        target, weight = self.base.target(own)
+        if not len(weight):
+            return target, weight
+        if self.left is None:
+            part = TaskContext.get().partitionId()
+            self.random, self.left, self.rest = np.random.default_rng([*self.seed, part]), self.drawn[part], self.totals[part]
+        total = weight.sum()
+        last = self.rest - total <= 1e-9 * self.rest
+        here = self.left if last else int(self.random.binomial(self.left, min(1.0, total / self.rest)))
+        counts = self.random.multinomial(here, weight / total).astype(float) if here else np.zeros(len(weight))
+        self.left, self.rest = self.left - here, self.rest - total
+        return target, np.where(counts > 0, counts, np.nan)
+
+
+@dataclass
+class RegressorPlan:
     """AdaBoost regressors with linear loss L = |y - h| / max |y - h|.
 
     ``update='exp'``: e clipped to [eps, 1-eps], a = 0.5 ln((1-e)/e),
@@ -556,116 +649,89 @@ def fit_adaboost_regressor(
     ``update='r2'``: beta = e / (1-e) with e clipped, w *= beta^(1-L),
     learner weight ln(1/beta) (may be negative); never stops.
     ``update='r2_resampled'``: Drucker's AdaBoost.R2. Each tree is fitted on
-    a weighted bootstrap, drawn as hash-seeded Poisson(N w) counts used as
-    row weights; training stops at e >= 0.5 (that learner is dropped unless
-    it is the first) or e = 0 (kept with weight 1); prediction is the
-    weighted median.
+    a weighted bootstrap of as many rows as there are; training stops at
+    e >= 0.5 (that learner is dropped unless it is the first) or e = 0 (kept
+    with weight 1); prediction is the weighted median.
     """
-    y = F.col("label").cast("double")
-    train0 = data.where(~F.col("is_test"))
-    stats = train0.agg(F.avg(y).alias("m"), F.count(F.lit(1)).alias("n")).collect()[0]
-    y_mean, n_train = float(stats["m"]), int(stats["n"])
-    cols = [*BASE_COLUMNS, F.lit(-math.log(max(n_train, 1))).alias("logw"), F.lit(0.0).alias("acc")]
-    if keep_outputs or update == "r2_resampled":
-        cols.append(F.array().cast("array<double>").alias("outputs"))
-    state = RoundState(data.select(*cols), checkpoint_every)
-    bucket_cuts = S.resolve_cuts(state.train, bucket_cuts, n_train)
-    has_outputs = "outputs" in state.df.columns
-    model = AdaBoostRegressorModel(update=update)
-    log_norm = 0.0
-    try:
-        for r in range(1, rounds + 1):
-            train = state.train
-            w = F.exp(F.col("logw") - F.lit(log_norm))
-            if update == "r2_resampled":
-                counts = _poisson_count(F.lit(float(n_train)) * w, lambda part: unit_hash(
-                    F.concat_ws(":", F.col("id").cast("string"), F.lit(str(r)), part.cast("string")), resample_seed or 0))
-                fit_rows = train.withColumn("_cnt", counts).where(F.col("_cnt") > 0)
-                fit_w = F.col("_cnt").cast("double")
-            else:
-                fit_rows, fit_w = train, w
-            tree, _ = grow_tree(fit_rows, S.SSE_TREE, max_depth, y - F.lit(y_mean), fit_w,
-                                target_offset=y_mean, bucket_cuts=bucket_cuts)
-            h = tree.to_column()
-            err = F.abs(y - h)
-            loss_row = train.agg(
-                F.max(err).alias("mx"),
-                F.sum(w * err).alias("swe"),
-                F.sum(w).alias("sw"),
-            ).collect()[0]
-            mx = loss_row["mx"] or 0.0
-            mx = mx if mx > 0 else EPS
-            sw = loss_row["sw"] or 0.0
-            e_raw = (loss_row["swe"] or 0.0) / mx / sw if sw > 0 else 0.0
-            loss = err / F.lit(mx)
-            if update == "r2_resampled":
-                if e_raw <= 0 or (e_raw >= 0.5 and r == 1):
-                    # A perfect learner ends the fit; a first learner that is too weak is all there is.
-                    model.learners.append(tree)
-                    model.weights.append(1.0)
-                    model.errors.append(e_raw)
-                    new_logw = F.col("logw")
-                    stop = True
-                elif e_raw >= 0.5:
-                    break
-                else:
-                    beta = e_raw / (1 - e_raw)
-                    a = math.log(1 / beta)
-                    model.learners.append(tree)
-                    model.weights.append(a)
-                    model.errors.append(e_raw)
-                    new_logw = F.col("logw") + (F.lit(1.0) - loss) * F.lit(math.log(beta))
-                    stop = False
-            else:
-                e = min(max(e_raw, EPS), 1 - EPS)
-                if update == "exp":
-                    a = 0.5 * math.log((1 - e) / e)
-                    new_logw = F.col("logw") + F.lit(a) * loss
-                else:
-                    beta = e / (1 - e)
-                    a = math.log(1 / beta)
-                    new_logw = F.col("logw") + (F.lit(1.0) - loss) * F.lit(math.log(beta))
-                model.learners.append(tree)
-                model.weights.append(a)
-                model.errors.append(e)
-                stop = False
-            a_used = model.weights[-1]
-            nxt_cols = [
-                *BASE_COLUMNS,
-                (new_logw - F.lit(log_norm)).alias("logw"),
-                (F.col("acc") + F.lit(float(a_used)) * h).alias("acc"),
-            ]
-            if has_outputs:
-                nxt_cols.append(F.concat(F.col("outputs"), F.array(h.cast("double"))).alias("outputs"))
-            nxt = state.df.select(*nxt_cols)
-            wsum = float(sum(model.weights))
+
+    rounds: int
+    max_depth: int = 3
+    update: str = "r2"
+    resample_seed: int | None = None
+    trains: Column | None = None
+    tests: Column | None = None
+
+    def steps(self, table: TrainingTable, number: int) -> Steps:
+        (n, total), _ = yield Measure(lambda rows: (_shares(rows, number, rows.label)[:2], np.zeros(0)))
+        centre, none = float(total / n), np.zeros(0)
+        state = Losses(number, self.update, centre, Forest(self.max_depth), none, none, none, none, math.log(n))
+        model = AdaBoostRegressorModel(update=self.update)
+        for r in range(1, self.rounds + 1):
+            target = state.target
+            if self.update == "r2_resampled":
+                target = (yield from self.draw(table, number, state, int(n), r)).target
+            found = yield from grow(table.ranges, S.SSE_TREE, self.max_depth, number, target, state.errors if model.curve else None)
+            if model.curve:
+                model.curve[-1].update(_means(found.extra, "mse"))
+            tree = tree_of(S.SSE_TREE, found, centre)
+            e, greatest, log_total = yield from self.loss(number, state, tree)
+            update, stop = self.update, False
             if update == "r2_resampled":
-                pred = weighted_median(F.col("outputs"), model.weights)
-            else:
-                pred = mean_prediction(update, F.col("acc"), wsum)
-            row = {"round": r, "error": model.errors[-1], "learner_weight": a_used}
-            state.advance(nxt, row, {"mse": F.pow(y - pred, 2), "weight": F.exp(F.col("logw"))})
-            state.fill_curve()
-            row.pop("test_weight")
-            wsum_rows = (row.pop("train_weight") or 0.0) * n_train
-            if wsum_rows > 0:
-                log_norm = math.log(wsum_rows)
+                if e >= 0.5 and r > 1:
+                    return model
+                # A perfect learner ends the fit; a first learner that is too weak is all there is.
+                stop = e <= 0 or e >= 0.5
             else:
-                # Every weight underflowed: start again from uniform weights.
-                log_norm = 0.0
-                state.df = state.df.withColumn("logw", F.lit(-math.log(max(n_train, 1))))
-            model.curve.append(row)
+                e = min(max(e, EPS), 1 - EPS)
+            weight = 1.0 if stop else 0.5 * math.log((1 - e) / e) if update == "exp" else math.log((1 - e) / e)
+            start, slope = (0.0, weight) if update == "exp" else (-weight, weight)
+            state.forest.add(*as_tree(tree))
+            state.weights = np.append(state.weights, weight)
+            state.greatest, state.start, state.slope = (np.append(a, b) for a, b in
+                                                        ((state.greatest, greatest), (state.start, start), (state.slope, slope)))
+            state.log_total = log_total
+            model.learners.append(tree)
+            model.weights.append(weight)
+            model.errors.append(e)
+            model.curve.append({"round": r, "error": e, "learner_weight": weight})
             if stop:
                 break
-        wsum = float(sum(model.weights))
-        if update == "r2_resampled":
-            pred = weighted_median(F.col("outputs"), model.weights)
-        else:
-            pred = mean_prediction(update, F.col("acc"), wsum)
-        final_cols = ["id", *(["features"] if keep_features else []), "label", "is_test", pred.alias("prediction")]
-        if has_outputs:
-            final_cols.append("outputs")
-        final = state.df.select(*final_cols)
-        return model, _materialize(final)
-    finally:
-        state.release()
+        sums, _ = yield Measure(lambda rows: (state.errors(rows), np.zeros(0)))
+        model.curve[-1].update(_means(sums, "mse"))
+        return model
+
+    def draw(self, table: TrainingTable, number: int, state: Losses, n: int, r: int) -> Steps:
+        def read(rows: Rows) -> tuple[np.ndarray, np.ndarray]:
+            from pyspark import TaskContext
+
+            sums = np.zeros(table_parts)
+            sums[TaskContext.get().partitionId()] = state.row_weight(rows.training(number)).sum()
+            return sums, np.zeros(0)
+
+        table_parts = table.parts
+        sums, _ = yield Measure(read)
+        seed = (self.resample_seed or 0, r)
+        drawn = np.random.default_rng(seed).multinomial(n, sums / sums.sum())
+        return Bootstrap(state, drawn.tolist(), sums.tolist(), seed)
+
+    def loss(self, number: int, state: Losses, tree: Tree) -> Steps:
+        """Weighted loss and greatest error of a new learner, and the log of the total weight."""
+        newest = forest_of([tree])
+
+        def read(rows: Rows) -> tuple[np.ndarray, np.ndarray]:
+            own = rows.training(number)
+            if not len(own.label):
+                return np.zeros(2), np.zeros(1)
+            error, weight = np.abs(own.label - newest.outputs(own.features)[:, 0]), state.row_weight(own)
+            return np.array([weight @ error, weight.sum()]), np.array([-error.max()])
+
+        (missed, total), (least,) = yield Measure(read)
+        greatest = max(-float(least), 0.0) or EPS
+        return float(missed / greatest / total), greatest, state.log_total + math.log(total)
+
+
+def fit_adaboost_regressor(data: DataFrame, rounds: int, max_depth: int = 3, keep_outputs: bool = False,
+                           keep_features: bool = False, **settings) -> tuple[AdaBoostRegressorModel, DataFrame]:
+    """Fit one ``RegressorPlan``; returns the model and every row with its prediction and, if asked, all learners' outputs."""
+    model, = fit_models(data, [RegressorPlan(rounds, max_depth, **settings)])
+    return model, model.scored(data, keep_features, keep_outputs or model.update == "r2_resampled")

@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boostwise.operators import search as S
+from boostwise.operators.training import Grown, TrainingTable, grow, train_together
 
 
 def _x(j: int, features: str = "features") -> Column:
@@ -59,39 +61,38 @@ class ClassStump:
         }
 
 
-class _SearchInput:
-    """The rows a standalone fit searches, and the value ranges it uses.
+def as_tree(learner: ClassStump | RegressionStump | Tree) -> tuple[dict[int, tuple[int, float]], dict[int, float]]:
+    """Splits (x <= threshold goes left) and node values of any learner."""
+    if isinstance(learner, Tree):
+        return learner.splits, learner.values
+    if learner.feature is None:
+        return {}, {1: learner.left_value}
+    if isinstance(learner, RegressionStump):
+        left, right, at_threshold = learner.left_value, learner.right_value, False
+    else:
+        below = 1.0 if (learner.kind == S.STUMP_ONE_BELOW) == (learner.polarity == 1) else 0.0
+        left, right = below, 1.0 - below
+        at_threshold = learner.polarity == -1 and learner.kind != S.STUMP_COMPLEMENT
+    # x < t holds for the same doubles as x <= the double before t.
+    threshold = learner.threshold if at_threshold else float(np.nextafter(learner.threshold, -np.inf))
+    return {1: (learner.feature, threshold)}, {2: left, 3: right}
 
-    With ``bucket_cuts=AUTO`` (a standalone call) the rows are cached, so the
-    row count that chooses the ranges and every search level read the input
-    once; inside a boosting loop the caller has resolved the ranges and
-    already holds its rows in cache.
-    """
 
-    def __init__(self, rows: DataFrame, bucket_cuts):
-        self.owned = isinstance(bucket_cuts, str)
-        if self.owned:
-            self.rows = rows.persist()
-            self.cuts = S.resolve_cuts(self.rows, bucket_cuts, self.rows.count())
-        else:
-            self.rows, self.cuts = rows, bucket_cuts
+def _fit_alone(rows: DataFrame, kind: str, depth: int, target: Column, weight: Column | None, only: int | None = None) -> Grown:
+    """One learner on all ``rows``, which need no key."""
+    data = rows.select(F.lit(0).alias("id"), "features", target.cast("double").alias("label"), (F.lit(1.0) if weight is None else weight).alias("w"))
+    with TrainingTable(data, [F.lit(True)], [F.lit(False)], F.col("w"), key=F.xxhash64("features", "label")) as table:
+        return train_together(table, [grow(table.ranges, kind, depth, 0, lambda own: (own.label, own.weight), only=only)])[0]
 
-    def __enter__(self):
-        return self
 
-    def __exit__(self, *exc):
-        if self.owned:
-            self.rows.unpersist()
+def fit_class_stump(rows: DataFrame, kind: str, label: Column, weight: Column | None = None) -> ClassStump:
+    """Least weighted-error stump over every feature and observed value."""
+    return class_stump(kind, _fit_alone(rows, kind, 1, label, weight))
 
 
-def fit_class_stump(rows: DataFrame, kind: str, label: Column, weight: Column | None = None,
-                    bucket_cuts: Column | str | None = S.AUTO) -> ClassStump:
-    """Least weighted-error stump over every feature and observed value."""
-    node_rows = rows.select(F.lit(1).alias("node"), "features", label.cast("double").alias("_y"),
-                            (weight if weight is not None else F.lit(1.0)).cast("double").alias("_w"))
-    with _SearchInput(node_rows, bucket_cuts) as inp:
-        res = S.best_splits(inp.rows, kind, F.col("_y"), F.col("_w"), inp.cuts)[1]
-    return ClassStump(kind, res.feature, res.threshold, int(res.polarity), float(res.criterion))
+def class_stump(kind: str, found: Grown) -> ClassStump:
+    cut = found.splits[1]
+    return ClassStump(kind, cut.feature, cut.threshold, cut.polarity, cut.score)
 
 
 @dataclass
@@ -119,20 +120,18 @@ class RegressionStump:
         }
 
 
-def fit_regression_stump(rows: DataFrame, target: Column, only_feature: int | None = None,
-                         bucket_cuts: Column | str | None = S.AUTO) -> RegressionStump:
+def fit_regression_stump(rows: DataFrame, target: Column, only_feature: int | None = None) -> RegressionStump:
     """Least-squares stump on ``target``; left is x < t and empty sides are skipped."""
-    feats = F.array(F.col("features").getItem(only_feature)) if only_feature is not None else F.col("features")
-    node_rows = rows.select(F.lit(1).alias("node"), feats.alias("features"), target.cast("double").alias("_t"))
-    with _SearchInput(node_rows, bucket_cuts) as inp:
-        res = S.best_splits(inp.rows, S.SSE_STUMP, F.col("_t"), None, inp.cuts)[1]
-    if not res.is_split:
-        mean = res.total["S"] / res.total["W"]
+    return regression_stump(_fit_alone(rows, S.SSE_STUMP, 1, target, None, only_feature))
+
+
+def regression_stump(found: Grown) -> RegressionStump:
+    """Both sides' means; one mean where no feature has two values."""
+    if 1 not in found.splits:
+        mean = float(found.sums[1][1] / found.sums[1][0])
         return RegressionStump(None, None, mean, mean)
-    left = res.left["S"] / res.left["W"]
-    right = res.right["S"] / res.right["W"]
-    feature = only_feature if only_feature is not None else res.feature
-    return RegressionStump(feature, res.threshold, left, right)
+    cut, (left, right) = found.splits[1], (found.sums[2], found.sums[3])
+    return RegressionStump(cut.feature, cut.threshold, float(left[1] / left[0]), float(right[1] / right[0]))
 
 
 # ---------------------------------------------------------------- trees
@@ -159,17 +158,6 @@ class Tree:
 
         return build(1)
 
-    def node_column(self, open_nodes: set[int], features: str = "features") -> Column:
-        """Route rows to the current frontier: a split node's rows go to its children."""
-
-        def build(n: int) -> Column:
-            if n in self.splits:
-                j, t = self.splits[n]
-                return F.when(_x(j, features) <= F.lit(float(t)), build(2 * n)).otherwise(build(2 * n + 1))
-            return F.lit(n)
-
-        return build(1)
-
     def rows(self) -> list[dict]:
         out = []
         for n in sorted(self.values):
@@ -181,85 +169,27 @@ class Tree:
         return out
 
 
-def _class_value(stats: dict) -> float:
-    # Weighted majority; a tie goes to class 0.
-    return 1.0 if stats["A"] > stats["B"] else 0.0
-
-
-def _mean_value(stats: dict, offset: float) -> float:
-    return stats["S"] / stats["W"] + offset
+def tree_of(kind: str, found: Grown, offset: float = 0.0) -> Tree:
+    """A fitted tree: leaves take the weighted majority (a tie goes to class 0), or the weighted mean plus ``offset``."""
+    value = (lambda sums: float(sums[0] > sums[1])) if kind == S.GINI_TREE else (lambda sums: float(sums[1] / sums[0]) + offset)
+    return Tree({n: (cut.feature, cut.threshold) for n, cut in found.splits.items()}, {n: value(sums) for n, sums in found.sums.items()})
 
 
 def grow_tree(rows: DataFrame, kind: str, max_depth: int, target: Column,
-              weight: Column | None = None, target_offset: float = 0.0,
-              bucket_cuts: Column | str | None = S.AUTO) -> tuple[Tree, dict[int, dict]]:
-    """Grow a tree level by level; one distributed search job per level.
+              weight: Column | None = None, target_offset: float = 0.0) -> Tree:
+    """Grow a tree level by level on all rows.
 
     ``kind`` is ``GINI_TREE`` (0/1 target, weighted-majority leaves) or
     ``SSE_TREE`` (weighted-mean leaves; ``target_offset`` is added back when
     the caller centred the target). Growth stops at ``max_depth``, at a pure
-    node or when no feature has two distinct values in the node. Returns the
-    tree and the statistics of every leaf, from which the caller derives
-    training errors without another pass.
+    node or when no feature has two distinct values in the node.
     """
-    classification = kind == S.GINI_TREE
-    value_of = _class_value if classification else (lambda st: _mean_value(st, target_offset))
-    w = weight if weight is not None else F.lit(1.0)
-    with _SearchInput(rows.select("features", target.alias("_t"), w.alias("_w")), bucket_cuts) as inp:
-        return _grow_levels(inp.rows, kind, max_depth, inp.cuts, classification, value_of)
-
-
-def _grow_levels(base: DataFrame, kind: str, max_depth: int, bucket_cuts: Column | None,
-                 classification: bool, value_of) -> tuple[Tree, dict[int, dict]]:
-    tree = Tree()
-    leaf_stats: dict[int, dict] = {}
-    open_nodes: dict[int, dict | None] = {1: None}
-    for _level in range(max_depth):
-        if not open_nodes:
-            break
-        routed = base.select(tree.node_column(set(open_nodes)).alias("node"), "features", "_t", "_w")
-        if len(open_nodes) < 2 ** _level:
-            routed = routed.where(F.col("node").isin(list(open_nodes)))
-        results = S.best_splits(routed, kind, F.col("_t"), F.col("_w"), bucket_cuts)
-        next_open: dict[int, dict | None] = {}
-        for n in open_nodes:
-            res = results.get(n)
-            if res is None:
-                # A node that received no rows cannot occur for fitted splits; keep the parent's value.
-                continue
-            tree.values[n] = value_of(res.total)
-            if res.pure or not res.is_split:
-                leaf_stats[n] = res.total
-                continue
-            tree.splits[n] = (res.feature, res.threshold)
-            next_open[2 * n] = res.left
-            next_open[2 * n + 1] = res.right
-        open_nodes = next_open
-    if max_depth == 0 or 1 not in tree.values:
-        total = _root_totals(base, classification)
-        tree.values[1] = value_of(total)
-        leaf_stats[1] = total
-    for n, st in open_nodes.items():
-        tree.values[n] = value_of(st)
-        leaf_stats[n] = st
-    return tree, leaf_stats
-
-
-def _root_totals(base: DataFrame, classification: bool) -> dict:
-    t, w = F.col("_t"), F.col("_w")
-    if classification:
-        r = base.agg(F.sum(w * t).alias("A"), F.sum(w * (1 - t)).alias("B"), F.count(F.lit(1)).alias("C")).collect()[0]
-        return {"A": r["A"] or 0.0, "B": r["B"] or 0.0, "C": r["C"]}
-    r = base.agg(F.sum(w).alias("W"), F.sum(w * t).alias("S"), F.sum(w * t * t).alias("Q"),
-                 F.count(F.lit(1)).alias("C")).collect()[0]
-    return {"W": r["W"] or 0.0, "S": r["S"] or 0.0, "Q": r["Q"] or 0.0, "C": r["C"]}
-
-
-def tree_training_error(leaf_stats: dict[int, dict], tree: Tree) -> float:
+    return tree_of(kind, _fit_alone(rows, kind, max_depth, target, weight), target_offset)
+
+
+def tree_training_error(found: Grown) -> float:
     """Weighted misclassification rate of a Gini tree on its own training rows."""
-    wrong = 0.0
-    total = 0.0
-    for n, st in leaf_stats.items():
-        total += st["A"] + st["B"]
-        wrong += st["B"] if tree.values[n] == 1.0 else st["A"]
+    leaves = [sums for n, sums in found.sums.items() if n not in found.splits]
+    wrong = sum(float(sums[1] if sums[0] > sums[1] else sums[0]) for sums in leaves)
+    total = sum(float(sums[0] + sums[1]) for sums in leaves)
     return wrong / total if total > 0 else 0.0

@@ -1,39 +1,31 @@
-"""Distributed split search over sufficient statistics.
-
-Every stump and every tree level is found by the same Spark job, which never
-rescans the table per candidate:
-
-1. each row is routed to its tree ``node`` and its feature array is
-   ``posexplode``-d into ``(node, feature, value)`` triples;
-2. ``groupBy(node, feature, value)`` sums the row weight and the weighted
-   target (map-side partial aggregation keeps the shuffle small);
-3. prefix sums over ``Window.partitionBy(node, feature).orderBy(value)`` give,
-   for every observed value, the statistics of both sides of a cut, below
-   (``x < v``) and at or below (``x <= v``) the value;
-4. each candidate is scored and one winner per node is kept, ties going to
-   the lowest feature, then the lowest threshold, then polarity +1.
-
-Only one row per node and feature reaches the Spark driver. Criteria are
-scaled to [0, 1], and those within ``TIE`` of the least one tie with it, so sums
-that differ only by floating-point summation order fall to the tie-break rule.
-
-Optionally (``buckets``) the prefix sums run per value range: values are
-bucketed by fixed cut points, bucket totals are summed and offset with a
-small window, and the per-value window then runs inside each bucket. The
-result is exact, and no single task holds all distinct values of a feature.
+"""Exact split search over value ranges.
+
+Every feature is cut into a bounded number of value ranges, once for each fit.
+A search sums the rows of a node by range, so what leaves a task doesn't grow
+with the rows. Prefix sums over the ranges give the exact score of a cut at
+each range's edge, and bound the score of every cut inside it. Only ranges
+that can still hold the winner are opened to single values. Features with few
+distinct values have one range for each, and need no second look.
+
+Scores lie in [0, 1], the least is best, and those within ``TIE`` of the least tie
+with it, so sums that differ only by floating-point order fall to the tie rule:
+the lowest feature, then the lowest threshold, then polarity +1.
 """
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass, field
-from typing import Any
+from collections.abc import Iterator
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Criteria this close differ by the order of summation only.
+# Scores this close differ by the order of summation only.
 TIE = 1e-12
+# Score of a cut whose ratio is undefined: after every real one.
+UNDEFINED = 2.0
 
 # Kinds of search.
 GINI_TREE = "gini_tree"          # weighted Gini, midpoint thresholds, left x <= t
@@ -45,248 +37,274 @@ STUMP_ONE_BELOW = "one_below"    # +1: 1 if x < t else 0;  -1: 1 if x > t else 0
 
 CLASS_STUMPS = (STUMP_ZERO_BELOW, STUMP_COMPLEMENT, STUMP_ONE_BELOW)
 CLASSIFICATION_KINDS = CLASS_STUMPS + (GINI_TREE,)
+# Kinds that cut between a value and the next one, not at a value.
+BETWEEN_VALUES = (GINI_TREE, SSE_TREE)
 
+# Sums kept for each range. Classification: weight of class 1, of class 0, rows of class 1, rows.
+# Regression: weight, weighted target, weighted squared target, rows.
+SUMS = 4
+RANGES = 1024
 
-@dataclass
-class NodeResult:
-    """Winner of one node's search, with both sides' statistics."""
 
-    node: int
-    is_split: bool
-    feature: int | None
-    threshold: float | None
-    polarity: int | None
-    criterion: float | None
-    total: dict[str, float]
-    left: dict[str, float] = field(default_factory=dict)
-    right: dict[str, float] = field(default_factory=dict)
-    pure: bool = False
-
-
-def exploded_stats(rows: DataFrame, target: Column, weight: Column, classification: bool) -> DataFrame:
-    """Sufficient statistics per (node, feature, value).
-
-    ``rows`` must have ``node`` and ``features`` columns. For classification
-    the target is 0/1 and A (weight of class 1) and B (weight of class 0) are
-    summed; for regression W, S = sum(w*t) and Q = sum(w*t^2) are summed.
-    The plan is written as SQL expression text, so building it costs a few
-    calls into the JVM whatever the number of statistics.
-    """
-    base = rows.select("node", "features", target.cast("double").alias("t"), weight.cast("double").alias("w"))
-    ex = base.selectExpr("node", "posexplode(features) AS (feature, value)", "t", "w")
-    aggs = ["sum(w) AS W", "count(1) AS C", "min(t) AS tmin", "max(t) AS tmax"]
+def row_sums(classification: bool, target: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """The four sums of single rows."""
     if classification:
-        aggs += ["sum(w * t) AS A", "sum(w * (1D - t)) AS B"]
-    else:
-        aggs += ["sum(w * t) AS S", "sum(w * t * t) AS Q"]
-    return ex.groupBy("node", "feature", "value").agg(*[F.expr(a) for a in aggs])
-
-
-def _cuts_below(cuts: Column, value: Column) -> Column:
-    """How many of the sorted ``cuts`` are below ``value``, by bisection."""
-    start = F.struct(F.lit(0).alias("low"), F.size(cuts).alias("high"))
-    halvings = F.sequence(F.lit(0), F.ceil(F.log2(F.size(cuts) + 1.0)).cast("int"))
-
-    def halve(span: Column, _: Column) -> Column:
-        middle = F.floor((span["low"] + span["high"]) / 2).cast("int")
-        below = F.get(cuts, middle) < value
-        return F.when(span["low"] >= span["high"], span).otherwise(F.struct(
-            F.when(below, middle + 1).otherwise(span["low"]).alias("low"),
-            F.when(below, span["high"]).otherwise(middle).alias("high"),
-        ))
-
-    return F.aggregate(halvings, start, halve)["low"]
-
-
-def _with_prefix_sums(stats: DataFrame, cols: list[str], bucket_cuts: Column | None) -> DataFrame:
-    """Add ``<c>_le`` (x <= v), ``<c>_lt`` (x < v) and ``<c>_n`` (node total) per row."""
-    if bucket_cuts is None:
-        # One window specification, so Spark evaluates every frame in one
-        # sorted pass over each (node, feature) partition.
-        spec = "PARTITION BY node, feature ORDER BY value"
-        le = f"{spec} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-        lt = f"{spec} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        every = f"{spec} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-        return stats.selectExpr(
-            "*",
-            *[f"sum({c}) OVER ({le}) AS {c}_le" for c in cols],
-            *[f"coalesce(sum({c}) OVER ({lt}), 0D) AS {c}_lt" for c in cols],
-            *[f"sum({c}) OVER ({every}) AS {c}_n" for c in cols],
-            f"min(tmin) OVER ({every}) AS tmin_n",
-            f"max(tmax) OVER ({every}) AS tmax_n",
-            f"lead(value) OVER ({spec}) AS next_value",
-        )
-    else:
-        nf = Window.partitionBy("node", "feature")
-        # Exact prefix sums in two levels: bucket offsets, then within buckets.
-        bucketed = stats.withColumn(
-            "bucket", _cuts_below(bucket_cuts, F.col("value"))
-        )
-        totals = bucketed.groupBy("node", "feature", "bucket").agg(
-            *[F.sum(c).alias(f"{c}_b") for c in cols],
-            F.min("tmin").alias("tmin_b"),
-            F.max("tmax").alias("tmax_b"),
-            F.min("value").alias("first_value_b"),
-        )
-        bw = Window.partitionBy("node", "feature").orderBy("bucket")
-        before = bw.rowsBetween(Window.unboundedPreceding, -1)
-        offsets = totals.select(
-            "node", "feature", "bucket",
-            *[F.coalesce(F.sum(f"{c}_b").over(before), F.lit(0.0)).alias(f"{c}_off") for c in cols],
-            *[F.sum(f"{c}_b").over(Window.partitionBy("node", "feature")).alias(f"{c}_n") for c in cols],
-            F.min("tmin_b").over(Window.partitionBy("node", "feature")).alias("tmin_n"),
-            F.max("tmax_b").over(Window.partitionBy("node", "feature")).alias("tmax_n"),
-            F.lead("first_value_b").over(bw).alias("next_bucket_value"),
-        )
-        joined = bucketed.join(offsets, ["node", "feature", "bucket"])
-        win = Window.partitionBy("node", "feature", "bucket").orderBy("value")
-        le = win.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        lt = win.rowsBetween(Window.unboundedPreceding, -1)
-        return joined.select(
-            *stats.columns,
-            *[(F.sum(c).over(le) + F.col(f"{c}_off")).alias(f"{c}_le") for c in cols],
-            *[(F.coalesce(F.sum(c).over(lt), F.lit(0.0)) + F.col(f"{c}_off")).alias(f"{c}_lt") for c in cols],
-            *[F.col(f"{c}_n") for c in cols],
-            "tmin_n",
-            "tmax_n",
-            F.coalesce(F.lead("value").over(win), F.col("next_bucket_value")).alias("next_value"),
-        )
-
-
-# Midpoint of a value and the next one. Adjacent doubles can round the
-# midpoint up to the next value; the value itself is kept then, so x <= t
-# still splits between them.
-_MIDPOINT = (
-    "CASE WHEN (value + next_value) / 2D = next_value THEN value "
-    "ELSE (value + next_value) / 2D END"
-)
-
-
-# Weighted errors of the two polarities of each classification stump rule,
-# from the class weights below (lt), at or below (le) and in the whole node (n).
-_STUMP_ERRORS = {
-    STUMP_ZERO_BELOW: ("A_lt + (B_n - B_lt)", "(A_n - A_le) + B_le"),
-    STUMP_COMPLEMENT: ("A_lt + (B_n - B_lt)", "(A_n - A_lt) + B_lt"),
-    STUMP_ONE_BELOW: ("B_lt + (A_n - A_lt)", "(B_n - B_le) + A_le"),
-}
-
-
-def _candidates(pref: DataFrame, kind: str) -> DataFrame:
-    """Score every candidate cut of ``kind``; adds threshold, polarity and criterion."""
+        return np.stack([weight * target, weight * (1 - target), target, np.ones_like(target)], axis=1)
+    return np.stack([weight, weight * target, weight * target * target, np.ones_like(target)], axis=1)
+
+
+def without_residue(kind: str, sums: np.ndarray) -> np.ndarray:
+    """Differences of sums, with exactly nothing where no row is left."""
+    sums[..., : SUMS - 1][sums[..., 3] < 0.5] = 0
+    if kind in CLASSIFICATION_KINDS:
+        sums[..., 0][sums[..., 2] < 0.5] = 0
+        sums[..., 1][sums[..., 3] - sums[..., 2] < 0.5] = 0
+    return sums
+
+
+def _ratio(top: np.ndarray, bottom: np.ndarray) -> np.ndarray:
+    return np.divide(top, bottom, out=np.full(np.broadcast(top, bottom).shape, np.nan), where=bottom != 0)
+
+
+def _impurity(one: np.ndarray, zero: np.ndarray) -> np.ndarray:
+    """Half the weighted Gini impurity of a side; an empty side has none."""
+    return np.nan_to_num(_ratio(one * zero, one + zero))
+
+
+def _between(left: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """Squared error that telling two sides apart removes."""
+    rest = total - left
+    apart = _ratio(left[..., 1], left[..., 0]) - _ratio(rest[..., 1], rest[..., 0])
+    return np.nan_to_num(_ratio(left[..., 0] * rest[..., 0], total[..., 0]) * apart * apart)
+
+
+def _spread(sums: np.ndarray) -> np.ndarray:
+    """Squared error around the mean."""
+    return np.maximum(0, sums[..., 2] - np.nan_to_num(_ratio(sums[..., 1] ** 2, sums[..., 0])))
+
+
+def cut_scores(kind: str, below: np.ndarray, upto: np.ndarray, total: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Score and polarity of a cut at a value, from the sums below it, up to it and of the whole node."""
     if kind in CLASS_STUMPS:
-        pos, neg = _STUMP_ERRORS[kind]
-        errors = pref.selectExpr(
-            "*",
-            f"try_divide({pos}, A_n + B_n) AS e_pos",
-            f"try_divide({neg}, A_n + B_n) AS e_neg",
-        ).selectExpr("*", f"e_neg < e_pos - {TIE}D AS use_neg")
-        return errors.selectExpr(
-            "*",
-            "true AS is_candidate",
-            "value AS threshold",
-            "CASE WHEN use_neg THEN -1 ELSE 1 END AS polarity",
-            "CASE WHEN use_neg THEN e_neg ELSE e_pos END AS criterion",
-        )
+        all_one, all_zero = total[..., 0], total[..., 1]
+        plus, minus = {
+            STUMP_ZERO_BELOW: (below[..., 0] + (all_zero - below[..., 1]), (all_one - upto[..., 0]) + upto[..., 1]),
+            STUMP_COMPLEMENT: (below[..., 0] + (all_zero - below[..., 1]), (all_one - below[..., 0]) + below[..., 1]),
+            STUMP_ONE_BELOW: (below[..., 1] + (all_one - below[..., 0]), (all_zero - upto[..., 1]) + upto[..., 0]),
+        }[kind]
+        plus, minus = _ratio(plus, all_one + all_zero), _ratio(minus, all_one + all_zero)
+        negative = minus < plus - TIE
+        score, polarity = np.where(negative, minus, plus), np.where(negative, -1, 1)
+    elif kind == GINI_TREE:
+        rest = total - upto
+        score = _ratio(_impurity(upto[..., 0], upto[..., 1]) + _impurity(rest[..., 0], rest[..., 1]), _impurity(total[..., 0], total[..., 1]))
+        polarity = np.zeros(score.shape, int)
+    else:
+        gain = _between(upto if kind == SSE_TREE else below, total)
+        score = np.clip(1 - _ratio(gain, _spread(total)), 0, None)
+        polarity = np.zeros(score.shape, int)
+    return np.where(np.isnan(score), UNDEFINED, score), polarity
 
+
+def least_inside(kind: str, below: np.ndarray, upto: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """A score that no cut inside a range falls below, from the sums before the range and up to its end."""
+    if kind in CLASS_STUMPS:
+        # Errors are linear in the sums, so the best order of the range's rows gives the bound.
+        first = below[..., 0] + total[..., 1] - upto[..., 1]
+        second = below[..., 1] + total[..., 0] - upto[..., 0]
+        return np.nan_to_num(_ratio(np.minimum(first, second), total[..., 0] + total[..., 1]))
     if kind == GINI_TREE:
-        # Weighted Gini of both children over that of the node: A*B/(A+B) is
-        # half the weighted Gini impurity of a node with class weights A, B.
-        children = (
-            "try_divide(A_le * B_le, A_le + B_le)"
-            " + try_divide((A_n - A_le) * (B_n - B_le), (A_n - A_le) + (B_n - B_le))"
-        )
-        crit = f"try_divide({children}, try_divide(A_n * B_n, A_n + B_n))"
-        return pref.selectExpr(
-            "*",
-            "next_value IS NOT NULL AS is_candidate",
-            f"{_MIDPOINT} AS threshold",
-            "CAST(NULL AS INT) AS polarity",
-            f"{crit} AS criterion",
-        )
-
-    if kind in (SSE_TREE, SSE_STUMP):
-        s = "le" if kind == SSE_TREE else "lt"
-        # Share of the node's squared error left after the cut: one minus the
-        # between-sides sum of squares over the node's sum of squares.
-        gain = (
-            f"try_divide(W_{s} * (W_n - W_{s}), W_n)"
-            f" * pow(try_divide(S_{s}, W_{s}) - try_divide(S_n - S_{s}, W_n - W_{s}), 2)"
-        )
-        about = "(Q_n - try_divide(S_n * S_n, W_n))"
-        crit = f"CASE WHEN tmin_n = tmax_n THEN 0D ELSE greatest(0D, 1D - try_divide({gain}, {about})) END"
-        if kind == SSE_TREE:
-            cand, thr = "next_value IS NOT NULL", _MIDPOINT
-        else:
-            cand, thr = "C_lt > 0", "value"
-        return pref.selectExpr(
-            "*",
-            f"{cand} AS is_candidate",
-            f"{thr} AS threshold",
-            "CAST(NULL AS INT) AS polarity",
-            f"{crit} AS criterion",
-        )
-    raise ValueError(f"unknown search kind {kind!r}")
-
-
-def best_splits(
-    rows: DataFrame,
-    kind: str,
-    target: Column,
-    weight: Column | None = None,
-    bucket_cuts: Column | None = None,
-) -> dict[int, NodeResult]:
-    """Run one search job and return the winner of every node present in ``rows``."""
-    classification = kind in CLASSIFICATION_KINDS
-    weight = weight if weight is not None else F.lit(1.0)
-    stats = exploded_stats(rows, target, weight, classification)
-    cols = ["A", "B", "C"] if classification else ["W", "S", "Q", "C"]
-    pref = _with_prefix_sums(stats, cols, bucket_cuts)
-    cand = _candidates(pref, kind)
-
-    side = "le" if kind in (GINI_TREE, SSE_TREE) else "lt"
-    payload_cols = ["node", "feature", "threshold", "polarity", "criterion", "is_candidate", "tmin_n", "tmax_n"]
-    payload_cols += [f"{c}_n" for c in cols] + [f"{c}_{side}" for c in cols]
-    # The winner of each (node, feature) is found on the partitioning the
-    # prefix sums already have, so no further shuffle is needed; at most
-    # nodes x features rows then reach the driver, which keeps one per node.
-    # A missing criterion (an undefined ratio) comes after every real one, and
-    # a value that is no candidate after those.
-    winners = (
-        cand.selectExpr(*payload_cols, "struct(value) AS at",
-                        "CASE WHEN is_candidate THEN coalesce(criterion, 2D) ELSE 3D END AS score")
-        .selectExpr("*", "min(score) OVER (PARTITION BY node, feature) AS least")
-        .where(f"score <= least + {TIE}D")
-        .selectExpr("*", "min(at) OVER (PARTITION BY node, feature) AS first")
-        .where("at = first")
-    )
-    by_node: dict[int, list[Any]] = {}
-    for row in winners.collect():
-        by_node.setdefault(int(row["node"]), []).append(row)
-    out: dict[int, NodeResult] = {}
-    for n, rows_of_node in by_node.items():
-        least = min(row["least"] for row in rows_of_node)
-        b = min((row for row in rows_of_node if row["least"] <= least + TIE), key=lambda row: row["feature"]).asDict()
-        total = {c: b[f"{c}_n"] for c in cols}
-        left = {c: b[f"{c}_{side}"] for c in cols}
-        right = {c: total[c] - left[c] for c in cols}
-        if classification:
-            pure = total["A"] == 0 or total["B"] == 0
+        # The impurity of both sides is concave in the sums on the left, so it is least at a corner.
+        corners = [_impurity(one, zero) + _impurity(total[..., 0] - one, total[..., 1] - zero)
+                   for one in (below[..., 0], upto[..., 0]) for zero in (below[..., 1], upto[..., 1])]
+        return np.nan_to_num(_ratio(np.min(corners, axis=0), _impurity(total[..., 0], total[..., 1])))
+    # The gain is the square of the targets' product with a step. Targets differ from their range's mean
+    # by vectors no longer than the range's own spread, and between means the gain is greatest at an edge.
+    inside = upto - below
+    reach = np.nan_to_num(_ratio(total[..., 0] * inside[..., 0], upto[..., 0] * (total[..., 0] - below[..., 0])))
+    edge = np.sqrt(np.maximum(_between(below, total), _between(upto, total)))
+    return np.clip(1 - np.nan_to_num(_ratio((edge + np.sqrt(_spread(inside) * reach)) ** 2, _spread(total))), 0, None)
+
+
+class Ranges:
+    """The value ranges of all features, numbered through. A range ends with its upper bound, which belongs to it."""
+
+    def __init__(self, bounds: list[np.ndarray], single: list[np.ndarray]):
+        self.bounds = bounds
+        sizes = np.array([len(b) for b in bounds], np.int64)
+        self.starts = np.cumsum(sizes) - sizes
+        self.size = int(sizes.sum())
+        self.feature = np.repeat(np.arange(len(bounds)), sizes)
+        self.last = np.repeat(self.starts + sizes - 1, sizes)
+        self.values = np.concatenate([np.zeros(0), *bounds])
+        # Ranges with a single value, their upper bound.
+        self.single = np.concatenate([np.zeros(0, bool), *single])
+        # Features with ranges of like number are summed up together; unused places point behind the last range.
+        self.groups = []
+        for width in sorted({1 << int(s - 1).bit_length() for s in sizes}):
+            members = np.flatnonzero((sizes <= width) & (2 * sizes > width))
+            place = self.starts[members][:, None] + np.arange(width)
+            self.groups.append(np.where(np.arange(width) < sizes[members][:, None], place, self.size))
+
+    def number(self, features: np.ndarray) -> np.ndarray:
+        """The range of each value of (rows, features)."""
+        return np.stack([np.minimum(np.searchsorted(b, features[:, f]), len(b) - 1) + self.starts[f] for f, b in enumerate(self.bounds)],
+                        axis=1).astype(np.int32)
+
+    def running(self, sums: np.ndarray) -> np.ndarray:
+        """Sums over each range and all earlier ones of its feature; ``sums`` is (nodes, ranges, SUMS)."""
+        padded = np.concatenate([sums, np.zeros_like(sums[:, :1])], axis=1)
+        for places in self.groups:
+            padded[:, places] = np.cumsum(padded[:, places], axis=2)
+        return padded[:, :-1]
+
+
+@dataclass
+class Split:
+    """The winning cut of a node: its feature and threshold, and the sums of the left side (x < t, or x <= t in trees)."""
+
+    feature: int
+    threshold: float
+    polarity: int
+    score: float
+    left: np.ndarray
+
+    def gain(self, node: np.ndarray) -> float:
+        """Squared error that the cut removes from its node, whose sums are given."""
+        return float(_between(self.left, node))
+
+
+@dataclass
+class Run:
+    """Neighbouring ranges of a feature, to be opened to their single values in one node."""
+
+    node: int
+    feature: int
+    first: int
+    last: int
+    before: np.ndarray
+    total: np.ndarray
+    rows: int
+
+
+def midpoint(value: float, following: float) -> float:
+    """Midpoint of two neighbours; the lower one where it would round up to the upper one."""
+    middle = (value + following) / 2.0
+    return value if middle == following else middle
+
+
+class NodeSearch:
+    """The search in one node: cuts that are known, and the runs of ranges that must be opened."""
+
+    def __init__(self, kind: str, ranges: Ranges, node: int, upto: np.ndarray, sums: np.ndarray, only: int | None):
+        first = ranges.starts[ranges.feature] == np.arange(ranges.size)
+        below = np.where(first[:, None], 0.0, np.roll(upto, 1, axis=0))
+        total = upto[ranges.last]
+        filled = sums[:, 3] > 0.5
+        if only is not None:
+            filled &= ranges.feature == only
+        more = total[:, 3] - upto[:, 3] > 0.5
+        score, polarity = cut_scores(kind, below, upto, total)
+        if kind in BETWEEN_VALUES:
+            cut = filled & more
         else:
-            pure = b["tmin_n"] == b["tmax_n"]
-        is_split = bool(b["is_candidate"])
-        out[n] = NodeResult(
-            node=n,
-            is_split=is_split,
-            feature=int(b["feature"]) if is_split else None,
-            threshold=float(b["threshold"]) if is_split else None,
-            polarity=b["polarity"] if is_split else None,
-            criterion=b["criterion"] if is_split else None,
-            total=total,
-            left=left if is_split else {},
-            right=right if is_split else {},
-            pure=pure,
-        )
-    return out
+            cut = filled & (below[:, 3] > 0.5) if kind == SSE_STUMP else filled
+        # The score at a range's edge is that of a real cut, also where its threshold isn't known yet.
+        best = np.min(score[cut], initial=np.inf)
+        floor = np.where(ranges.single, score, least_inside(kind, below, upto, total))
+        inner = filled if kind != SSE_STUMP else filled & (cut | ~ranges.single)
+        open_to = np.flatnonzero(np.where(ranges.single, cut, inner) & (floor <= best + 2 * TIE))
+        self.kind, self.cuts, self.runs = kind, [], []
+        needed: list[tuple[int, int]] = []
+        for at in open_to.tolist():
+            following = at
+            if kind in BETWEEN_VALUES and more[at]:
+                following = at + 1 + int(np.argmax(filled[at + 1 : ranges.last[at] + 1]))
+            if ranges.single[at] and ranges.single[following]:
+                value = float(ranges.values[at])
+                threshold = midpoint(value, float(ranges.values[following])) if kind in BETWEEN_VALUES else value
+                left = upto[at] if kind in BETWEEN_VALUES else below[at]
+                self.cuts.append(Split(int(ranges.feature[at]), threshold, int(polarity[at]), float(score[at]), left))
+            elif needed and needed[-1][1] >= at and ranges.feature[needed[-1][0]] == ranges.feature[at]:
+                needed[-1] = (needed[-1][0], following)
+            else:
+                needed.append((at, following))
+        for start, end in needed:
+            self.runs.append(Run(node, int(ranges.feature[start]), start, end, below[start], total[start], int(upto[end, 3] - below[start, 3])))
+
+    def winner(self, opened: list[Split]) -> Split | None:
+        """The best of the known and the opened cuts; None if the node has no cut."""
+        cuts = self.cuts + opened
+        if not cuts:
+            return None
+        least = min(cut.score for cut in cuts)
+        feature = min(cut.feature for cut in cuts if cut.score <= least + TIE)
+        own = [cut for cut in cuts if cut.feature == feature]
+        least = min(cut.score for cut in own)
+        return min((cut for cut in own if cut.score <= least + TIE), key=lambda cut: cut.threshold)
+
+
+def best_cuts(runs: list[tuple[str, Run]]):
+    """Finds each run's best cut in a stream of its values; rows (run, value, s0 to s3) must come sorted by run and value."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best: dict[int, tuple] = {}
+        held = np.zeros((0, 2 + SUMS))
+        running: dict[int, np.ndarray] = {}
+
+        def take(rows: np.ndarray, following: np.ndarray) -> None:
+            # ``following`` is the next value in the same run, NaN at its end.
+            for run in np.unique(rows[:, 0]).astype(int).tolist():
+                kind, spot = runs[run]
+                own = rows[:, 0] == run
+                sums = np.concatenate([running.get(run, spot.before)[None], rows[own, 2:]]).cumsum(axis=0)
+                running[run] = sums[-1]
+                below, upto, value, after = sums[:-1], sums[1:], rows[own, 1], following[own]
+                score, polarity = cut_scores(kind, below, upto, np.broadcast_to(spot.total, below.shape))
+                good = ~np.isnan(after) if kind in BETWEEN_VALUES else below[:, 3] > 0.5 if kind == SSE_STUMP else np.ones(len(value), bool)
+                if not good.any():
+                    continue
+                least = min(score[good].min(), best[run][0] if run in best else np.inf)
+                if run in best and best[run][0] <= least + TIE:
+                    continue
+                at = int(np.argmax(good & (score <= least + TIE)))
+                threshold = midpoint(value[at], after[at]) if kind in BETWEEN_VALUES else value[at]
+                best[run] = (float(score[at]), float(threshold), int(polarity[at]), *(upto if kind in BETWEEN_VALUES else below)[at].tolist())
+
+        for batch in batches:
+            rows = np.concatenate([held, np.stack([column.to_numpy() for column in batch.columns], axis=1)])
+            new = np.flatnonzero(np.concatenate([[True], (np.diff(rows[:, 0]) != 0) | (np.diff(rows[:, 1]) != 0)])) if len(rows) else np.zeros(0, int)
+            if not len(new):
+                continue
+            merged = np.concatenate([rows[new, :2], np.add.reduceat(rows[:, 2:], new, axis=0)], axis=1)
+            held = merged[-1:]
+            take(merged[:-1], np.where(merged[1:, 0] == merged[:-1, 0], merged[1:, 1], np.nan))
+        if len(held):
+            take(held, np.array([np.nan]))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(list(best), pa.int32()), pa.array([list(map(float, found)) for found in best.values()], pa.list_(pa.float64()))], ["run", "cut"])
+
+    return search
+
+
+def value_summary(values: np.ndarray, counts: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """At most ``most`` of sorted distinct values, each with the rows since the one before it."""
+    if len(values) <= most:
+        return values, counts
+    upto = np.cumsum(counts)
+    at = np.unique(np.searchsorted(upto, upto[-1] * np.arange(1, most + 1) / most))
+    return values[at], np.diff(upto[at], prepend=0)
+
+
+def range_bounds(values: np.ndarray, counts: np.ndarray, all_known: bool, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Upper bounds of a feature's ranges, and which of them hold a single value."""
+    if all_known and len(values) <= most:
+        return values, np.ones(len(values), bool)
+    bounds, _ = value_summary(values, counts, most // 2)
+    # A frequent value gets a range of its own.
+    frequent = values[counts * most > 2 * counts.sum()]
+    bounds = np.unique(np.concatenate([bounds, frequent, np.nextafter(frequent, -np.inf), [np.inf]]))
+    return bounds, np.isin(bounds, frequent)
 
 
 def quantile_cuts(rows: DataFrame, buckets: int, accuracy: int = 10000) -> DataFrame:
@@ -305,50 +323,3 @@ def quantile_cuts(rows: DataFrame, buckets: int, accuracy: int = 10000) -> DataF
         F.col("feature").cast("int").alias("feature"),
         F.posexplode("cuts").alias("k", "cut"),
     ).select("feature", (F.col("k") + 1).cast("int").alias("k"), "cut")
-
-
-def bucket_cut_column(cuts_by_feature: dict[int, list[float]]) -> Column:
-    """A column holding the sorted cut points of the current row's feature (empty if it has none)."""
-    pairs: list[Any] = []
-    for j, cuts in sorted(cuts_by_feature.items()):
-        pairs += [F.lit(int(j)), F.lit(sorted({float(c) for c in cuts}))]
-    empty = F.array().cast("array<double>")
-    if not pairs:
-        return empty
-    return F.coalesce(F.element_at(F.create_map(*pairs), F.col("feature").cast("int")), empty)
-
-
-# Training sets up to this many rows search every (node, feature) value window
-# in one task; larger ones switch to range-bucketed prefix sums.
-AUTO_BUCKET_ROWS = 4_000_000
-# Target rows per value range.
-ROWS_PER_RANGE = 1_000_000
-# Marker for "choose range buckets from the data".
-AUTO = "auto"
-
-
-def auto_range_cuts(rows: DataFrame, n_rows: int | None = None) -> Column | None:
-    """Value ranges for the exact bucketed search, or None when windows stay small.
-
-    A (node, feature) window holds at most as many values as there are rows,
-    so below ``AUTO_BUCKET_ROWS`` rows no range buckets are used. Above it,
-    about one range per ``ROWS_PER_RANGE`` rows is cut at approximate quantiles in one aggregation; the search stays exact,
-    and its per-task window shrinks by that factor.
-    """
-    n = rows.count() if n_rows is None else n_rows
-    if n < AUTO_BUCKET_ROWS:
-        return None
-    buckets = max(2, math.ceil(n / ROWS_PER_RANGE))
-    cuts: dict[int, list[float]] = {}
-    for r in quantile_cuts(rows, buckets, max(10_000, 10 * buckets)).collect():
-        cuts.setdefault(int(r["feature"]), []).append(float(r["cut"]))
-    return bucket_cut_column(cuts)
-
-
-def resolve_cuts(rows: DataFrame, bucket_cuts, n_rows: int | None = None) -> Column | None:
-    """``bucket_cuts`` as given, or chosen from ``rows`` when it is ``AUTO``."""
-    if isinstance(bucket_cuts, str):
-        if bucket_cuts != AUTO:
-            raise ValueError(f"unknown bucket setting {bucket_cuts!r}")
-        return auto_range_cuts(rows, n_rows)
-    return bucket_cuts

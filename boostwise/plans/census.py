@@ -58,14 +58,11 @@ def stump_adaboost(spark: SparkSession, folder: str):
             data, 10, learner="stump", stump_kind=S.STUMP_ZERO_BELOW,
             alpha_rule="floor", reweight="margin", vote="majority",
         )
-        try:
-            write_table(rows_frame(spark, model.curve, ADA_ROUND_SCHEMA), spark, "census_adaboost_stumps", "model")
-            model.predictions_path = write_table(
-                final.where("is_test").select(F.col("id").alias("record_id"), "label", "prediction"),
-                spark, "census_adaboost_stumps", "test_predictions",
-            )
-        finally:
-            final.unpersist()
+        write_table(rows_frame(spark, model.curve, ADA_ROUND_SCHEMA), spark, "census_adaboost_stumps", "model")
+        model.predictions_path = write_table(
+            final.where("is_test").select(F.col("id").alias("record_id"), "label", "prediction"),
+            spark, "census_adaboost_stumps", "test_predictions",
+        )
         return model
 
     return cached_model(spark, setting_key(folder, "census", "adaboost", "stump", 10, share=0.5), fit)
@@ -76,8 +73,7 @@ def gbm_stumps(spark: SparkSession, folder: str):
 
     def fit():
         data = D.census_prepared(spark, folder, standardize_all=True).split(0.3, SEED)
-        model, final = fit_gbm(data, 50, 0.1, learner="stump")
-        final.unpersist()
+        model, _ = fit_gbm(data, 50, 0.1, learner="stump")
         return model
 
     return cached_model(spark, setting_key(folder, "census", "gbm", "stump", 50, rate=0.1, share=0.3), fit)
@@ -106,9 +102,8 @@ def adaboost_trees_scaled(spark: SparkSession, folder: str) -> DataFrame:
 
     def fit():
         data = D.census_prepared(spark, folder, standardize_all=True).split(0.3, SEED)
-        model, final = fit_adaboost(data, 100, learner="tree", max_depth=3, alpha_rule="clip",
+        model, _ = fit_adaboost(data, 100, learner="tree", max_depth=3, alpha_rule="clip",
                                     reweight="margin", vote="any")
-        final.unpersist()
         return model
 
     model = cached_model(spark, setting_key(folder, "census", "adaboost", "tree", 100, 3, share=0.3), fit)
@@ -120,9 +115,8 @@ def adaboost_onehot(spark: SparkSession, folder: str) -> DataFrame:
 
     def fit():
         data = D.census_prepared(spark, folder, one_hot=True, drop_unknown=True, scale_numeric=True).split(0.3, SEED)
-        model, final = fit_adaboost(data, 50, learner="tree", max_depth=1, alpha_rule="guarded",
+        model, _ = fit_adaboost(data, 50, learner="tree", max_depth=1, alpha_rule="guarded",
                                     reweight="margin", vote="sign")
-        final.unpersist()
         return model
 
     model = cached_model(spark, setting_key(folder, "census", "adaboost_onehot", "tree", 50, 1, share=0.3), fit)
@@ -150,8 +144,7 @@ def gbm_onehot_trees(spark: SparkSession, folder: str) -> DataFrame:
 
     def fit():
         data = D.census_prepared(spark, folder, one_hot=True).split(0.5, SEED)
-        model, final = fit_gbm(data, 100, 0.1, learner="tree", max_depth=3)
-        final.unpersist()
+        model, _ = fit_gbm(data, 100, 0.1, learner="tree", max_depth=3)
         return model
 
     model = cached_model(spark, setting_key(folder, "census", "gbm_onehot", "tree", 100, 3, 0.1, 0.5), fit)
@@ -273,14 +266,14 @@ def stump_predict(spark: SparkSession, folder: str) -> DataFrame:
 def classification_tree(spark: SparkSession, folder: str) -> DataFrame:
     """Depth-3 weighted Gini tree on all prepared rows, weighted by the survey weight."""
     data = D.census_prepared(spark, folder, extra=("fnlwgt",)).df
-    tree, _ = grow_tree(data, S.GINI_TREE, 3, F.col("label").cast("double"), F.col("fnlwgt").cast("double"))
+    tree = grow_tree(data, S.GINI_TREE, 3, F.col("label").cast("double"), F.col("fnlwgt").cast("double"))
     return rows_frame(spark, tree.rows(), TREE_SCHEMA)
 
 
 def weighted_regression_tree(spark: SparkSession, folder: str) -> DataFrame:
     """Depth-2 weighted squared-error tree on the 0/1 income label, weighted by survey weight."""
     data = D.census_prepared(spark, folder, extra=("fnlwgt",)).df
-    tree, _ = grow_tree(data, S.SSE_TREE, 2, F.col("label").cast("double"), F.col("fnlwgt").cast("double"))
+    tree = grow_tree(data, S.SSE_TREE, 2, F.col("label").cast("double"), F.col("fnlwgt").cast("double"))
     return rows_frame(spark, tree.rows(), TREE_SCHEMA)
 
 

@@ -102,14 +102,12 @@ def census_prepared(
     ``one_hot`` puts the six numeric columns first, then one indicator per
     sorted value of each text column; ``drop_unknown`` first drops rows with
     '?' anywhere and ``scale_numeric`` z-scores the six numeric columns.
+    ``extra`` names further columns to keep; ``known`` is true for rows without '?'.
     """
-    clean = census_clean(read_table(spark, folder, "census_records"))
+    known = ~F.exists(F.array(*CENSUS_TEXT, "income"), lambda text: text == "?")
+    clean = census_clean(read_table(spark, folder, "census_records")).withColumn("known", known)
     if drop_unknown:
-        cond = None
-        for c in CENSUS_TEXT + ["income"]:
-            term = F.col(c) == F.lit("?")
-            cond = term if cond is None else (cond | term)
-        clean = clean.where(~cond)
+        clean = clean.where("known")
     if one_hot:
         if scale_numeric:
             clean = prep.standardize(clean, CENSUS_NUMERIC)

@@ -24,11 +24,8 @@ def _adaboost_trees_model(spark: SparkSession, folder: str):
         data = D.heart_prepared(spark, folder).split(0.5, SEED)
         model, final = fit_adaboost(data, 50, learner="tree", max_depth=4, alpha_rule="floor",
                                     reweight="margin", vote="majority")
-        try:
-            path = write_table(final.where("is_test").select(F.col("id").alias("exam_id"), "label", "prediction"),
-                               spark, "heart_adaboost_trees", "test_predictions")
-        finally:
-            final.unpersist()
+        path = write_table(final.where("is_test").select(F.col("id").alias("exam_id"), "label", "prediction"),
+                           spark, "heart_adaboost_trees", "test_predictions")
         return model, path
 
     return cached_model(spark, setting_key(folder, "heart", "adaboost", "tree", 50, 4, share=0.5), fit)
@@ -50,14 +47,11 @@ def _gbm_stumps_model(spark: SparkSession, folder: str):
     def fit():
         data = D.heart_prepared(spark, folder).split(0.5, SEED)
         model, final = fit_gbm(data, 10, 0.1, learner="stump")
-        try:
-            path = write_table(
-                final.where("is_test").select(F.col("id").alias("exam_id"), F.col("label").cast("int").alias("label"),
-                                              "score", "prediction"),
-                spark, "heart_gbm_stumps", "test_predictions",
-            )
-        finally:
-            final.unpersist()
+        path = write_table(
+            final.where("is_test").select(F.col("id").alias("exam_id"), F.col("label").cast("int").alias("label"),
+                                          "score", "prediction"),
+            spark, "heart_gbm_stumps", "test_predictions",
+        )
         return model, path
 
     return cached_model(spark, setting_key(folder, "heart", "gbm", "stump", 10, rate=0.1, share=0.5), fit)
@@ -80,8 +74,7 @@ def gbm_trees(spark: SparkSession, folder: str) -> DataFrame:
 
     def fit():
         data = D.heart_prepared(spark, folder).split(0.2, SEED)
-        model, final = fit_gbm(data, 100, 0.05, learner="tree", max_depth=2)
-        final.unpersist()
+        model, _ = fit_gbm(data, 100, 0.05, learner="tree", max_depth=2)
         return model
 
     model = cached_model(spark, setting_key(folder, "heart", "gbm", "tree", 100, 2, 0.05, 0.2), fit)

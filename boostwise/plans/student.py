@@ -3,8 +3,6 @@ admission-grade regressors, with their preparation steps and reports."""
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,10 +10,16 @@ from boostwise.operators import metrics as M
 from boostwise.operators import prep
 from boostwise.operators import search as S
 from boostwise.operators.boosting import (
+    BASE_COLUMNS,
     GBMModel,
+    GBMPlan,
+    Outputs,
+    RegressorPlan,
+    add_scores,
     fit_adaboost,
     fit_adaboost_regressor,
     fit_gbm,
+    fit_models,
     load_gbm,
     weighted_median,
 )
@@ -47,9 +51,8 @@ def adaboost_stumps(spark: SparkSession, folder: str) -> DataFrame:
 
     def fit():
         data = D.student_classification(spark, folder).split(0.5, SEED)
-        model, final = fit_adaboost(data, 100, learner="stump", stump_kind=S.STUMP_ZERO_BELOW,
+        model, _ = fit_adaboost(data, 100, learner="stump", stump_kind=S.STUMP_ZERO_BELOW,
                                     alpha_rule="floor", reweight="margin", vote="majority")
-        final.unpersist()
         return model
 
     model = cached_model(spark, setting_key(folder, "student", "adaboost", "stump", 100, share=0.5), fit)
@@ -63,9 +66,8 @@ def adaboost_trees(spark: SparkSession, folder: str) -> DataFrame:
 
     def fit():
         data = D.student_classification(spark, folder).split(0.5, SEED)
-        model, final = fit_adaboost(data, 100, learner="tree", max_depth=3, alpha_rule="clip",
+        model, _ = fit_adaboost(data, 100, learner="tree", max_depth=3, alpha_rule="clip",
                                     reweight="margin", vote="sign")
-        final.unpersist()
         return model
 
     model = cached_model(spark, setting_key(folder, "student", "adaboost", "tree", 100, 3, share=0.5), fit)
@@ -77,8 +79,7 @@ def gbm_stumps(spark: SparkSession, folder: str) -> DataFrame:
 
     def fit():
         data = D.student_classification(spark, folder).split(0.5, SEED)
-        model, final = fit_gbm(data, 100, 0.1, learner="stump")
-        final.unpersist()
+        model, _ = fit_gbm(data, 100, 0.1, learner="stump")
         return model
 
     model = cached_model(spark, setting_key(folder, "student", "gbm", "stump", 100, rate=0.1, share=0.5), fit)
@@ -92,8 +93,7 @@ def gbm_trees(spark: SparkSession, folder: str) -> DataFrame:
 
     def fit():
         data = D.student_classification(spark, folder).split(0.3, SEED)
-        model, final = fit_gbm(data, 50, 0.1, learner="tree", max_depth=1)
-        final.unpersist()
+        model, _ = fit_gbm(data, 50, 0.1, learner="tree", max_depth=1)
         return model
 
     model = cached_model(spark, setting_key(folder, "student", "gbm", "tree", 50, 1, 0.1, 0.3), fit)
@@ -130,11 +130,8 @@ def gbm_tree_regressor_model(spark: SparkSession, folder: str) -> tuple[GBMModel
         data = _regression_split(spark, folder, 0.2)
         model, final = fit_gbm(data, REGRESSOR_ROUNDS, REGRESSOR_RATE, learner="tree",
                                max_depth=REGRESSOR_DEPTH, class_threshold=None)
-        try:
-            path = write_table(final.where("is_test").select(F.col("id").alias("student_id"), "label", "score"),
-                               spark, "student_gbm_tree_regressor", "test_scores")
-        finally:
-            final.unpersist()
+        path = write_table(final.where("is_test").select(F.col("id").alias("student_id"), "label", "score"),
+                           spark, "student_gbm_tree_regressor", "test_scores")
         return model, path
 
     return cached_model(spark, ("student_gbm_tree_regressor", folder), fit)
@@ -169,38 +166,29 @@ def gbm_resume(spark: SparkSession, folder: str, stop_after: int = 40) -> DataFr
     store = output_path(spark, "student_gbm_resume", run_tag(), "model_rounds")
     _, first_state = fit_gbm(data, stop_after, REGRESSOR_RATE, learner="tree", max_depth=REGRESSOR_DEPTH,
                              class_threshold=None, store=store)
-    first_state.unpersist()
     saved = load_gbm(spark, store)
-    model, final = fit_gbm(data, REGRESSOR_ROUNDS, REGRESSOR_RATE, learner="tree", max_depth=REGRESSOR_DEPTH,
+    model, _ = fit_gbm(data, REGRESSOR_ROUNDS, REGRESSOR_RATE, learner="tree", max_depth=REGRESSOR_DEPTH,
                            class_threshold=None, resume=saved, store=store)
-    final.unpersist()
     return rows_frame(spark, model.curve, "round INT, train_mse DOUBLE, test_mse DOUBLE")
 
 
+def regressor_plans(update: str, rounds: int = REGRESSOR_ROUNDS, depth: int = REGRESSOR_DEPTH, rate: float = REGRESSOR_RATE, **rows) -> list:
+    """The two compared regressors: gradient boosting and AdaBoost with the given weight update."""
+    return [GBMPlan(rounds, rate, max_depth=depth, class_threshold=None, **rows), RegressorPlan(rounds, depth, update=update, **rows)]
+
+
 def _regressor_pair(spark: SparkSession, folder: str, share: float, update: str, job: str):
     def fit():
         data = _regression_split(spark, folder, share)
-        with ThreadPoolExecutor(max_workers=2) as pool:
-            gbm_job = pool.submit(fit_gbm, data, REGRESSOR_ROUNDS, REGRESSOR_RATE, learner="tree",
-                                  max_depth=REGRESSOR_DEPTH, class_threshold=None, keep_features=True)
-            ada_job = pool.submit(fit_adaboost_regressor, data, REGRESSOR_ROUNDS, REGRESSOR_DEPTH, update=update)
-            gbm, gbm_state = gbm_job.result()
-            ada, ada_state = ada_job.result()
-        try:
-            # The AdaBoost regressor is applied to the GBM's final rows as one
-            # projection, so both predictions sit side by side without a join.
-            test = gbm_state.where("is_test").select(
-                "id", "label", F.col("score").alias("gbm"), ada.prediction_column().alias("ada"),
-                *([ada.outputs_column().alias("outputs")] if update == "r2" else []),
-            )
-            path = write_table(test, spark, job, "test_predictions")
-            curves = [{"model": "gbm", "round": r["round"], "train_mse": r["train_mse"]} for r in gbm.curve]
-            curves += [{"model": f"ada_{update}", "round": r["round"], "train_mse": r["train_mse"]} for r in ada.curve]
-            write_table(rows_frame(spark, curves, "model STRING, round INT, train_mse DOUBLE"), spark, job, "training_curves")
-        finally:
-            gbm_state.unpersist()
-            ada_state.unpersist()
-        return {"predictions": path, "ada": ada}
+        gbm, ada = fit_models(data, regressor_plans(update))
+        voted = ada.on_batches()
+        test = add_scores(data.where("is_test").select(*BASE_COLUMNS), {
+            "gbm": gbm.on_batches().score, "ada": voted.predict, **({"outputs": Outputs(voted.forest)} if update == "r2" else {})})
+        path = write_table(test.drop("features", "is_test"), spark, job, "test_predictions")
+        curves = [{"model": "gbm", "round": r["round"], "train_mse": r["train_mse"]} for r in gbm.curve]
+        curves += [{"model": f"ada_{update}", "round": r["round"], "train_mse": r["train_mse"]} for r in ada.curve]
+        write_table(rows_frame(spark, curves, "model STRING, round INT, train_mse DOUBLE"), spark, job, "training_curves")
+        return {"predictions": path, "gbm": gbm, "ada": ada}
 
     family = "compare_regressors" if update == "exp" else "compare_regressors_r2"
     key = setting_key(folder, "student", family, "tree", REGRESSOR_ROUNDS, REGRESSOR_DEPTH, REGRESSOR_RATE, share)
@@ -249,11 +237,8 @@ def adaboost_r2_resampled(spark: SparkSession, folder: str) -> DataFrame:
     data = _regression_split(spark, folder, 0.2)
     model, final = fit_adaboost_regressor(data, REGRESSOR_ROUNDS, REGRESSOR_DEPTH, update="r2_resampled",
                                           resample_seed=SEED)
-    try:
-        test = final.where("is_test").select("label", "prediction")
-        report = M.regression_report(test, "label", "prediction").collect()
-    finally:
-        final.unpersist()
+    test = final.where("is_test").select("label", "prediction")
+    report = M.regression_report(test, "label", "prediction").collect()
     rows = [{"model": "ada_r2_resampled", "metric": r["metric"], "value": r["value"]} for r in report]
     rows.append({"model": "ada_r2_resampled", "metric": "rounds", "value": float(len(model.learners))})
     return rows_frame(spark, rows, "model STRING, metric STRING, value DOUBLE")
@@ -263,8 +248,7 @@ def gbm_stump_regressor(spark: SparkSession, folder: str) -> DataFrame:
     """Ten rounds of single-feature GBM stumps (previous qualification grade), nu 0.5, no split."""
     data = D.student_regression(spark, folder, feature="previous_qualification_grade").df.withColumn(
         "is_test", F.lit(False))
-    model, final = fit_gbm(data, 10, 0.5, learner="stump", class_threshold=None)
-    final.unpersist()
+    model, _ = fit_gbm(data, 10, 0.5, learner="stump", class_threshold=None)
     return rows_frame(spark, model.curve,
                       "round INT, threshold DOUBLE, left_value DOUBLE, right_value DOUBLE, train_mse DOUBLE")
 
@@ -292,8 +276,8 @@ def _full_tree(spark: SparkSession, folder: str):
     def fit():
         data = D.student_regression(spark, folder).df
         mean = data.agg(F.avg("label")).collect()[0][0]
-        tree, _ = grow_tree(data, S.SSE_TREE, 3, F.col("label").cast("double") - F.lit(mean),
-                            target_offset=mean)
+        tree = grow_tree(data, S.SSE_TREE, 3, F.col("label").cast("double") - F.lit(mean),
+                         target_offset=mean)
         return tree
 
     return cached_model(spark, ("student_regression_tree", folder), fit)

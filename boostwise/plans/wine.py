@@ -20,9 +20,8 @@ SEED = 42
 def adaboost_m1(spark: SparkSession, folder: str) -> DataFrame:
     """AdaBoost.M1 on one-below stumps for three rounds over all usable samples, no split."""
     data = D.wine_prepared(spark, folder).df.withColumn("is_test", F.lit(False))
-    model, final = fit_adaboost(data, 3, learner="stump", stump_kind=S.STUMP_ONE_BELOW,
+    model, _ = fit_adaboost(data, 3, learner="stump", stump_kind=S.STUMP_ONE_BELOW,
                                 alpha_rule="full", reweight="misses", vote="sign")
-    final.unpersist()
     return rows_frame(spark, model.curve,
                       "round INT, feature INT, threshold DOUBLE, polarity INT, error DOUBLE, alpha DOUBLE, train_error DOUBLE")
 
@@ -32,9 +31,8 @@ def adaboost_stumps(spark: SparkSession, folder: str) -> DataFrame:
 
     def fit():
         data = D.wine_prepared(spark, folder).split(0.5, SEED)
-        model, final = fit_adaboost(data, 10, learner="stump", stump_kind=S.STUMP_COMPLEMENT,
+        model, _ = fit_adaboost(data, 10, learner="stump", stump_kind=S.STUMP_COMPLEMENT,
                                     alpha_rule="smoothed", reweight="margin", vote="sign")
-        final.unpersist()
         return model
 
     model = cached_model(spark, setting_key(folder, "wine", "adaboost", "stump", 10, share=0.5), fit)
@@ -46,9 +44,8 @@ def adaboost_trees(spark: SparkSession, folder: str) -> DataFrame:
 
     def fit():
         data = D.wine_prepared(spark, folder).split(0.5, SEED)
-        model, final = fit_adaboost(data, 50, learner="tree", max_depth=2, alpha_rule="clip",
+        model, _ = fit_adaboost(data, 50, learner="tree", max_depth=2, alpha_rule="clip",
                                     reweight="margin", vote="sign")
-        final.unpersist()
         return model
 
     model = cached_model(spark, setting_key(folder, "wine", "adaboost", "tree", 50, 2, share=0.5), fit)
@@ -60,8 +57,7 @@ def gbm_stumps(spark: SparkSession, folder: str) -> DataFrame:
 
     def fit():
         data = D.wine_prepared(spark, folder).split(0.5, SEED)
-        model, final = fit_gbm(data, 10, 0.1, learner="stump")
-        final.unpersist()
+        model, _ = fit_gbm(data, 10, 0.1, learner="stump")
         return model
 
     model = cached_model(spark, setting_key(folder, "wine", "gbm", "stump", 10, rate=0.1, share=0.5), fit)
@@ -73,8 +69,7 @@ def gbm_trees(spark: SparkSession, folder: str) -> DataFrame:
 
     def fit():
         data = D.wine_prepared(spark, folder).split(0.5, SEED)
-        model, final = fit_gbm(data, 50, 0.1, learner="tree", max_depth=1)
-        final.unpersist()
+        model, _ = fit_gbm(data, 50, 0.1, learner="tree", max_depth=1)
         return model
 
     model = cached_model(spark, setting_key(folder, "wine", "gbm", "tree", 50, 1, 0.1, 0.5), fit)

@@ -1,14 +1,34 @@
-"""Session-level settings the jobs rely on: output location and lineage cuts."""
+"""What all jobs need of a session: where output goes, lineage cuts, and this package on every executor."""
 
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
+import zipfile
+from collections.abc import Callable
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.boostwise.outputDir"
 
+_shipped: set[str] = set()
+
+
+def map_batches(df: DataFrame, function: Callable, schema: str) -> DataFrame:
+    """``mapInArrow`` by a function that needs this package, which goes to the executors once for each application."""
+    context = df.sparkSession.sparkContext
+    if context.applicationId not in _shipped:
+        package = Path(__file__).resolve().parent
+        archive = os.path.join(tempfile.mkdtemp(prefix=f"{package.name}-"), f"{package.name}.zip")
+        with zipfile.ZipFile(archive, "w") as out:
+            for source in sorted(package.rglob("*.py")):
+                out.write(source, source.relative_to(package.parent))
+        context.addPyFile(archive)
+        _shipped.add(context.applicationId)
+    return df.mapInArrow(function, schema)
+
 
 def output_root(spark: SparkSession) -> str:
     """Folder that jobs write their tables under.

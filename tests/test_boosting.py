@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 import bruteforce as bf
-from boostwise.functions.hashing import unit_hash
 from boostwise.functions.stats import student_t_two_sided_p
 from boostwise.operators import search as S
-from boostwise.operators.boosting import _poisson_count, fit_adaboost, fit_adaboost_regressor, fit_gbm, weighted_median
+from boostwise.operators.boosting import Losses, RegressorPlan, fit_adaboost, fit_adaboost_regressor, fit_gbm, weighted_median
+from boostwise.operators.training import Forest, Measure, TrainingTable, train_together
 
 
 def dataset(spark, X, y, is_test, partitions=4):
@@ -78,7 +78,7 @@ def adaboost_loop(X, y, is_test, rounds, learner, depth, kind, rule, reweight, v
 def test_stump_adaboost_matches_loop(spark, kind, rule, reweight, vote):
     X, y, is_test = classification_data(3)
     model, final = fit_adaboost(dataset(spark, X, y, is_test), 4, learner="stump", stump_kind=kind,
-                                alpha_rule=rule, reweight=reweight, vote=vote, checkpoint_every=2)
+                                alpha_rule=rule, reweight=reweight, vote=vote)
     final.unpersist()
     want = adaboost_loop(X, y, is_test, 4, "stump", 1, kind, rule, reweight, vote)
     assert len(model.curve) == len(want)
@@ -92,7 +92,7 @@ def test_stump_adaboost_matches_loop(spark, kind, rule, reweight, vote):
 def test_tree_adaboost_matches_loop(spark, depth, rule, vote):
     X, y, is_test = classification_data(8, n=100)
     model, final = fit_adaboost(dataset(spark, X, y, is_test), 5, learner="tree", max_depth=depth,
-                                alpha_rule=rule, reweight="margin", vote=vote, checkpoint_every=3)
+                                alpha_rule=rule, reweight="margin", vote=vote)
     scored = {r["id"]: r["prediction"] for r in final.collect()}
     final.unpersist()
     want = adaboost_loop(X, y, is_test, 5, "tree", depth, None, rule, "margin", vote)
@@ -138,7 +138,7 @@ def gbm_loop(X, y, is_test, rounds, nu, learner, depth):
 @pytest.mark.parametrize("learner,depth", [("stump", 1), ("tree", 1), ("tree", 3)])
 def test_gbm_classifier_matches_loop(spark, learner, depth):
     X, y, is_test = classification_data(5, n=80)
-    model, final = fit_gbm(dataset(spark, X, y, is_test), 6, 0.3, learner=learner, max_depth=depth, checkpoint_every=4)
+    model, final = fit_gbm(dataset(spark, X, y, is_test), 6, 0.3, learner=learner, max_depth=depth)
     final.unpersist()
     want = gbm_loop(X, y.astype(float), is_test, 6, 0.3, learner, depth)
     for got, exp in zip(model.curve, want, strict=True):
@@ -163,7 +163,7 @@ def test_gbm_resume_continues_to_the_same_model(spark):
     whole, s1 = fit_gbm(data, 6, 0.2, learner="tree", max_depth=2)
     s1.unpersist()
     first, state = fit_gbm(data, 3, 0.2, learner="tree", max_depth=2, keep_features=True)
-    resumed, s2 = fit_gbm(data, 6, 0.2, learner="tree", max_depth=2, resume=first, resume_state=state)
+    resumed, s2 = fit_gbm(data, 6, 0.2, learner="tree", max_depth=2, resume=first)
     state.unpersist()
     s2.unpersist()
     assert [r["round"] for r in resumed.curve] == list(range(1, 7))
@@ -211,7 +211,7 @@ def test_adaboost_regressor_matches_loop(spark, update):
     X = rng.integers(0, 9, size=(90, 3)).astype(float)
     y = 50 + 4 * X[:, 0] - 3 * X[:, 2] + rng.normal(0, 2, 90)
     is_test = rng.uniform(size=90) < 0.3
-    model, final = fit_adaboost_regressor(dataset(spark, X, y, is_test), 4, 2, update=update, checkpoint_every=2)
+    model, final = fit_adaboost_regressor(dataset(spark, X, y, is_test), 4, 2, update=update)
     final.unpersist()
     want = regressor_loop(X, y, is_test, 4, 2, update)
     for got, exp in zip(model.curve, want, strict=True):
@@ -272,14 +272,34 @@ def test_gbm_stump_store_round_trips(spark, tmp_path):
     assert loaded.base == model.base
 
 
-@pytest.mark.parametrize("mean", [0.5, 5.0, 100.0, 250.0])
-def test_bootstrap_counts_have_the_mean_and_variance_of_poisson_draws(spark, mean):
-    n = 4000
-    uniform = lambda part: unit_hash(F.concat_ws(":", F.col("id").cast("string"), part.cast("string")), 7)
-    counts = spark.range(n).select(_poisson_count(F.lit(mean), uniform).alias("k"))
-    got = counts.agg(F.avg("k").alias("m"), F.var_samp("k").alias("v")).first()
-    assert abs(got["m"] - mean) < 5 * math.sqrt(mean / n)
-    assert abs(got["v"] - mean) < 5 * math.sqrt((mean + 2 * mean**2) / n)
+def test_bootstrap_draws_as_many_rows_as_there_are_by_weight(spark):
+    n = 3000
+    X = np.arange(n, dtype=float)[:, None]
+    y = np.where(np.arange(n) % 10 == 0, 100.0, 0.0)
+
+    def steps(table):
+        plan = RegressorPlan(1, update="r2_resampled", resample_seed=5)
+        one = np.ones(1)
+        # After one constant learner a row's weight is exp(-loss): rows labelled 100 weigh e times less.
+        forest = Forest(1)
+        forest.add({}, {1: 0.0})
+        state = Losses(0, "r2_resampled", 0.0, forest, one, 100 * one, 0 * one, -one, 0.0)
+        drawn = yield from plan.draw(table, 0, state, n, 1)
+
+        def count(rows):
+            label, counts = drawn.target(rows.training(0))
+            return np.array([np.nansum(counts), np.nansum(counts[label == 100.0])]), np.zeros(0)
+
+        first, _ = yield Measure(count)
+        again, _ = yield Measure(count)
+        assert (first == again).all()
+        return first
+
+    with TrainingTable(dataset(spark, X, y, np.zeros(n, bool)), [F.lit(True)], [F.lit(False)]) as table:
+        (total, rare), = train_together(table, [steps(table)])
+    assert total == n
+    share = 0.1 * math.exp(-1) / (0.1 * math.exp(-1) + 0.9)
+    assert abs(rare - n * share) < 5 * math.sqrt(n * share)
 
 
 def test_t_test_tail_on_huge_tables():

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 import bruteforce as bf
 from boostwise.operators import search as S
+from boostwise.operators import training
 from boostwise.operators.learners import fit_class_stump, fit_regression_stump, grow_tree
 
 
@@ -74,7 +75,7 @@ def _tree_rows(tree):
 def test_gini_tree_matches_bruteforce(spark, depth, seed):
     X, y = tie_heavy(seed, n=80, d=4, levels=6)
     w = np.random.default_rng(seed).uniform(0.5, 1.5, len(y))
-    tree, _ = grow_tree(frame(spark, X, y, w), S.GINI_TREE, depth, F.col("y"), F.col("w"))
+    tree = grow_tree(frame(spark, X, y, w), S.GINI_TREE, depth, F.col("y"), F.col("w"))
     want = bf.grow_tree(X, y, w, depth, "gini")
     got = _tree_rows(tree)
     assert set(got) == set(want)
@@ -90,7 +91,7 @@ def test_weighted_sse_tree_matches_bruteforce(spark, depth):
     X = rng.integers(0, 8, size=(70, 3)).astype(float)
     t = X[:, 0] - X[:, 2] + rng.normal(0, 0.5, 70)
     w = rng.uniform(0.2, 3.0, 70)
-    tree, _ = grow_tree(frame(spark, X, t, w), S.SSE_TREE, depth, F.col("y"), F.col("w"))
+    tree = grow_tree(frame(spark, X, t, w), S.SSE_TREE, depth, F.col("y"), F.col("w"))
     want = bf.grow_tree(X, t, w, depth, "sse")
     got = _tree_rows(tree)
     assert set(got) == set(want)
@@ -102,7 +103,7 @@ def test_weighted_sse_tree_matches_bruteforce(spark, depth):
 def test_tree_stops_at_pure_node_and_when_no_split_exists(spark):
     X = np.array([[0.0], [0.0], [1.0], [1.0]])
     y = np.array([0.0, 1.0, 1.0, 1.0])
-    tree, _ = grow_tree(frame(spark, X, y), S.GINI_TREE, 3, F.col("y"), F.col("w"))
+    tree = grow_tree(frame(spark, X, y), S.GINI_TREE, 3, F.col("y"), F.col("w"))
     got = _tree_rows(tree)
     # Root splits at 0.5; the left child cannot split (one value) and the right one is pure.
     assert got[1][:2] == (0, 0.5)
@@ -114,23 +115,38 @@ def test_tree_stops_at_pure_node_and_when_no_split_exists(spark):
 def test_tree_expression_scores_like_the_bruteforce_tree(spark):
     X, y = tie_heavy(21, n=60, d=3)
     df = frame(spark, X, y)
-    tree, _ = grow_tree(df, S.GINI_TREE, 3, F.col("y"), F.col("w"))
+    tree = grow_tree(df, S.GINI_TREE, 3, F.col("y"), F.col("w"))
     scored = {r["id"]: r["h"] for r in df.select("id", tree.to_column().alias("h")).collect()}
     want = bf.tree_predict(bf.grow_tree(X, y, np.ones(len(y)), 3, "gini"), X)
     assert [scored[i] for i in range(len(y))] == list(want)
 
 
-def test_bucketed_prefix_sums_give_the_exact_winner(spark):
+@pytest.mark.parametrize("kind", [S.STUMP_ZERO_BELOW, S.STUMP_COMPLEMENT, S.STUMP_ONE_BELOW])
+@pytest.mark.parametrize("ranges", [2, 6, 20])
+def test_opened_ranges_give_the_exact_stump(spark, monkeypatch, kind, ranges):
+    monkeypatch.setattr(S, "RANGES", ranges)
     rng = np.random.default_rng(5)
     X = rng.integers(0, 40, size=(120, 2)).astype(float)
+    X[::3, 0] = 7.0
     y = (X[:, 1] > 17).astype(float)
     y[::7] = 1 - y[::7]
-    df = frame(spark, X, y)
-    plain = fit_class_stump(df, S.STUMP_ZERO_BELOW, F.col("y"), F.col("w"))
-    cuts = S.bucket_cut_column({0: [10.0, 20.0, 30.0], 1: [5.0, 15.0, 25.0, 35.0]})
-    bucketed = fit_class_stump(df, S.STUMP_ZERO_BELOW, F.col("y"), F.col("w"), bucket_cuts=cuts)
-    assert (bucketed.feature, bucketed.threshold, bucketed.polarity) == (plain.feature, plain.threshold, plain.polarity)
-    assert bucketed.error == pytest.approx(plain.error)
+    w = rng.uniform(0.5, 2.0, 120)
+    got = fit_class_stump(frame(spark, X, y, w), kind, F.col("y"), F.col("w"))
+    j, t, p, e = bf.best_class_stump(X, y, w, kind)
+    assert (got.feature, got.threshold, got.polarity) == (j, t, p)
+    assert got.error == pytest.approx(e)
+
+
+@pytest.mark.parametrize("ranges", [2, 5, 16])
+def test_opened_ranges_give_the_exact_regression_stump(spark, monkeypatch, ranges):
+    monkeypatch.setattr(S, "RANGES", ranges)
+    rng = np.random.default_rng(8)
+    X = rng.normal(size=(150, 3)).round(2)
+    r = np.sin(X[:, 2]) + rng.normal(0, 0.3, 150)
+    got = fit_regression_stump(frame(spark, X, r), F.col("y"))
+    j, t, left, right = bf.best_regression_stump(X, r)
+    assert (got.feature, got.threshold) == (j, t)
+    assert (got.left_value, got.right_value) == (pytest.approx(left), pytest.approx(right))
 
 
 def test_search_result_does_not_depend_on_partitioning(spark):
@@ -141,15 +157,17 @@ def test_search_result_does_not_depend_on_partitioning(spark):
 
 
 @pytest.mark.parametrize("kind,criterion", [(S.GINI_TREE, "gini"), (S.SSE_TREE, "sse")])
-def test_bucketed_tree_search_matches_bruteforce(spark, kind, criterion):
-    # Cuts fall between, on and outside observed values, so some nodes see
-    # empty buckets and thresholds must bridge bucket edges.
+@pytest.mark.parametrize("ranges,values", [(2, 0), (5, 0), (5, 100_000), (12, 0)])
+def test_opened_ranges_give_the_exact_tree(spark, monkeypatch, kind, criterion, ranges, values):
+    # Nodes without rows in some ranges need thresholds that bridge them. Values are compared on the cluster, or on the driver.
+    monkeypatch.setattr(S, "RANGES", ranges)
+    monkeypatch.setattr(training, "MOST_VALUES", values)
     rng = np.random.default_rng(17)
     X = rng.integers(0, 30, size=(90, 3)).astype(float)
+    X[::4, 1] = 11.0
     y = ((X[:, 0] > 12) ^ (X[:, 1] > 20)).astype(float) if criterion == "gini" else X[:, 0] - 0.5 * X[:, 1]
     w = rng.uniform(0.5, 2.0, 90)
-    cuts = S.bucket_cut_column({0: [5.0, 12.0, 12.5, 40.0], 1: [-1.0, 20.0], 2: [15.0]})
-    tree, _ = grow_tree(frame(spark, X, y, w), kind, 3, F.col("y"), F.col("w"), bucket_cuts=cuts)
+    tree = grow_tree(frame(spark, X, y, w), kind, 3, F.col("y"), F.col("w"))
     want = bf.grow_tree(X, y, w, 3, criterion)
     got = _tree_rows(tree)
     assert set(got) == set(want)
@@ -158,18 +176,25 @@ def test_bucketed_tree_search_matches_bruteforce(spark, kind, criterion):
         assert got[n][2] == pytest.approx(v), n
 
 
-def test_automatic_ranges_only_for_large_inputs(spark):
-    X, y = tie_heavy(3)
-    assert S.auto_range_cuts(frame(spark, X, y)) is None
-    cuts = S.auto_range_cuts(frame(spark, X, y), n_rows=S.AUTO_BUCKET_ROWS)
-    got = fit_class_stump(frame(spark, X, y), S.STUMP_ONE_BELOW, F.col("y"), F.col("w"), bucket_cuts=cuts)
-    j, t, p, e = bf.best_class_stump(X, y, np.ones(len(y)), S.STUMP_ONE_BELOW)
-    assert (got.feature, got.threshold, got.polarity) == (j, t, p)
+@pytest.mark.parametrize("kind", [S.GINI_TREE, S.SSE_TREE, S.SSE_STUMP, *S.CLASS_STUMPS])
+def test_no_cut_inside_a_range_beats_its_bound(kind):
+    rng = np.random.default_rng(23)
+    for _ in range(300):
+        n = int(rng.integers(3, 25))
+        w = rng.uniform(0.1, 3, n)
+        t = rng.integers(0, 2, n).astype(float) if kind in S.CLASSIFICATION_KINDS else rng.normal(rng.normal(), 1, n)
+        running = np.concatenate([np.zeros((1, S.SUMS)), S.row_sums(kind in S.CLASSIFICATION_KINDS, t, w).cumsum(axis=0)])
+        start, end = sorted(rng.choice(n + 1, 2, replace=False))
+        bound = S.least_inside(kind, running[start], running[end], running[-1])
+        # Cuts between sorted rows, with every row a value of its own.
+        at = np.arange(start, end)
+        cuts = S.cut_scores(kind, running[at], running[at + 1], np.broadcast_to(running[-1], (len(at), S.SUMS)))[0]
+        assert bound <= cuts.min() + 1e-9
 
 
 def test_least_error_wins_by_however_little(spark):
     # Feature 0 leaves one row of tiny weight wrong; feature 1 leaves none.
     rows = [(0, [1.0, 1.0], 0, 1.0), (1, [2.0, 2.0], 1, 1.0), (2, [2.0, 1.0], 0, 3e-11)]
     data = spark.createDataFrame(rows, "node INT, features ARRAY<DOUBLE>, label INT, w DOUBLE").withColumn("node", F.lit(1))
-    best = S.best_splits(data, S.STUMP_ZERO_BELOW, F.col("label"), F.col("w"))[1]
+    best = fit_class_stump(data, S.STUMP_ZERO_BELOW, F.col("label"), F.col("w"))
     assert (best.feature, best.threshold, best.polarity) == (1, 2.0, 1)
