@@ -139,16 +139,20 @@ def mse_curve(spark: SparkSession, folder: str) -> DataFrame:
                       "round INT, mse DOUBLE")
 
 
-def gbm_onehot_trees(spark: SparkSession, folder: str) -> DataFrame:
-    """One-hot census features; 100 rounds of depth-3 squared-loss GBM trees, nu 0.1."""
+def onehot_model(spark: SparkSession, folder: str) -> tuple:
+    """100 rounds of depth-3 squared-loss GBM trees (nu 0.1) on one-hot features, and the raw column behind each feature."""
 
     def fit():
-        data = D.census_prepared(spark, folder, one_hot=True).split(0.5, SEED)
-        model, _ = fit_gbm(data, 100, 0.1, learner="tree", max_depth=3)
-        return model
+        prepared = D.census_prepared(spark, folder, one_hot=True)
+        model, _ = fit_gbm(prepared.split(0.5, SEED), 100, 0.1, learner="tree", max_depth=3)
+        return model, prepared.sources
+
+    return cached_model(spark, setting_key(folder, "census", "gbm_onehot", "tree", 100, 3, 0.1, 0.5), fit)
 
-    model = cached_model(spark, setting_key(folder, "census", "gbm_onehot", "tree", 100, 3, 0.1, 0.5), fit)
-    return rows_frame(spark, model.curve, GBM_TREE_ROUND_SCHEMA)
+
+def gbm_onehot_trees(spark: SparkSession, folder: str) -> DataFrame:
+    """One-hot census features; 100 rounds of depth-3 squared-loss GBM trees, nu 0.1."""
+    return rows_frame(spark, onehot_model(spark, folder)[0].curve, GBM_TREE_ROUND_SCHEMA)
 
 
 def _compare_key(folder: str) -> tuple:

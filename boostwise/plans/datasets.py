@@ -53,7 +53,10 @@ class Prepared:
 
     df: DataFrame
     feature_names: list[str]
+    #: Sorted values of each coded column, where they are few enough to keep.
     dictionary: dict[str, list] | None = None
+    #: The raw column that each feature comes from, where indicators stand for text.
+    sources: list[str] | None = None
 
     def split(self, test_share: float, seed: int = 42) -> DataFrame:
         return with_hash_split(self.df, "id", test_share, seed)
@@ -111,10 +114,11 @@ def census_prepared(
     if one_hot:
         if scale_numeric:
             clean = prep.standardize(clean, CENSUS_NUMERIC)
-        encoded, names = prep.one_hot_encode(clean.select("record_id", "y", *extra, *CENSUS_NUMERIC, *CENSUS_TEXT), CENSUS_TEXT)
+        values = prep.collect_dictionary(prep.ordinal_dictionary(clean, CENSUS_TEXT))
+        encoded, names = prep.one_hot_encode(clean.select("record_id", "y", *extra, *CENSUS_NUMERIC, *CENSUS_TEXT), CENSUS_TEXT, values)
         feature_cols = CENSUS_NUMERIC + names
         df = prep.assemble_features(encoded, "record_id", feature_cols, F.col("y"), extra)
-        return Prepared(df, feature_cols)
+        return Prepared(df, feature_cols, values, CENSUS_NUMERIC + [c for c in CENSUS_TEXT for _ in (values or {}).get(c, [])])
     dictionary = prep.collect_dictionary(prep.ordinal_dictionary(clean, CENSUS_TEXT))
     coded = prep.encode_with(clean, dictionary) if dictionary is not None else prep.ordinal_encode(clean, CENSUS_TEXT)
     if standardize_all:
@@ -132,6 +136,13 @@ def census_features(clean: DataFrame, dictionary: dict[str, list]) -> DataFrame:
 # ---------------------------------------------------------------- student
 
 
+def _coded(df: DataFrame, columns: list[str], numeric: bool = False) -> tuple[DataFrame, dict[str, list] | None]:
+    """The columns as codes, and their sorted values if these are few enough to keep."""
+    dictionary = prep.ordinal_dictionary(df, columns, numeric)
+    values = prep.collect_dictionary(dictionary)
+    return (prep.ordinal_encode(df, columns, numeric, dictionary) if values is None else prep.encode_with(df, values, numeric)), values
+
+
 def student_feature_columns(schema: T.StructType, include_target: bool) -> list[str]:
     skip = {"student_id"} if include_target else {"student_id", "target"}
     return [f.name for f in schema.fields if f.name not in skip]
@@ -143,9 +154,9 @@ def student_classification(spark: SparkSession, folder: str) -> Prepared:
     feats = student_feature_columns(raw.schema, include_target=False)
     kept = prep.keep_classes(raw, "target", list(STUDENT_CLASSES))
     kept = prep.drop_incomplete(kept, feats)
-    coded = prep.ordinal_encode(kept, STUDENT_TEXT)
+    coded, values = _coded(kept, STUDENT_TEXT)
     y = prep.label_map(F.col("target"), STUDENT_CLASSES)
-    return Prepared(prep.assemble_features(coded, "student_id", feats, y), feats)
+    return Prepared(prep.assemble_features(coded, "student_id", feats, y), feats, values)
 
 
 def student_regression(spark: SparkSession, folder: str, feature: str | None = None) -> Prepared:
@@ -162,8 +173,8 @@ def student_regression(spark: SparkSession, folder: str, feature: str | None = N
         return Prepared(prep.assemble_features(kept, "student_id", [feature], y), [feature])
     feats = [c for c in student_feature_columns(raw.schema, include_target=True) if c != "admission_grade"]
     filled = prep.nullable_as_token(kept, STUDENT_TARGET_TEXT)
-    coded = prep.ordinal_encode(filled, STUDENT_TARGET_TEXT)
-    return Prepared(prep.assemble_features(coded, "student_id", feats, y), feats)
+    coded, values = _coded(filled, STUDENT_TARGET_TEXT)
+    return Prepared(prep.assemble_features(coded, "student_id", feats, y), feats, values)
 
 
 # ---------------------------------------------------------------- heart
@@ -177,12 +188,13 @@ def heart_typed(raw: DataFrame) -> DataFrame:
     ])
 
 
-def heart_prepared(spark: SparkSession, folder: str) -> Prepared:
-    """Complete heart exams; y = 1 iff target > 0; cp, slope, thal coded in numeric order."""
+def heart_prepared(spark: SparkSession, folder: str, features: list[str] | None = None) -> Prepared:
+    """Complete heart exams; y = 1 iff target > 0; cp, slope, thal coded in numeric order. ``features`` names fewer columns."""
     typed = prep.drop_incomplete(heart_typed(read_table(spark, folder, "heart_exams")))
-    coded = prep.ordinal_encode(typed, HEART_CODED, numeric=True)
+    names = features or HEART_FEATURES
+    coded, values = _coded(typed, [c for c in HEART_CODED if c in names], numeric=True)
     y = prep.label_above(F.col("target"), 0)
-    return Prepared(prep.assemble_features(coded, "exam_id", HEART_FEATURES, y), list(HEART_FEATURES))
+    return Prepared(prep.assemble_features(coded, "exam_id", names, y), list(names), values)
 
 
 # ---------------------------------------------------------------- wine
@@ -197,10 +209,11 @@ def wine_valid(c: F.Column) -> F.Column:
     )
 
 
-def wine_prepared(spark: SparkSession, folder: str) -> Prepared:
-    """Classes 0 and 1 of the wine samples, usable vectors only."""
+def wine_prepared(spark: SparkSession, folder: str, all_classes: bool = False) -> Prepared:
+    """Classes 0 and 1 of the wine samples, or all three, usable vectors only."""
     raw = read_table(spark, folder, "wine_samples")
-    kept = prep.exclude_class(raw, "label", WINE_EXCLUDED_CLASS).where(wine_valid(F.col("features")))
+    chosen = raw.where(F.col("label").isin(0, 1, 2)) if all_classes else prep.exclude_class(raw, "label", WINE_EXCLUDED_CLASS)
+    kept = chosen.where(wine_valid(F.col("features")))
     df = kept.select(
         F.col("sample_id").alias("id"),
         F.col("features").cast("array<double>").alias("features"),

@@ -46,17 +46,20 @@ REGRESSOR_RATE = 0.1
 # ---------------------------------------------------------------- classifiers
 
 
-def adaboost_stumps(spark: SparkSession, folder: str) -> DataFrame:
-    """100 rounds of stump AdaBoost (zero-below stumps, floor rule, majority vote); writes the model."""
+def stump_model(spark: SparkSession, folder: str):
+    """100 rounds of stump AdaBoost (zero-below stumps, floor rule, majority vote), test share 0.5."""
 
     def fit():
         data = D.student_classification(spark, folder).split(0.5, SEED)
-        model, _ = fit_adaboost(data, 100, learner="stump", stump_kind=S.STUMP_ZERO_BELOW,
-                                    alpha_rule="floor", reweight="margin", vote="majority")
-        return model
+        return fit_adaboost(data, 100, learner="stump", stump_kind=S.STUMP_ZERO_BELOW,
+                            alpha_rule="floor", reweight="margin", vote="majority")[0]
+
+    return cached_model(spark, setting_key(folder, "student", "adaboost", "stump", 100, share=0.5), fit)
 
-    model = cached_model(spark, setting_key(folder, "student", "adaboost", "stump", 100, share=0.5), fit)
-    rounds = rows_frame(spark, model.curve, ADA_ROUND_SCHEMA)
+
+def adaboost_stumps(spark: SparkSession, folder: str) -> DataFrame:
+    """100 rounds of stump AdaBoost on graduate versus dropout; writes the model."""
+    rounds = rows_frame(spark, stump_model(spark, folder).curve, ADA_ROUND_SCHEMA)
     write_table(rounds, spark, "student_adaboost_stumps", "model")
     return rounds
 
@@ -177,7 +180,10 @@ def regressor_plans(update: str, rounds: int = REGRESSOR_ROUNDS, depth: int = RE
     return [GBMPlan(rounds, rate, max_depth=depth, class_threshold=None, **rows), RegressorPlan(rounds, depth, update=update, **rows)]
 
 
-def _regressor_pair(spark: SparkSession, folder: str, share: float, update: str, job: str):
+def regressor_pair(spark: SparkSession, folder: str, update: str) -> dict:
+    """Both regressors of a comparison and where their test predictions are; the R2 rule holds out half of the rows, the other a fifth."""
+    share, job = (0.5, "student_compare_regressors_r2") if update == "r2" else (0.2, "student_compare_regressors")
+
     def fit():
         data = _regression_split(spark, folder, share)
         gbm, ada = fit_models(data, regressor_plans(update))
@@ -206,19 +212,19 @@ def _regressor_report(spark: SparkSession, path: str, ada_name: str) -> DataFram
 
 def compare_regressors(spark: SparkSession, folder: str) -> DataFrame:
     """GBM against the exponential-reweighting AdaBoost regressor: test RMSE and R squared."""
-    pair = _regressor_pair(spark, folder, 0.2, "exp", "student_compare_regressors")
+    pair = regressor_pair(spark, folder, "exp")
     return _regressor_report(spark, pair["predictions"], "ada_exp")
 
 
 def compare_regressors_r2(spark: SparkSession, folder: str) -> DataFrame:
     """GBM against the weighted-mean AdaBoost.R2 regressor: test RMSE and R squared."""
-    pair = _regressor_pair(spark, folder, 0.5, "r2", "student_compare_regressors_r2")
+    pair = regressor_pair(spark, folder, "r2")
     return _regressor_report(spark, pair["predictions"], "ada_r2")
 
 
 def weighted_median_score(spark: SparkSession, folder: str) -> DataFrame:
     """The AdaBoost.R2 trees combined by weighted median beside their weighted mean."""
-    pair = _regressor_pair(spark, folder, 0.5, "r2", "student_compare_regressors_r2")
+    pair = regressor_pair(spark, folder, "r2")
     weights = pair["ada"].weights
     test = spark.read.parquet(pair["predictions"])
     return test.select(
