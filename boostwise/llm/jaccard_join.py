@@ -9,7 +9,8 @@ documents is posted last and hardly ever leads to a comparison.
 
 A list of near copies isn't expanded into all pairs. Its best connected member
 is compared with the others first; further pairs are compared only where they
-could still join two groups, so no link between groups is lost.
+could still join two groups and their sketches leave room for enough similarity,
+so no link between groups is lost.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boostwise.llm.components import components
@@ -30,6 +31,8 @@ from boostwise.llm.shared import Scratch, map_batches, read_table
 
 COUNTERS = 1 << 20
 BLOCK = 1 << 12
+#: Words of 64 bits in a set's sketch.
+SKETCH = 4
 #: Bytes of a text that are hashed at once.
 SPAN = 1 << 20
 SPACE = re.compile(rb"\s")
@@ -98,28 +101,37 @@ class Shingler:
         return total[np.concatenate(([True], total[1:] != total[:-1]))]
 
 
+def sketch(items: np.ndarray) -> list[int]:
+    """Bits that say whether an odd number of the set's shingles falls on them.
+
+    Two sketches differ in no more bits than the sets differ in shingles.
+    """
+    odd = np.bincount((items >> np.uint64(20)).astype(np.int64) % (64 * SKETCH), minlength=64 * SKETCH) % 2
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
+
+
 def counted_documents(docs: DataFrame, shingle: int) -> DataFrame:
-    """One row for each document with its set size and set fingerprint, and blocks of the shingle counters of each task."""
+    """One row for each document with its set size, fingerprint and sketch, and blocks of the shingle counters of each task."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles, counters = Shingler(shingle), np.zeros(COUNTERS, np.uint32)
-        names = ["doc_id", "n", "print", "block", "counts"]
-        kinds = [pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.list_(pa.int64())]
+        names = ["doc_id", "n", "print", "sketch", "block", "counts"]
+        kinds = [pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.int32(), pa.list_(pa.int64())]
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 found = shingles(text.as_py())
                 np.add.at(counters, (found >> np.uint64(44)).astype(np.int64), np.uint32(1))
-                rows.append((doc_id, len(found), hashlib.blake2b(found.tobytes(), digest_size=16).digest(), None, None))
+                rows.append((doc_id, len(found), hashlib.blake2b(found.tobytes(), digest_size=16).digest(), sketch(found), None, None))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
         for block in range(COUNTERS // BLOCK):
             part = counters[block * BLOCK : (block + 1) * BLOCK]
             if part.any():
-                yield pa.RecordBatch.from_arrays([pa.array([c], k) for c, k in zip((None, None, None, block, part.tolist()), kinds)], names)
+                yield pa.RecordBatch.from_arrays([pa.array([c], k) for c, k in zip((None, None, None, None, block, part.tolist()), kinds)], names)
 
     return map_batches(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text"), count,
-                       "doc_id bigint, n bigint, print binary, block int, counts array<bigint>")
+                       "doc_id bigint, n bigint, print binary, sketch array<bigint>, block int, counts array<bigint>")
 
 
 def shingle_counters(counted: DataFrame) -> np.ndarray:
@@ -222,7 +234,7 @@ def similar_groups(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     scratch = Scratch(spark, "jaccard-join")
     counted = scratch.save(counted_documents(docs, shingle), "counted")
     # Equal sets are one class, named by its smallest doc_id.
-    rows = counted.where("n is not null").select("doc_id", "n", "print")
+    rows = counted.where("n is not null").select("doc_id", "n", "print", "sketch")
     classes = rows.where("n > 0").groupBy("print").agg(F.min("doc_id").alias("class"))
     copies = (rows.where("n > 0 and doc_id is not null").join(classes, "print")
               .select(F.col("doc_id").alias("a"), F.col("class").alias("b")).where("a <> b"))
@@ -230,15 +242,23 @@ def similar_groups(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     posted = postings(docs, shingle, percent, shingle_counters(counted)).where("doc is not null")
     members = posted.join(copies.select(F.col("a").alias("doc")), "doc", "left_anti").distinct()
     shared = members.groupBy("key").agg(F.count("*").alias("length")).where("length > 1").select("key")
-    lists = scratch.save(members.join(shared, "key"), "lists")
+    # An id that stands for several texts has no sketch.
+    sketches = (rows.groupBy(F.col("doc_id").alias("doc")).agg(F.min("sketch").alias("least"), F.max("sketch").alias("most"))
+                .select("doc", F.when(F.col("least") == F.col("most"), F.col("least")).alias("sketch")))
+    lists = scratch.save(members.join(shared, "key").join(sketches, "doc"), "lists")
 
     # First, each list's member with most lists is compared with the others.
-    close = lambda one, other: (100 * F.least(one, other) >= percent * F.greatest(one, other))
+    def close(one: str, other: str) -> Column:
+        """Whether two sets may be similar: by their sizes, and by the shingles that only one of them has, of which their sketches show some."""
+        n, m = F.col(f"{one}n"), F.col(f"{other}n")
+        apart = sum(F.bit_count(F.get(f"{one}sketch", F.lit(w)).bitwiseXOR(F.get(f"{other}sketch", F.lit(w)))) for w in range(SKETCH))
+        return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * F.coalesce(apart, F.lit(0)) <= (100 - percent) * (n + m))
+
     degree = lists.groupBy("doc").agg(F.count("*").alias("degree"))
     hubs = (lists.join(degree, "doc").groupBy("key")
-            .agg(F.max(F.struct("degree", (-F.col("doc")).alias("minus"), "n")).alias("hub"))
-            .select("key", (-F.col("hub.minus")).alias("hub"), F.col("hub.n").alias("hub_n")))
-    spokes = scratch.save(lists.join(hubs, "key").where((F.col("doc") != F.col("hub")) & close(F.col("n"), F.col("hub_n")))
+            .agg(F.max(F.struct("degree", (-F.col("doc")).alias("minus"), "n", "sketch")).alias("hub"))
+            .select("key", (-F.col("hub.minus")).alias("hub"), F.col("hub.n").alias("hub_n"), F.col("hub.sketch").alias("hub_sketch")))
+    spokes = scratch.save(lists.join(hubs, "key").where((F.col("doc") != F.col("hub")) & close("", "hub_"))
                           .select(F.col("hub").alias("a"), F.col("doc").alias("b")).distinct(), "spokes")
     links = scratch.save(similar_pairs(spokes, docs, shingle, percent), "links")
 
@@ -248,12 +268,14 @@ def similar_groups(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     sizes = grouped.groupBy("key", "root").agg(F.count("*").alias("members"))
     main = sizes.groupBy("key").agg(F.max(F.struct("members", "root")).alias("main"), F.count("*").alias("groups"))
     mixed_lists = grouped.join(main.where("groups > 1").select("key", F.col("main.root").alias("main")), "key")
-    outside = mixed_lists.where("root <> main").select("key", F.col("doc").alias("x"), F.col("n").alias("x_n"), F.col("root").alias("x_root"))
-    across = (outside.join(mixed_lists, "key").where((F.col("root") != F.col("x_root")) & close(F.col("n"), F.col("x_n")))
-              .select(F.greatest("doc", "x").alias("a"), F.least("doc", "x").alias("b")).distinct())
+    outside = mixed_lists.where("root <> main").select("key", *[F.col(c).alias(f"x_{c}") for c in ("doc", "n", "root", "sketch")])
+    across = (outside.join(mixed_lists, "key").where((F.col("root") != F.col("x_root")) & close("", "x_"))
+              .select(F.greatest("doc", "x_doc").alias("a"), F.least("doc", "x_doc").alias("b")).distinct())
     tested = spokes.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     further = scratch.save(across.join(tested, ["a", "b"], "left_anti"), "across")
-    more = similar_pairs(further, docs, shingle, percent)
+    more = scratch.save(similar_pairs(further, docs, shingle, percent), "more")
+    for name in ("lists", "spokes", "links", "across"):
+        scratch.drop(name)
 
     final = components(roots.toDF("a", "b").union(more).union(copies), scratch, "last")
     return (rows.join(final.withColumnRenamed("node", "doc_id"), "doc_id", "left")

@@ -12,7 +12,9 @@ import json
 import os
 import re
 
-CACHED_PARTS = 1_000_000
+#: Bytes that each table of known parts or words may take, and what an entry takes beside its text and ids.
+CACHED_BYTES = 24 << 20
+ENTRY_BYTES = 180
 UNEVEN_SPACE = re.compile(r" \s")
 PARTS = re.compile(r"\s*\S+|\s+")
 #: The word pattern that a byte-level pre-tokenizer uses when its file names none.
@@ -34,12 +36,17 @@ class PartTable(dict):
 
     def __init__(self, encoder: "TextEncoder", lead: str):
         super().__init__()
-        self.encoder, self.lead = encoder, lead
+        self.encoder, self.lead, self.held = encoder, lead, 0
 
     def __missing__(self, part: str) -> bytes:
-        if len(self) >= CACHED_PARTS:
+        coded = self.encoder.encode_part(self.lead + part)
+        size = ENTRY_BYTES + len(part) + len(coded)
+        if self.held + size > CACHED_BYTES:
             self.clear()
-        coded = self[part] = self.encoder.encode_part(self.lead + part)
+            self.held = 0
+        if size <= CACHED_BYTES:
+            self[part] = coded
+            self.held += size
         return coded
 
 
@@ -60,6 +67,7 @@ class TextEncoder:
         self.space = chr(self.letters[32])
         self.id_bytes = [n.to_bytes(4, "little") for n in range(tokenizer.get_vocab_size())]
         self.word_ids: dict[str, bytes] = {}
+        self.held = 0
         self.opening, self.after_space = PartTable(self, ""), PartTable(self, " ")
 
     def encode_part(self, part: str) -> bytes:
@@ -69,13 +77,18 @@ class TextEncoder:
         return b"".join([known[w] if w in known else self.encode_word(w) for w in self.words.findall(part)])
 
     def encode_word(self, word: str) -> bytes:
-        if len(self.word_ids) >= CACHED_PARTS:
-            self.word_ids.clear()
         if word.isascii() and word.isprintable():
             spelled = word.replace(" ", self.space)
         else:
             spelled = word.encode().decode("latin-1").translate(self.letters)
-        coded = self.word_ids[word] = b"".join([self.id_bytes[t.id] for t in self.model.tokenize(spelled)])
+        coded = b"".join([self.id_bytes[t.id] for t in self.model.tokenize(spelled)])
+        size = ENTRY_BYTES + len(word) + len(coded)
+        if self.held + size > CACHED_BYTES:
+            self.word_ids.clear()
+            self.held = 0
+        if size <= CACHED_BYTES:
+            self.word_ids[word] = coded
+            self.held += size
         return coded
 
     def encode(self, text: str | None) -> bytes:
