@@ -240,12 +240,12 @@ def similar_groups(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
               .select(F.col("doc_id").alias("a"), F.col("class").alias("b")).where("a <> b"))
 
     posted = postings(docs, shingle, percent, shingle_counters(counted)).where("doc is not null")
-    members = posted.join(copies.select(F.col("a").alias("doc")), "doc", "left_anti").distinct()
+    members = posted.join(copies.select(F.col("a").alias("doc")), "doc", "left_anti")
     shared = members.groupBy("key").agg(F.count("*").alias("length")).where("length > 1").select("key")
     # An id that stands for several texts has no sketch.
     sketches = (rows.groupBy(F.col("doc_id").alias("doc")).agg(F.min("sketch").alias("least"), F.max("sketch").alias("most"))
                 .select("doc", F.when(F.col("least") == F.col("most"), F.col("least")).alias("sketch")))
-    lists = scratch.save(members.join(shared, "key").join(sketches, "doc"), "lists")
+    lists = scratch.save(members.join(shared, "key").distinct().join(sketches, "doc"), "lists")
 
     # First, each list's member with most lists is compared with the others.
     def close(one: str, other: str) -> Column:
