@@ -2,38 +2,16 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
-import zipfile
-from collections.abc import Callable
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boostwise.runtime import ensure_checkpoint_dir
+from boostwise.runtime import ensure_checkpoint_dir, map_batches
 
 BROADCAST_BYTES = 64 << 20
 
 
-_shipped: set[str] = set()
-
-
-def map_batches(df: DataFrame, function: Callable, schema: str) -> DataFrame:
-    """``mapInArrow`` by a function that needs this package, which goes to the executors once for each application."""
-    context = df.sparkSession.sparkContext
-    if context.applicationId not in _shipped:
-        package = Path(__file__).resolve().parents[1]
-        archive = os.path.join(tempfile.mkdtemp(prefix=f"{package.name}-"), f"{package.name}.zip")
-        with zipfile.ZipFile(archive, "w") as out:
-            for source in sorted(package.rglob("*.py")):
-                out.write(source, source.relative_to(package.parent))
-        context.addPyFile(archive)
-        _shipped.add(context.applicationId)
-    return df.mapInArrow(function, schema)
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
