@@ -22,7 +22,6 @@ from pyspark.sql import types as T
 from boostwise.functions.alpha import EPS, alpha_for
 from boostwise.operators import search as S
 from boostwise.operators.learners import (
-    ClassStump,
     RegressionStump,
     Tree,
     as_tree,

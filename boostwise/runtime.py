@@ -64,18 +64,3 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 def run_tag() -> str:
     return uuid.uuid4().hex[:12]
-
-
-def spread(df: DataFrame, key: str | None = None) -> DataFrame:
-    """Spread a frame over the cluster before it is cached for iterative work.
-
-    Small inputs often arrive as one file and one row group, which would put
-    every boosting round on a single task. A frame with fewer partitions than
-    the default parallelism is hash-partitioned by its key; a larger one is
-    left as it is.
-    """
-    spark = df.sparkSession
-    target = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, key) if key else df.repartition(target)
