@@ -28,10 +28,12 @@ ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"
 #: Elements whose content isn't markup.
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "svg"}
 #: Elements that hold no part of an article.
-ASIDE = {"nav", "header", "footer", "aside", "form", "head", "menu", "dialog", "button", "select", "figcaption"}
+ASIDE = {"nav", "header", "footer", "aside", "form", "head", "menu", "dialog", "button", "select"}
 #: Elements that can hold an article.
 CONTAINERS = {"body", "main", "article", "section", "div", "td", "ul", "ol", "dl", "table", "center"}
-BLOCKS = CONTAINERS | ASIDE | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "tr", "th", "blockquote", "pre", "hr", "figure", "address", "html"}
+BLOCKS = CONTAINERS | ASIDE | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "tr", "th", "blockquote", "pre", "hr", "figure", "figcaption", "address", "html"}
+#: Blocks without containers of their own that a name like "advert" sets aside; headings and table rows are often named "header".
+NAMED_BLOCKS = {"p", "li", "dt", "dd", "blockquote", "figure", "address"}
 ASIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu|breadcrumbs?|sidebar|widget|footer|header|masthead|cookies?|consent|"
     r"notice|popup|modal|newsletter|subscribe|share|sharing|social|related|recommended|comments?|replies|disqus|pagination|pager|login|search)(?:$|[\s_-])", re.I)
@@ -85,12 +87,14 @@ def page_blocks(page: str | None) -> list[Block]:
     page = page or ""
     open_tags: list[tuple[str, str, bool, tuple[int, ...]]] = []
     blocks, around, named, pieces, at = [], [], [], [], 0
+    # The open block that its name sets aside, and the number of containers around it.
+    marked: tuple[str, int] | None = None
 
     def close() -> None:
         if pieces:
             text = " ".join(html.unescape("".join(pieces)).split())
             if text:
-                blocks.append(Block(tuple(name for _, name, _, _ in open_tags), bool(open_tags) and open_tags[-1][2], text))
+                blocks.append(Block(tuple(name for _, name, _, _ in open_tags), marked is not None or bool(open_tags) and open_tags[-1][2], text))
                 around.append(open_tags[-1][3] if open_tags else ())
             pieces.clear()
 
@@ -107,17 +111,27 @@ def page_blocks(page: str | None) -> list[Block]:
             pieces.append(" ")
         elif tag in BLOCKS:
             close()
+            # A paragraph ends where the next block begins, others where their like begins or ends.
+            if marked and (marked[0] == "p" or marked == (tag, len(open_tags))):
+                marked = None
+            if tag in NAMED_BLOCKS and not match[1] and not marked and generalised(tag, match[3])[1]:
+                marked = tag, len(open_tags)
             if tag in CONTAINERS or tag in ASIDE:
                 if not match[1]:
                     name, beside = generalised(tag, match[3])
                     aside, places = open_tags[-1][2:] if open_tags else (False, ())
-                    if beside and not aside and tag not in ASIDE:
+                    # An article's own header holds its title.
+                    titled = tag == "header" and any(t == "article" for t, _, _, _ in open_tags)
+                    outside = tag in ASIDE and not titled
+                    if beside and not aside and not outside and not titled:
                         places = (*places, len(named))
                         named.append((*(n for _, n, _, _ in open_tags), name))
-                    open_tags.append((tag, name, aside or tag in ASIDE, places))
+                    open_tags.append((tag, name, aside or outside, places))
                 elif any(t == tag for t, _, _, _ in open_tags):
                     while open_tags.pop()[0] != tag:
                         pass
+                    if marked and len(open_tags) < marked[1]:
+                        marked = None
     pieces.append(page[at:])
     close()
     return without_named(blocks, around, named) if named else blocks

@@ -174,6 +174,33 @@ def test_main_text_is_the_whole_article(inner):
     assert html_text.main_text(html_text.page_blocks("<body><nav>Menu</nav><div><h1>Title</h1><div><p>One two three<p>Four</div></div></body>"), None) == want
 
 
+@pytest.mark.parametrize("inner, want", [
+    ("<header><h1>Title</h1></header><p>One</p>", "Title\nOne"),
+    ("<figure><img src=x><figcaption>A hill</figcaption></figure><p>One</p>", "A hill\nOne"),
+    ("<p>One</p><p class='advert'>Buy <b>now</b><p>Two</p><p class=share>Share this</p>Three", "One\nTwo\nThree"),
+    ("<ul><li>One</li><li class='promo'>Buy<ul><li>this</li></ul>now</li><li>Two</li></ul>", "One\nTwo"),
+    ("<div><p>One</p><blockquote class='sponsored ad'><p>Buy</p></div>Two", "One\nTwo"),
+    ("<h2 class='section-header'>Part</h2><p>One</p>", "Part\nOne"),
+])
+def test_articles_keep_titles_and_captions_but_no_adverts(inner, want):
+    page = f"<body><header>Site</header><article>{inner}</article><footer>Legal</footer></body>"
+    assert html_text.main_text(html_text.page_blocks(page), None) == want
+
+
+def test_pages_of_a_host_vote_on_the_path_of_their_text(spark):
+    """Made-up pages: on the last one a long list outweighs the text, unless the host's other pages have their say."""
+    page = "<body><nav>Menu</nav><div class='text{n}'><p>{text}</p></div><div class='log'>{log}</div></body>"
+    rows = [(n, "http://a.example/" + str(n), page.format(n=n, text="word " * 50, log="x")) for n in range(9)]
+    odd = page.format(n=9, text="short text", log="entry " * 20)
+    rows += [(9, "http://A.example/9", odd), (10, "http://b.example/", odd), (11, None, None), (11, None, "")]
+    got = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    texts = {r["page_id"]: r["text"] for r in got}
+    assert len(got) == len(rows) and all(r["n_chars"] == len(r["text"]) for r in got)
+    assert texts[9] == "short text" and texts[10] == ("entry " * 20).strip() and texts[11] == ""
+    assert texts[0] == ("word " * 50).strip()
+
+
+
 @pytest.mark.parametrize("opening", [
     '<body class="has-sidebar"><div>', '<body><div class="comments-open">', '<body><div id="content-with-sidebar">', '<body><article class="no-sidebar">'])
 def test_names_of_wrappers_do_not_empty_a_page(opening):
