@@ -178,7 +178,7 @@ def postings(docs: DataFrame, shingle: int, percent: int, counters: np.ndarray)
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles, rank = Shingler(shingle), ranks.value
         for batch in batches:
-            keys, owners, sizes = [], [], []
+            keys, owners = [], []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 found = shingles(text.as_py())
                 size = len(found)
@@ -192,15 +192,11 @@ def postings(docs: DataFrame, shingle: int, percent: int, counters: np.ndarray)
                 if size >= least_overlap(boundary, percent):
                     rarest = np.lexsort((found, rank[(found >> np.uint64(44)).astype(np.int64)]))
                     keys.append(found[rarest[: size - least + 1]])
-                posted = sum(map(len, keys[before:]))
-                owners.append(np.full(posted, doc_id))
-                sizes.append(np.full(posted, size))
+                owners.append(np.full(sum(map(len, keys[before:])), doc_id))
             if keys:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(owners)), pa.array(np.concatenate(sizes))],
-                    ["key", "doc", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(owners))], ["key", "doc"])
 
-    return map_batches(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text"), post, "key bigint, doc bigint, n bigint")
+    return map_batches(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text"), post, "key bigint, doc bigint")
 
 
 def similar_pairs(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
@@ -242,9 +238,10 @@ def similar_groups(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     posted = postings(docs, shingle, percent, shingle_counters(counted)).where("doc is not null")
     members = posted.join(copies.select(F.col("a").alias("doc")), "doc", "left_anti")
     shared = members.groupBy("key").agg(F.count("*").alias("length")).where("length > 1").select("key")
-    # An id that stands for several texts has no sketch.
-    sketches = (rows.groupBy(F.col("doc_id").alias("doc")).agg(F.min("sketch").alias("least"), F.max("sketch").alias("most"))
-                .select("doc", F.when(F.col("least") == F.col("most"), F.col("least")).alias("sketch")))
+    # An id that stands for several texts has neither size nor sketch, and is compared in full.
+    described = F.struct("n", "sketch")
+    sketches = (rows.groupBy(F.col("doc_id").alias("doc")).agg(F.min(described).alias("least"), F.max(described).alias("most"))
+                .select("doc", F.when(F.col("least") == F.col("most"), F.col("least")).alias("only")).select("doc", "only.n", "only.sketch"))
     lists = scratch.save(members.join(shared, "key").distinct().join(sketches, "doc"), "lists")
 
     # First, each list's member with most lists is compared with the others.
@@ -252,7 +249,8 @@ def similar_groups(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
         """Whether two sets may be similar: by their sizes, and by the shingles that only one of them has, of which their sketches show some."""
         n, m = F.col(f"{one}n"), F.col(f"{other}n")
         apart = sum(F.bit_count(F.get(f"{one}sketch", F.lit(w)).bitwiseXOR(F.get(f"{other}sketch", F.lit(w)))) for w in range(SKETCH))
-        return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * F.coalesce(apart, F.lit(0)) <= (100 - percent) * (n + m))
+        possible = (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * apart <= (100 - percent) * (n + m))
+        return F.coalesce(possible, F.lit(True))
 
     degree = lists.groupBy("doc").agg(F.count("*").alias("degree"))
     hubs = (lists.join(degree, "doc").groupBy("key")

@@ -131,6 +131,14 @@ def test_shingle_sets_are_as_large_as_plain_sets(monkeypatch):
             assert np.array_equal(shingles(text), shingles(" " + text.upper().replace("\u00c9", "\u00e9") + "\n"))
 
 
+def test_an_id_with_several_texts_has_the_links_of_all(spark):
+    words = [f"w{n}" for n in range(120)]
+    long, short, other = " ".join(words), " ".join(words[:30]), " ".join(reversed(words))
+    rows = [(1, long), (1, short), (2, long + " end"), (3, short + " end"), (4, other), (5, None), (None, long)]
+    groups = jaccard_join.similar_groups(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85).collect()
+    assert sorted((r["doc_id"] or 0, r["component_id"] or 0) for r in groups) == [(0, 0), (1, 1), (1, 1), (2, 1), (3, 1), (4, 4), (5, 5)]
+
+
 def test_similar_sets_form_groups(docs):
     got = {r["doc_id"]: r["component_id"] for r in jaccard_join.similar_groups(docs, 4, 85).collect()}
     assert [got[n] for n in range(3)] == [0, 0, 0]
