@@ -139,6 +139,29 @@ def test_an_id_with_several_texts_has_the_links_of_all(spark):
     assert sorted((r["doc_id"] or 0, r["component_id"] or 0) for r in groups) == [(0, 0), (1, 1), (1, 1), (2, 1), (3, 1), (4, 4), (5, 5)]
 
 
+def test_groups_agree_with_comparing_all_pairs(spark):
+    """Short and long made-up texts, each with copies that differ in a few words."""
+    random = np.random.default_rng(7)
+    rows = []
+    for length in (3, 5, 8, 12, 30, 200, 900):
+        for _ in range(6):
+            words = random.integers(0, 40 if length < 10 else 5000, length).astype(str)
+            for changed in (0, 0, 1, max(1, length // 60), max(1, length // 40)):
+                copy = words.copy()
+                copy[random.choice(length, min(changed, length), replace=False)] = "x"
+                rows.append((len(rows), " ".join(copy)))
+    sets = [{tuple(w[i : i + 4]) for i in range(max(1, len(w) - 3))} for w in (text.split() for _, text in rows)]
+    root = list(range(len(rows)))
+    for a in range(len(rows)):
+        for b in range(a):
+            if root[a] != root[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                low, high = sorted((root[a], root[b]))
+                root = [low if r == high else r for r in root]
+    groups = jaccard_join.similar_groups(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in groups} == {n: (len(sets[n]), root[n]) for n in range(len(rows))}
+    assert len({n for n, r in enumerate(root) if rows[n][1] != rows[r][1]}) > 20
+
+
 def test_similar_sets_form_groups(docs):
     got = {r["doc_id"]: r["component_id"] for r in jaccard_join.similar_groups(docs, 4, 85).collect()}
     assert [got[n] for n in range(3)] == [0, 0, 0]
