@@ -1,8 +1,8 @@
 """Batch ingest of the raw survey tables into clean tables plus quarantine.
 
 Each job checks the input schema, cleans text, separates unusable rows with a
-reason, and overwrites its clean and quarantine tables, so a rerun on the same
-input leaves the same tables. Re-delivered copies are collapsed with a
+reason, and writes a clean and a quarantine table to a new folder. A rerun on
+the same input gives the same rows and leaves earlier tables as they are. Re-delivered copies are collapsed with a
 partially aggregated ``groupBy`` on the key, which stays balanced even when
 one key carries a large share of the rows.
 """

@@ -105,10 +105,12 @@ def test_census_ingest_keeps_one_row_per_agreeing_record(spark, folder):
     n = out.count()
     assert n == out.select("record_id").distinct().count()
     usable = raw.where(F.col("hours_per_week").isNotNull() & F.col("income").isNotNull())
-    assert n <= usable.select("record_id").distinct().count()
+    # Copies of a record are whole copies here, so every usable record stays.
+    assert n == usable.select("record_id").distinct().count()
     assert out.where(F.col("workclass").startswith(" ")).count() == 0
-    # A rerun overwrites the same table with the same rows.
-    assert ingest.census_ingest(spark, folder).count() == n
+    # A rerun gives the same rows.
+    again = ingest.census_ingest(spark, folder)
+    assert again.count() == n and again.exceptAll(out).count() == 0
 
 
 def test_census_stream_ingest_survives_restarts(spark):
