@@ -131,7 +131,7 @@ INGEST_REPORT_COLUMNS = ["exam_id", "age", "cp", "oldpeak", "slope", "ca", "thal
 def ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Typed heart table: '?' read as NULL, ca and thal as DOUBLE, disease and completeness flags.
 
-    Writes the clean table (overwritten on rerun) and returns it read back.
+    Writes the clean table to a new folder and returns it read back.
     """
     raw = read_table(spark, folder, "heart_exams")
     typed = D.heart_typed(raw)
