@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 import bruteforce as bf
 from boostwise.functions.stats import student_t_two_sided_p
-from boostwise.operators import search as S
-from boostwise.operators.boosting import Losses, RegressorPlan, fit_adaboost, fit_adaboost_regressor, fit_gbm, weighted_median
+from boostwise.operators import search as S, training
+from boostwise.operators.boosting import (
+    AdaBoostPlan, GBMPlan, Losses, RegressorPlan, fit_adaboost, fit_adaboost_regressor, fit_gbm, fit_models, weighted_median,
+)
 from boostwise.operators.training import Forest, Measure, TrainingTable, train_together
 
 
@@ -305,3 +307,30 @@ def test_bootstrap_draws_as_many_rows_as_there_are_by_weight(spark):
 def test_t_test_tail_on_huge_tables():
     assert student_t_two_sided_p(0.1, 1e12) == pytest.approx(math.erfc(0.1 / math.sqrt(2)), rel=1e-9)
     assert student_t_two_sided_p(2.0, 999_999) == pytest.approx(student_t_two_sided_p(2.0, 1_000_000), rel=1e-6)
+
+
+@pytest.mark.parametrize("plan", [
+    AdaBoostPlan(9, max_depth=2, vote="majority"),
+    AdaBoostPlan(9, learner="stump", alpha_rule="full", reweight="misses"),
+    GBMPlan(9, 0.3, max_depth=2),
+    RegressorPlan(9, 2, update="r2"),
+    RegressorPlan(9, 2, update="exp"),
+])
+def test_passes_start_from_carried_sums_and_fit_the_same_model(spark, monkeypatch, plan):
+    X, y, is_test = classification_data(21, n=400)
+    measure, pending = TrainingTable.measure, []
+
+    def watched(table, questions):
+        pending.extend(state.forest.size - state.carried for state in table.states.values())
+        return measure(table, questions)
+
+    monkeypatch.setattr(TrainingTable, "measure", watched)
+    found = []
+    for most in (2, 100):
+        monkeypatch.setattr(training, "MOST_PENDING", most)
+        found.append(fit_models(dataset(spark, X, y, is_test), [plan])[0])
+        # A late pass works out no more learners than an early one.
+        assert max(pending) < most
+        pending.clear()
+    assert found[0].learners == found[1].learners
+    assert found[0].curve == found[1].curve
