@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -198,3 +199,46 @@ def test_least_error_wins_by_however_little(spark):
     data = spark.createDataFrame(rows, "node INT, features ARRAY<DOUBLE>, label INT, w DOUBLE").withColumn("node", F.lit(1))
     best = fit_class_stump(data, S.STUMP_ZERO_BELOW, F.col("label"), F.col("w"))
     assert (best.feature, best.threshold, best.polarity) == (1, 2.0, 1)
+
+
+def test_a_feature_with_many_values_needs_no_shuffle_of_them(spark, monkeypatch):
+    # Only a few dozen rows around the best cut are compared by value.
+    monkeypatch.setattr(training, "MOST_VALUES", 100)
+    monkeypatch.setattr(training.TrainingTable, "open", lambda *_: pytest.fail("values were shuffled"))
+    rng = np.random.default_rng(31)
+    x = rng.permutation(60_000) / 7
+    y = (x > np.median(x)) ^ (rng.random(len(x)) < 0.2)
+    rows = spark.createDataFrame(pd.DataFrame({"x": x, "y": y.astype(float)})).select(F.array("x").alias("features"), "y")
+    got = fit_class_stump(rows, S.STUMP_COMPLEMENT, F.col("y"))
+    order = np.argsort(x)
+    ones = y[order].cumsum()
+    wrong = np.concatenate([[0], ones[:-1]]) + (~y).sum() - np.concatenate([[0], (~y)[order].cumsum()[:-1]])
+    assert got.threshold == x[order][wrong.argmin()]
+    assert got.error == pytest.approx(wrong.min() / len(x))
+
+
+def test_packed_ranges_sum_up_by_feature():
+    rng = np.random.default_rng(37)
+    sizes = [2, 5000, 3, 2, 40, 1, 700, *[2] * 70]
+    bounds = [np.arange(float(size)) for size in sizes]
+    ranges = S.Ranges(bounds, [np.ones(size, bool) for size in sizes])
+    layout = training.Layout.of(ranges, 1)
+    X = np.stack([rng.integers(0, size, 300) for size in sizes], axis=1)
+    stored = layout.coded(X.astype(float), X)
+    rows = training.Rows(layout, {name: stored[name] for name in stored.dtype.names}, len(X))
+    assert len(layout.packs) < 15
+    for number, pack in enumerate(layout.packs):
+        for feature, counts in pack.by_feature(np.bincount(stored[f"code{number}"], minlength=pack.size)[None]):
+            assert list(counts[0]) == list(np.bincount(X[:, feature], minlength=sizes[feature]))
+    for feature in range(len(sizes)):
+        assert list(rows.code(feature)) == list(rows[feature]) == list(X[:, feature])
+
+
+def test_large_tables_get_more_tasks_on_any_number_of_cores(spark, monkeypatch):
+    monkeypatch.setattr(training, "ROWS_OF_A_TASK", 10)
+    monkeypatch.setattr(training, "MOST_ROWS_OF_A_TASK", 50)
+    rows = spark.range(1000).select("id", F.array(F.col("id") % 7).alias("features"), (F.col("id") % 2).alias("label"))
+    with training.TrainingTable(rows, [F.lit(True)], [F.lit(False)]) as table:
+        assert table.parts >= 20
+        (n,), _ = table.measure([training.Measure(lambda own: (np.array([float(len(own))]), np.zeros(0)))])[0]
+    assert n == 1000
