@@ -1,8 +1,8 @@
-"""Whole-text tokenisation with a public tokenizer file, one dictionary lookup per repeated part.
+"""Whole-text tokenisation with a public tokenizer file, one dictionary lookup per repeated word.
 
-A text is cut before each single space. The supported byte-level tokenizers
-start a new word there, so the ids of a text are the ids of its parts in a
-row, and a part met before needs no second pass through the tokenizer.
+The supported byte-level tokenizers cut a text into words by a pattern, and ids
+never span two words. So the ids of a text are the ids of its words in a row,
+and a word met before needs no second pass through the tokenizer.
 """
 
 from __future__ import annotations
@@ -11,12 +11,13 @@ import functools
 import json
 import os
 import re
+from collections.abc import Callable
 
-#: Bytes that each table of known parts or words may take, and what an entry takes beside its text and ids.
-CACHED_BYTES = 24 << 20
+#: Bytes that the table of known words may take, and what an entry takes beside its text and ids.
+CACHED_BYTES = 160 << 20
 ENTRY_BYTES = 180
-UNEVEN_SPACE = re.compile(r" \s")
-PARTS = re.compile(r"\s*\S+|\s+")
+#: Finds characters that may change when a text is composed.
+COMBINING = re.compile("[\u0300-\U0010ffff]").search
 #: The word pattern that a byte-level pre-tokenizer uses when its file names none.
 BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -25,27 +26,33 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def byte_letters() -> dict[int, int]:
-    """Code points that stand for the bytes without a printable Latin-1 character: 256 and up, in byte order."""
+def byte_letters() -> list[str]:
+    """The letter that stands for each byte; those without a printable Latin-1 character have 256 and up, in byte order."""
     plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    return {b: 256 + n for n, b in enumerate(b for b in range(256) if b not in plain)}
+    others = {b: chr(256 + n) for n, b in enumerate(b for b in range(256) if b not in plain)}
+    return [others.get(b, chr(b)) for b in range(256)]
 
 
-class PartTable(dict):
-    """Maps a text part to its ids as little-endian unsigned 32-bit bytes; a new part is encoded on first use."""
+class IdTable(dict):
+    """Maps a word to its ids as little-endian unsigned 32-bit bytes; a new one is encoded on first use.
 
-    def __init__(self, encoder: "TextEncoder", lead: str):
+    A full table becomes the older one, which still answers, so words in steady use are never encoded again.
+    """
+
+    def __init__(self, encode: Callable[[str], bytes]):
         super().__init__()
-        self.encoder, self.lead, self.held = encoder, lead, 0
+        self.encode, self.older, self.held = encode, {}, 0
 
-    def __missing__(self, part: str) -> bytes:
-        coded = self.encoder.encode_part(self.lead + part)
-        size = ENTRY_BYTES + len(part) + len(coded)
-        if self.held + size > CACHED_BYTES:
+    def __missing__(self, word: str) -> bytes:
+        coded = self.older.get(word)
+        if coded is None:
+            coded = self.encode(word)
+        size = ENTRY_BYTES + len(word) + len(coded)
+        if 2 * (self.held + size) > CACHED_BYTES:
+            self.older, self.held = dict(self), 0
             self.clear()
-            self.held = 0
-        if size <= CACHED_BYTES:
-            self[part] = coded
+        if 2 * size <= CACHED_BYTES:
+            self[word] = coded
             self.held += size
         return coded
 
@@ -64,41 +71,24 @@ class TextEncoder:
         steps = steps.get("pretokenizers", [steps])
         self.words = regex.compile(next((s["pattern"]["Regex"] for s in steps if "pattern" in s), BYTE_LEVEL_WORDS))
         self.letters = byte_letters()
-        self.space = chr(self.letters[32])
+        self.space = self.letters[32]
         self.id_bytes = [n.to_bytes(4, "little") for n in range(tokenizer.get_vocab_size())]
-        self.word_ids: dict[str, bytes] = {}
-        self.held = 0
-        self.opening, self.after_space = PartTable(self, ""), PartTable(self, " ")
-
-    def encode_part(self, part: str) -> bytes:
-        if self.normalizer:
-            part = part.lower() if part.isascii() else self.normalizer.normalize_str(part)
-        known = self.word_ids
-        return b"".join([known[w] if w in known else self.encode_word(w) for w in self.words.findall(part)])
+        self.word_ids = IdTable(self.encode_word)
 
     def encode_word(self, word: str) -> bytes:
         if word.isascii() and word.isprintable():
             spelled = word.replace(" ", self.space)
         else:
-            spelled = word.encode().decode("latin-1").translate(self.letters)
-        coded = b"".join([self.id_bytes[t.id] for t in self.model.tokenize(spelled)])
-        size = ENTRY_BYTES + len(word) + len(coded)
-        if self.held + size > CACHED_BYTES:
-            self.word_ids.clear()
-            self.held = 0
-        if size <= CACHED_BYTES:
-            self.word_ids[word] = coded
-            self.held += size
-        return coded
+            spelled = "".join([self.letters[byte] for byte in word.encode()])
+        return b"".join([self.id_bytes[token.id] for token in self.model.tokenize(spelled)])
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a whole text; a null or empty text has none."""
         if not text:
             return b""
-        if UNEVEN_SPACE.search(text):
-            return b"".join(map(self.opening.__getitem__, PARTS.findall(text)))
-        first, *rest = text.split(" ")
-        return self.opening[first] + b"".join(map(self.after_space.__getitem__, rest))
+        if self.normalizer:
+            text = self.normalizer.normalize_str(text) if COMBINING(text) else text.lower()
+        return b"".join(map(self.word_ids.__getitem__, self.words.findall(text)))
 
 
 @functools.lru_cache(maxsize=2)

@@ -15,6 +15,7 @@ from boostwise.llm import (
     byte_pairs, chat_tokens, html_text, jaccard_join, license_scan, line_quality, packing, permutation_index, token_files, toxicity,
 )
 from boostwise.llm.license_rules import signature_rules
+from boostwise.llm import tokens
 from boostwise.llm.tokens import tokenizer_path
 
 WORDS = [f"w{n}" for n in range(60)]
@@ -48,6 +49,24 @@ def library_ids(name: str) -> dict[int, list[int]]:
     return {n: tokenizer.encode(text or "", add_special_tokens=False).ids for n, text in ROWS}
 
 
+def test_words_in_steady_use_are_encoded_once(monkeypatch):
+    monkeypatch.setattr(tokens, "CACHED_BYTES", 20 * tokens.ENTRY_BYTES)
+    encoded = []
+    table = tokens.IdTable(lambda word: encoded.append(word) or b"1234")
+    for n in range(100):
+        assert table["often"] == table[f"once{n}"] == b"1234"
+    assert encoded.count("often") == 1 and len(encoded) == 101 and len(table) + len(table.older) <= 20
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_every_latin_letter_is_encoded_as_by_the_library(name):
+    from tokenizers import Tokenizer
+
+    library, encoder = Tokenizer.from_file(tokenizer_path(name)), tokens.TextEncoder(tokenizer_path(name))
+    for text in [*(f"A{chr(n)}b {chr(n)}" for n in range(32, 0x300)), "e\u0301 E\u0301  \u03a3\u03a3 x", "It'S  we'LL\n\n 12,5 "]:
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text
+
+
 def test_token_blocks_hold_the_library_ids_in_order(docs):
     got = {r["doc_id"]: r for r in token_files.decode_documents(token_files.encode_blocks(docs, tokenizer_path("byte_bpe_50k.json"))).collect()}
     start = 0
