@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from boostwise.operators.boosting import AdaBoostPlan, GBMPlan, RegressorPlan, fit_adaboost, fit_gbm, fit_models
+from boostwise.operators import training
 from boostwise.operators.saved import Preparation, load_model, save_model, score_prepared
 from boostwise.plans import forecasts, studies
 from conftest import data_dir
@@ -25,6 +26,15 @@ def test_models_trained_together_equal_those_trained_alone(spark):
     assert other.curve == fit_adaboost(data.withColumn("is_test", ~half), 2, learner="stump")[0].curve
 
 
+def test_many_models_on_a_small_table_get_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(training, "ROWS_OF_A_TASK", 100)
+    X, y, is_test = classification_data(4, n=80)
+    data = dataset(spark, X, y, is_test)
+    for models, tasks in ((1, 1), (2, min(2, spark.sparkContext.defaultParallelism))):
+        with training.TrainingTable(data, [~F.col("is_test")] * models, [F.col("is_test")] * models) as table:
+            assert table.parts == tasks
+
+
 @pytest.mark.parametrize("plan", [AdaBoostPlan(2), GBMPlan(2, 0.1)])
 def test_classifiers_refuse_other_labels(spark, plan):
     X, y, is_test = classification_data(6, n=30)
