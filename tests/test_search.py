@@ -242,3 +242,14 @@ def test_large_tables_get_more_tasks_on_any_number_of_cores(spark, monkeypatch):
         assert table.parts >= 20
         (n,), _ = table.measure([training.Measure(lambda own: (np.array([float(len(own))]), np.zeros(0)))])[0]
     assert n == 1000
+
+
+@pytest.mark.parametrize("kind", S.BETWEEN_VALUES)
+def test_no_task_gets_all_values_of_a_feature(kind):
+    """Ranges that all may hold the best cut are opened in parts, which leave no cut between two ranges out."""
+    rows, ranges = 300_000.0, S.Ranges([np.arange(40.0)], [np.zeros(40, bool)])
+    sums = np.tile([rows / 2, rows / 2, rows / 2, rows], (40, 1))
+    found = S.NodeSearch(kind, ranges, 1, ranges.running(sums[None])[0], sums, None)
+    assert max(run.rows for run in found.runs) <= 1_000_000
+    assert {(at, at + 1) for at in range(39)} == {(at, at + 1) for run in found.runs for at in range(run.first, run.last)}
+    assert all(run.before[3] == run.first * rows for run in found.runs)
